@@ -14,9 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipecast.functions.dates import ntz_literal
+from pipecast.operators import analysis as an
 from pipecast.operators import events as ev
 from pipecast.operators import forecast_tables as ft
 from pipecast.operators import history as hist
+from pipecast.operators import quality as qu
 from pipecast.operators import standardize as std
 from pipecast.operators import validity as val
 from pipecast.rules import CONTABLE, DEFAULT_AS_OF, DEFAULT_RULES, FINANCIERA, Rules
@@ -202,3 +205,102 @@ def processing_summary(spark: SparkSession, folder: str, as_of: dt.datetime = DE
         "min_close_date",
         "max_close_date",
     )
+
+
+# ---------------------------------------------------------------- analysis queries
+
+def top_projects(spark: SparkSession, folder: str, n: int = 10, bu: str | None = None,
+                 billing_type: str = CONTABLE) -> DataFrame:
+    return an.top_projects(forecast_table(spark, folder, billing_type), n, bu)
+
+
+def top_months(spark: SparkSession, folder: str, n: int = 5, billing_type: str = CONTABLE) -> DataFrame:
+    return an.top_months(monthly_distribution(spark, folder, billing_type), n)
+
+
+def first_months_forecast(spark: SparkSession, folder: str, n: int = 6, billing_type: str = CONTABLE) -> DataFrame:
+    return an.first_months(monthly_distribution(spark, folder, billing_type), n)
+
+
+def bu_analysis(spark: SparkSession, folder: str, bu: str | None = None, billing_type: str = CONTABLE) -> DataFrame:
+    return an.bu_analysis(events(spark, folder, billing_type), bu)
+
+
+def company_analysis(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
+    return an.company_analysis(forecast_table(spark, folder, billing_type))
+
+
+def cost_analysis(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
+    return an.cost_analysis(cost_of_sale_table(spark, folder, billing_type))
+
+
+def project_search(spark: SparkSession, folder: str, pattern: str = "retrofit", billing_type: str = CONTABLE) -> DataFrame:
+    """Forecast projects whose name matches a regular expression (case ignored)."""
+    return an.project_search(forecast_table(spark, folder, billing_type), pattern)
+
+
+def risk_bands(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
+    return an.risk_bands(events(spark, folder, billing_type))
+
+
+def bu_concentration(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
+    return an.bu_concentration(bu_distribution(spark, folder, billing_type))
+
+
+def cumulative_timeline(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
+    return an.cumulative_timeline(monthly_distribution(spark, folder, billing_type))
+
+
+def nonzero_min_max_scaling(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
+    return an.nonzero_min_max_scaling(forecast_table(spark, folder, billing_type))
+
+
+def event_details(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
+    return an.event_details(events(spark, folder, billing_type))
+
+
+def filter_options(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
+    return an.filter_options(event_details(spark, folder, billing_type))
+
+
+def status_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return an.status_bands(src.funnel_lines(spark, folder))
+
+
+def period_comparison(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2025, 1, 1),
+                      billing_type: str = CONTABLE) -> DataFrame:
+    """Current forecast (all export files) against the forecast from files
+    uploaded before ``cutoff``, in one pass over the events."""
+    files = src.upload_files(spark, folder).where(F.col("kind") == "pipeline_export").select("file_id", "uploaded_at")
+    lines = src.funnel_lines(spark, folder).join(files.select("file_id"), "file_id", "left_semi")
+    evs = events_of(valid(spark, folder, lines=lines), billing_type)
+    tagged = evs.join(files, "file_id", "inner")
+    cutoff_lit = ntz_literal(cutoff)
+    agg = tagged.agg(
+        F.coalesce(F.sum("amount_adjusted"), F.lit(0.0)).alias("cur"),
+        F.coalesce(F.sum(F.when(F.col("uploaded_at") < cutoff_lit, F.col("amount_adjusted"))), F.lit(0.0)).alias("prev"),
+    )
+    return agg.select(*an.period_comparison(F.col("cur"), F.col("prev")))
+
+
+# ---------------------------------------------------------------- quality queries
+
+def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, null share, type and exact distinct count of the required funnel columns."""
+    return qu.required_column_profile(src.funnel_lines(spark, folder))
+
+
+def probability_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return qu.probability_mix(src.funnel_lines(spark, folder))
+
+
+PROFILED_TABLES = ("pipeline_rows", "client_history", "sapi_backlog", "llc_backlog", "funnel_cells", "upload_files")
+
+
+def quality_profile_approx(spark: SparkSession, folder: str, tables=PROFILED_TABLES) -> DataFrame:
+    """Rows, nulls and approximate distinct values of every column of every source table."""
+    rows = []
+    for name in tables:
+        rows += qu.approx_profile(name, src.read_table(spark, folder, name))
+    # one row per column: a small, bounded result
+    return spark.createDataFrame(rows, qu.PROFILE_SCHEMA).coalesce(1)

@@ -67,3 +67,11 @@ def ensure_local_dir(path: str) -> None:
         path = path[len("file:"):]
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
+
+
+def materialize(df):
+    """Cut the lineage of a result several later steps reuse: a reliable
+    checkpoint under the session's checkpoint root (survives executor loss),
+    computed once instead of once per consumer."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
