@@ -17,17 +17,6 @@ from pyspark.sql import functions as F
 
 from pipecast.functions.text import col_of
 
-# Supported text formats: name -> (regex, group index of year, month, day, hour, minute, second).
-_FORMATS = {
-    "d/M/yyyy": (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", 3, 2, 1, None, None, None),
-    "M/d/yyyy": (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", 3, 1, 2, None, None, None),
-    "yyyy-M-d": (r"^(\d{4})-(\d{1,2})-(\d{1,2})$", 1, 2, 3, None, None, None),
-    "yyyy-M-d H:m:s": (
-        r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$",
-        1, 2, 3, 4, 5, 6,
-    ),
-}
-
 # Order in which funnel texts are tried: day first, ISO, month first, ISO with time.
 FUNNEL_DATE_FORMATS = ("d/M/yyyy", "yyyy-M-d", "M/d/yyyy", "yyyy-M-d H:m:s")
 # Formats accepted by the row validator (no time of day).
@@ -47,24 +36,45 @@ def _trim_sql(x: str) -> str:
     return f"regexp_replace({x}, r'(?U)^\\s+|\\s+$', '')"
 
 
-def parse_format_sql(text: str, fmt: str) -> str:
-    """SQL parsing already-trimmed text with one format; null when it does not fit."""
-    rx, y, m, d, hh, mi, ss = _FORMATS[fmt]
+# Shape of each format (whole text) and the 0-based positions, in the text's
+# digit groups, of year, month, day, hour, minute and second.
+_SHAPES = {
+    "d/M/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", (2, 1, 0, None, None, None)),
+    "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", (2, 0, 1, None, None, None)),
+    "yyyy-M-d": (r"^\d{4}-\d{1,2}-\d{1,2}$", (0, 1, 2, None, None, None)),
+    "yyyy-M-d H:m:s": (r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$", (0, 1, 2, 3, 4, 5)),
+}
+
+
+def date_parts_sql(text: str) -> str:
+    """The digit groups of a date text, as an array of strings."""
+    return f"split({text}, '[/: -]')"
+
+
+def parse_format_sql(text: str, fmt: str, parts: str | None = None) -> str:
+    """SQL parsing trimmed text with one format; null when it does not fit.
+
+    ``parts`` is the SQL of the text's digit groups (see ``date_parts_sql``);
+    pass a column holding them to split the text only once for all formats.
+    """
+    shape, pos = _SHAPES[fmt]
+    parts = parts or date_parts_sql(text)
 
     def part(i):
-        return "0" if i is None else f"cast(regexp_extract({text}, r'{rx}', {i}) as int)"
+        return "0" if i is None else f"cast(get({parts}, {i}) as int)"
 
-    ok = f"{text} rlike r'{rx}'"
+    y, m, d, hh, mi, ss = pos
+    ok = f"{text} rlike r'{shape}'"
     if ss is not None:
+        # make_timestamp turns second 60 into the next minute; :60 is not a real time
         ok += f" and {part(ss)} < 60"
-    sec = "0" if ss is None else part(ss)
-    build = f"try_make_timestamp_ntz({part(y)}, {part(m)}, {part(d)}, {part(hh)}, {part(mi)}, cast({sec} as decimal(16,6)))"
+    build = f"try_make_timestamp_ntz({part(y)}, {part(m)}, {part(d)}, {part(hh)}, {part(mi)}, {part(ss)})"
     return f"case when {ok} then {build} end"
 
 
-def parse_lenient_sql(x: str, formats=FUNNEL_DATE_FORMATS, trimmed: bool = False) -> str:
+def parse_lenient_sql(x: str, formats=FUNNEL_DATE_FORMATS, trimmed: bool = False, parts: str | None = None) -> str:
     text = x if trimmed else _trim_sql(x)
-    return "coalesce(" + ", ".join(parse_format_sql(text, f) for f in formats) + ")"
+    return "coalesce(" + ", ".join(parse_format_sql(text, f, parts) for f in formats) + ")"
 
 
 def parse_format(c, fmt: str) -> Column:
@@ -72,18 +82,35 @@ def parse_format(c, fmt: str) -> Column:
     return F.expr(parse_format_sql(_sql_of(c), fmt))
 
 
-def parse_lenient(c, formats=FUNNEL_DATE_FORMATS, trimmed: bool = False) -> Column:
+def parse_lenient(c, formats=FUNNEL_DATE_FORMATS, trimmed: bool = False, parts: str | None = None) -> Column:
     """First format (in order) that fits the trimmed text wholly, else null.
 
-    Pass ``trimmed=True`` for a column that is already trimmed (cheaper: the
-    trim is then computed once in an earlier projection)."""
-    return F.expr(parse_lenient_sql(_sql_of(c), formats, trimmed))
+    Pass ``trimmed=True`` for a column that is already trimmed, and ``parts``
+    (a column name) holding ``split`` of it, so both are computed once in an
+    earlier projection."""
+    return F.expr(parse_lenient_sql(_sql_of(c), formats, trimmed, _sql_of(parts) if parts else None))
 
 
 def fits_any(c, formats=VALIDATION_DATE_FORMATS) -> Column:
     return parse_lenient(c, formats).isNotNull()
 
 
+def staged_date_columns(df, columns: dict):
+    """Add, for each {source: prefix}, the trimmed text and its digit groups as
+    columns '<prefix>_t' and '<prefix>_p' (computed once, read by the parsers)."""
+    from pipecast.functions.text import trim_ws
+
+    cols = []
+    for source, prefix in columns.items():
+        cols.append(trim_ws(source).alias(f"{prefix}_t"))
+    out = df.select("*", *cols)
+    return out.select("*", *[F.expr(date_parts_sql(f"`{p}_t`")).alias(f"{p}_p") for p in columns.values()])
+
+
+def parse_staged(prefix: str, formats=FUNNEL_DATE_FORMATS) -> Column:
+    return parse_lenient(f"{prefix}_t", formats, trimmed=True, parts=f"{prefix}_p")
+
+
 def ntz_literal(value: dt.datetime | dt.date) -> Column:
     """A TIMESTAMP_NTZ literal, independent of the session time zone."""
     if not isinstance(value, dt.datetime):

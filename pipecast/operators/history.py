@@ -141,13 +141,13 @@ def _bucket(x) -> Column:
     return F.floor(F.log2(col_of(x)) * F.lit(_BUCKETS_PER_OCTAVE)).cast("long")
 
 
-def band_lead_time_sums(queries: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def band_lead_time_sums(queries: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT_RULES,
+                        key=("file_id", "row_idx")) -> DataFrame:
     """Exact sum and count of history lead times in each query's amount band.
 
-    ``queries`` has (file_id, row_idx, client_name, amount) with amount > 0;
-    the band is [low * amount, high * amount] over the same client's history
-    rows with a lead time and an amount. Result: (file_id, row_idx, band_sum,
-    band_count).
+    ``queries`` has (key..., client_name, amount) with amount > 0; the band is
+    [low * amount, high * amount] over the same client's history rows with a
+    lead time and an amount. Result: (key..., band_sum, band_count).
 
     Method: prefix sums. For a value x, P(x) = sum over the client's rows with
     amount below x (or up to x). The band is P(<=hi) - P(<lo). History rows and
@@ -160,9 +160,10 @@ def band_lead_time_sums(queries: DataFrame, snapshot: DataFrame, rules: Rules =
         "client_name", F.col("amount").alias("v"), F.col("lead_time").alias("lt")
     )
     # kind orders equal values: -1 (low edge, excludes nothing equal), 0 history, +1 (high edge, includes equal)
+    key = list(key)
+    key_types = dict(queries.dtypes)
     edges = queries.select(
-        "file_id",
-        "row_idx",
+        *key,
         "client_name",
         F.explode(
             F.array(
@@ -170,7 +171,7 @@ def band_lead_time_sums(queries: DataFrame, snapshot: DataFrame, rules: Rules =
                 F.struct(F.lit(1).alias("kind"), (F.col("amount") * F.lit(rules.history_band_high)).alias("v")),
             )
         ).alias("e"),
-    ).select("file_id", "row_idx", "client_name", "e.kind", "e.v")
+    ).select(*key, "client_name", "e.kind", "e.v")
     edges = edges.withColumn("b", _bucket("v"))
     hist = hist.withColumn("b", _bucket("v"))
 
@@ -191,31 +192,31 @@ def band_lead_time_sums(queries: DataFrame, snapshot: DataFrame, rules: Rules =
     )
 
     # Running sums inside each (client, bucket).
-    no_key = F.lit(None).cast("long")
     points = hist.select(
-        no_key.alias("file_id"), no_key.alias("row_idx"), "client_name", "b", "v",
+        *[F.lit(None).cast(key_types[k]).alias(k) for k in key], "client_name", "b", "v",
         F.lit(0).alias("kind"), "lt", F.lit(1).alias("one"),
     ).unionByName(
-        edges.select("file_id", "row_idx", "client_name", "b", "v", "kind", F.lit(0.0).alias("lt"), F.lit(0).alias("one"))
+        edges.select(*key, "client_name", "b", "v", "kind", F.lit(0.0).alias("lt"), F.lit(0).alias("one"))
     )
     upto = Window.partitionBy("client_name", "b").orderBy("v", "kind").rowsBetween(Window.unboundedPreceding, 0)
     inside = points.select(
-        "file_id", "row_idx", "client_name", "b", "kind",
+        *key, "client_name", "b", "kind",
         F.sum("lt").over(upto).alias("s_in"),
         F.sum("one").over(upto).alias("c_in"),
     ).where(F.col("kind") != 0)
 
     prefix = inside.join(earlier, ["client_name", "b"], "inner").select(
-        "file_id", "row_idx", "kind", (F.col("s_before") + F.col("s_in")).alias("s"), (F.col("c_before") + F.col("c_in")).alias("c")
+        *key, "kind", (F.col("s_before") + F.col("s_in")).alias("s"), (F.col("c_before") + F.col("c_in")).alias("c")
     )
     sign = F.col("kind").cast("double")
-    return prefix.groupBy("file_id", "row_idx").agg(
+    return prefix.groupBy(*key).agg(
         F.sum(sign * F.col("s")).alias("band_sum"),
         F.sum(F.col("kind") * F.col("c")).cast("long").alias("band_count"),
     )
 
 
-def complete_lines(lines: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def complete_lines(lines: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT_RULES,
+                   key=("file_id", "row_idx")) -> DataFrame:
     """Fill missing payment terms and lead times from the client's history.
 
     Terms: the client's modal terms, else the default. Lead time: the mean
@@ -250,12 +251,18 @@ def complete_lines(lines: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT
         .drop("_rank")
     )
 
-    queries = lines.where(F.col("lead_time").isNull() & (F.col("amount") > 0)).select(
-        "file_id", "row_idx", "client_name", "amount"
-    )
-    band = band_lead_time_sums(queries, snapshot, rules)
+    key = list(key)
+    queries = lines.where(F.col("lead_time").isNull() & (F.col("amount") > 0)).select(*key, "client_name", "amount")
+    band = band_lead_time_sums(queries, snapshot, rules, key)
 
-    joined = lines.join(band, ["file_id", "row_idx"], "left").join(per_client, "client_name", "left")
+    amount = F.col("amount")
+    hist_sum = F.when(amount == 0, F.col("all_lt_sum")).when(amount > 0, F.col("band_sum"))
+    hist_count = F.when(amount == 0, F.col("all_lt_count")).when(amount > 0, F.col("band_count"))
+    joined = (
+        lines.join(band, key, "left")
+        .join(per_client, "client_name", "left")
+        .select("*", F.when(hist_count > 0, hist_sum / hist_count).alias("_hist_mean"))
+    )
 
     terms_missing = F.col("payment_terms").isNull() | (F.col("payment_terms") == "")
     terms = (
@@ -269,10 +276,7 @@ def complete_lines(lines: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT
         .otherwise(F.lit("default"))
     )
 
-    amount = F.col("amount")
-    hist_sum = F.when(amount == 0, F.col("all_lt_sum")).when(amount > 0, F.col("band_sum"))
-    hist_count = F.when(amount == 0, F.col("all_lt_count")).when(amount > 0, F.col("band_count"))
-    hist_mean = F.when(hist_count > 0, hist_sum / hist_count)
+    hist_mean = F.col("_hist_mean")
     usable = hist_mean.isNotNull() & (hist_mean != 0)
     lead_missing = F.col("lead_time").isNull()
     lead = F.when(~lead_missing, F.col("lead_time")).when(usable, hist_mean).otherwise(band_estimate(amount, rules))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipecast.functions.dates import parse_lenient, roll_past_month
+from pipecast.functions.dates import parse_staged, roll_past_month, staged_date_columns
 from pipecast.functions.text import col_of, squash_ws, strip_chars, trim_ws
 from pipecast.rules import (
     COMPANY_BY_REGION_PREFIX,
@@ -35,10 +35,9 @@ def title_case_sql(x: str) -> str:
     )
 
 
-def client_from_name_sql(name: str) -> str:
-    t = _trim(name)
+def client_from_name_sql(t: str, words: str) -> str:
+    """Client from the trimmed name ``t`` and its white-space separated ``words``."""
     low = f"lower({t})"
-    words = f"split({t}, r'(?U)\\s+')"
     return f"""case
         when {t} is null or {t} = '' then '{UNKNOWN_CLIENT}'
         when instr({t}, ' - ') > 0 then {_trim(f"substring_index({t}, ' - ', 1)")}
@@ -50,6 +49,12 @@ def client_from_name_sql(name: str) -> str:
     end"""
 
 
+def with_name_parts(df: DataFrame, name: str = "opportunity_name") -> DataFrame:
+    """Add the trimmed name and its words as columns, computed once."""
+    staged = df.select("*", trim_ws(name).alias("_name_t"))
+    return staged.select("*", F.expr(r"split(_name_t, '(?U)\\s+')").alias("_name_w"))
+
+
 def client_from_name(name: str = "opportunity_name") -> Column:
     """The client an opportunity belongs to, derived from its name.
 
@@ -57,7 +62,13 @@ def client_from_name(name: str = "opportunity_name") -> Column:
     client title-cased; otherwise the name without a trailing 'project' /
     'proyecto' word, or its first two words.
     """
-    return F.expr(client_from_name_sql(f"`{name}`"))
+    t = _trim(f"`{name}`")
+    return F.expr(client_from_name_sql(t, f"split({t}, r'(?U)\\s+')"))
+
+
+def client_from_staged() -> Column:
+    """client_from_name over the columns added by ``with_name_parts``."""
+    return F.expr(client_from_name_sql("_name_t", "_name_w"))
 
 
 def clean_bu(c, arrows: str = FUNNEL_ARROWS) -> Column:
@@ -78,35 +89,35 @@ def with_client_name(lines: DataFrame) -> DataFrame:
     return lines.select("file_id", "row_idx", "opportunity_name", client_from_name("opportunity_name").alias("client_name"))
 
 
-def standardize_lines(lines: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def standardize_lines(lines: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+                      extra: tuple = ()) -> DataFrame:
     """Typed, cleaned funnel lines.
 
     Dates are parsed leniently; a close date in a month before ``as_of``'s month
     rolls to the end of that month; lead time gets its floor; null margin and
     advance become 0; the company comes from the region prefix. Lines with
-    unusable values are kept: validity is decided later.
+    unusable values are kept: validity is decided later. ``extra`` names
+    further columns of the line key to carry.
     """
     lead = F.col("lead_time")
-    # Trim the date texts once; the parsers below read the trimmed columns.
-    staged = lines.select(
-        "*",
-        trim_ws("close_date").alias("_close_t"),
-        trim_ws("invoice_date").alias("_invoice_t"),
-        trim_ws("sat_date").alias("_sat_t"),
+    # Trimmed texts and their parts are computed once; the parsers read them.
+    staged = staged_date_columns(
+        with_name_parts(lines), {"close_date": "_close", "invoice_date": "_invoice", "sat_date": "_sat"}
     )
     return staged.select(
         "file_id",
+        *extra,
         "row_idx",
         "opportunity_name",
-        client_from_name("opportunity_name").alias("client_name"),
+        client_from_staged().alias("client_name"),
         "account_name",
         clean_bu("bu").alias("bu"),
         "amount",
         F.coalesce("gross_margin", F.lit(0.0)).alias("gross_margin"),
         "probability",
-        roll_past_month(parse_lenient("_close_t", trimmed=True), as_of).alias("close_date"),
-        parse_lenient("_invoice_t", trimmed=True).alias("invoice_date"),
-        parse_lenient("_sat_t", trimmed=True).alias("sat_date"),
+        roll_past_month(parse_staged("_close"), as_of).alias("close_date"),
+        parse_staged("_invoice").alias("invoice_date"),
+        parse_staged("_sat").alias("sat_date"),
         F.when(lead.isNotNull(), F.greatest(lead, F.lit(rules.min_lead_time))).alias("lead_time"),
         lead.alias("lead_time_original"),
         "payment_terms",

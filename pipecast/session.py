@@ -19,6 +19,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The cleaning steps derive many columns from a few; inferring constraints
+    # over all those aliases costs more optimizer time than it saves.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
