@@ -18,6 +18,13 @@ VALID_COLUMNS = (
     "invoice_date", "sat_date",
 )
 
+VALID_SCHEMA = (
+    "file_id long, row_idx long, opportunity_name string, client_name string, account_name string, bu string, "
+    "amount double, probability double, close_date timestamp_ntz, lead_time double, lead_time_original double, "
+    "lead_time_source string, payment_terms string, payment_terms_source string, paid_in_advance double, "
+    "gross_margin double, company string, invoice_date timestamp_ntz, sat_date timestamp_ntz"
+)
+
 
 def bu_present() -> Column:
     bu = F.col("bu")
