@@ -128,7 +128,8 @@ def explode_events(opps: DataFrame, billing_type: str = CONTABLE, params: EventP
     p = F.col("probability")
     f = factor(p, params)
     # Closed form of "every event is positive": the least amount among events that exist.
-    least_amount = F.least(*[F.when(cond, ev.getField("amount")) for cond, ev in cands])
+    amounts = [F.when(cond, ev.getField("amount")) for cond, ev in cands]
+    least_amount = F.least(*amounts) if len(amounts) > 1 else amounts[0]
     sound = least_amount.isNull() | ((least_amount > 0) & (p * f >= 0))
     events = F.array(*[F.when(cond, ev) for cond, ev in cands])
     base_cols = [
