@@ -41,14 +41,33 @@ def required_column_profile(lines: DataFrame, columns=REQUIRED_FUNNEL_COLUMNS) -
 
 # Columns whose approximate distinct count is at most this are recounted exactly.
 EXACT_RECOUNT_LIMIT = 2000
-
-
-def approx_profile(table_name: str, df: DataFrame, rsd: float = 0.01) -> list[tuple]:
-    """Rows, nulls and approximate distinct counts of every column of a table.
-
-    One pass computes counts and HyperLogLog++ sketches (relative standard
-    error ``rsd``, merged map-side). Columns whose estimate is small are
-    recounted exactly in a second pass; those have few values, so the exact
+# HyperLogLog sketch size (2^14 buckets: about 0.8 % relative standard error).
+SKETCH_LG_K = 14
+
+
+def sketch_key(df: DataFrame, column: str):
+    """A value the sketch can take that is distinct exactly when the column
+    values are: text is prefixed (the sketch skips empty strings), other types
+    are rendered as text, arrays as JSON."""
+    kind = dict(df.dtypes)[column]
+    c = F.col(column)
+    if kind in ("bigint", "int"):
+        return c
+    if kind == "string":
+        return F.concat(F.lit("s"), c)
+    if kind.startswith("array") or kind.startswith("struct") or kind.startswith("map"):
+        return F.to_json(c)
+    return c.cast("string")
+
+
+def approx_profile(table_name: str, df: DataFrame) -> list[tuple]:
+    """Rows, nulls and approximate distinct counts of every column of a table
+    (one small tuple per column).
+
+    One pass computes the counts and a HyperLogLog sketch per column; sketches
+    are small binary buffers merged map-side, so the cost does not grow with
+    the number of distinct values. Columns whose estimate is small are
+    recounted exactly in a second pass: they have few values, so the exact
     distinct aggregate stays cheap, and small counts come out exact.
     """
     cols = df.columns
@@ -56,10 +75,9 @@ def approx_profile(table_name: str, df: DataFrame, rsd: float = 0.01) -> list[tu
     for c in cols:
         aggs += [
             F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__n_null"),
-            F.approx_count_distinct(c, rsd).alias(f"{c}__approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key(df, c), SKETCH_LG_K)).alias(f"{c}__approx"),
         ]
-    wide = df.agg(*aggs)
-    est = wide.first()
+    est = df.agg(*aggs).first()
     small = [c for c in cols if est[f"{c}__approx"] <= EXACT_RECOUNT_LIMIT]
     exact = {}
     if small:
