@@ -121,13 +121,17 @@ def cumulative_timeline(monthly: DataFrame) -> DataFrame:
 
 
 def nonzero_min_max_scaling(table: DataFrame) -> DataFrame:
-    """Within each month, scale amounts to 0-1 among the month's non-zero values."""
-    w = Window.partitionBy("month_start")
+    """Within each month, scale amounts to 0-1 among the month's non-zero values.
+
+    The month's bounds are an aggregate (one row per month, pre-aggregated
+    map-side) joined back on the month, so a month holding many projects is
+    never one window partition."""
     a = F.col("amount")
     nz = F.when(a.isNotNull() & (a != 0), a)
-    lo, hi = F.min(nz).over(w), F.max(nz).over(w)
+    bounds = table.groupBy("month_start").agg(F.min(nz).alias("_lo"), F.max(nz).alias("_hi"))
+    lo, hi = F.col("_lo"), F.col("_hi")
     scaled = F.when(a.isNull() | (a == 0), F.lit(None).cast("double")).when(hi == lo, F.lit(0.5)).otherwise((a - lo) / (hi - lo))
-    return table.select(*PROJECT, "month_start", "amount", scaled.alias("scaled"))
+    return table.join(bounds, "month_start", "left").select(*PROJECT, "month_start", "amount", scaled.alias("scaled"))
 
 
 def period_comparison(current_total: Column, previous_total: Column) -> list[Column]:
@@ -166,7 +170,8 @@ def event_details(events: DataFrame) -> DataFrame:
         F.date_format("event_date", "dd/MM/yyyy").alias("date_text"),
         month_label("month_start").alias("month_label"),
         "amount", "amount_adjusted", "probability",
-        F.concat(F.format_number("lead_time", 1), F.lit(" sem")).alias("lead_time_text"),
+        # one decimal, no thousands separator, ties to even
+        F.format_string("%.1f sem", F.bround("lead_time", 1)).alias("lead_time_text"),
     )
 
 

@@ -128,3 +128,29 @@ def validation_rollup(codes: DataFrame) -> DataFrame:
         F.col("n_warnings").cast("long"),
         F.when(F.col("valid_lines") == 0, "error").when(share < 0.5, "warning").otherwise("ok").alias("status"),
     )
+
+
+def processing_summary(completed: DataFrame) -> DataFrame:
+    """One-row report of a load from its completed lines (one aggregate)."""
+    keep = passes_rules()
+    agg = completed.agg(
+        F.count(F.lit(1)).alias("original_lines"),
+        F.count(F.when(keep, 1)).alias("valid_lines"),
+        F.count(F.when(F.col("probability") == 1.0, 1)).alias("excluded_100_percent"),
+        F.count(F.when(F.col("lead_time_original") < 4, 1)).alias("lead_time_adjusted"),
+        F.count(F.when(F.col("lead_time_source") == "historical", 1)).alias("lead_time_historical"),
+        F.count(F.when(F.col("lead_time_source") == "estimated", 1)).alias("lead_time_estimated"),
+        F.count(F.when(F.col("payment_terms_source") == "historical", 1)).alias("terms_historical"),
+        F.count(F.when(F.col("payment_terms_source") == "default", 1)).alias("terms_default"),
+        F.min(F.when(keep, F.col("close_date"))).alias("min_close_date"),
+        F.max(F.when(keep, F.col("close_date"))).alias("max_close_date"),
+    )
+    longs = ("original_lines", "valid_lines", "excluded_100_percent")
+    return agg.select(
+        *[F.col(c).cast("long") for c in longs],
+        safe_ratio("valid_lines", "original_lines", 100.0).alias("success_rate"),
+        *[F.col(c).cast("long") for c in (
+            "lead_time_adjusted", "lead_time_historical", "lead_time_estimated", "terms_historical", "terms_default")],
+        "min_close_date",
+        "max_close_date",
+    )

@@ -182,29 +182,7 @@ def merged_opportunity_groups(spark: SparkSession, folder: str) -> DataFrame:
 def processing_summary(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One-row report of a load: counts read and kept, exclusions, adjustments,
     completion sources and the close-date range of kept lines."""
-    done = completed(spark, folder, as_of)
-    keep = val.passes_rules()
-    agg = done.agg(
-        F.count(F.lit(1)).alias("original_lines"),
-        F.count(F.when(keep, 1)).alias("valid_lines"),
-        F.count(F.when(F.col("probability") == 1.0, 1)).alias("excluded_100_percent"),
-        F.count(F.when(F.col("lead_time_original") < 4, 1)).alias("lead_time_adjusted"),
-        F.count(F.when(F.col("lead_time_source") == "historical", 1)).alias("lead_time_historical"),
-        F.count(F.when(F.col("lead_time_source") == "estimated", 1)).alias("lead_time_estimated"),
-        F.count(F.when(F.col("payment_terms_source") == "historical", 1)).alias("terms_historical"),
-        F.count(F.when(F.col("payment_terms_source") == "default", 1)).alias("terms_default"),
-        F.min(F.when(keep, F.col("close_date"))).alias("min_close_date"),
-        F.max(F.when(keep, F.col("close_date"))).alias("max_close_date"),
-    )
-    longs = ["original_lines", "valid_lines", "excluded_100_percent"]
-    return agg.select(
-        *[F.col(c).cast("long") for c in longs],
-        ft.safe_share("valid_lines", "original_lines").alias("success_rate"),
-        *[F.col(c).cast("long") for c in (
-            "lead_time_adjusted", "lead_time_historical", "lead_time_estimated", "terms_historical", "terms_default")],
-        "min_close_date",
-        "max_close_date",
-    )
+    return val.processing_summary(completed(spark, folder, as_of))
 
 
 # ---------------------------------------------------------------- analysis queries
