@@ -248,3 +248,185 @@ ORACLE_SQL = {
     "monthly_distribution": MONTHLY_DISTRIBUTION,
     "llc_backlog_clean": LLC_BACKLOG_CLEAN,
 }
+
+
+def _num(x: str) -> str:
+    t = _trim(x)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN CAST({t} AS DOUBLE) END"
+
+
+SAPI_BACKLOG_CLEAN = f"""
+SELECT file_id, row_idx, project_name, status, location, main_bu, customer, po,
+       CASE WHEN sh > 1 THEN sh / 100 ELSE sh END AS share,
+       po * CASE WHEN sh > 1 THEN sh / 100 ELSE sh END AS billing_amount,
+       cost, cost_tbd, bdate AS billing_date, CAST(date_trunc('month', bdate) AS DATE) AS month_start
+FROM (
+  SELECT *, coalesce({_num('total_po')}, 0) AS po, coalesce({_num('billing_pct')}, 0) AS sh,
+         coalesce({_num('cost_of_sale')}, 0) AS cost,
+         coalesce(upper({_trim('cost_of_sale')}) = 'TBD', false) AS cost_tbd,
+         {_parse('billing_date', ('dmy', 'ymd', 'ymdhms'))} AS bdate
+  FROM (SELECT DISTINCT ON (file_id, row_idx) * FROM sapi_backlog)
+  WHERE lower({_trim('status')}) IN ('abierto', 'on hold')
+    AND (location IS NULL OR upper({_trim('location')}) NOT IN ('LLC', '0'))
+    AND (project_name IS NULL OR upper({_trim('project_name')}) <> 'NOT FOUND')
+) WHERE bdate IS NOT NULL
+"""
+
+SAPI_BACKLOG_BILLING = f"""
+WITH c AS ({SAPI_BACKLOG_CLEAN}),
+f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY project_name ORDER BY file_id, row_idx) AS rn
+    FROM c WHERE project_name IS NOT NULL
+  ) WHERE rn = 1
+),
+m AS (SELECT project_name, month_start, sum(billing_amount) AS amount FROM c
+      WHERE project_name IS NOT NULL GROUP BY 1, 2)
+SELECT m.project_name, m.month_start, m.amount,
+       CASE WHEN b IS NULL OR b = '' OR lower(b) IN ('nan', 'none') THEN 'N/A' ELSE b END AS bu,
+       f.location, f.status, f.customer, f.po AS total_po,
+       CAST(CAST(round(f.share * 100) AS BIGINT) AS VARCHAR) || '%' AS share_text, f.cost
+FROM m JOIN (
+  SELECT *, {_trim(f"regexp_replace(regexp_replace(main_bu, '[↑↓→←⬆⬇➡⬅]', '', 'g'), '{_WS}+', ' ', 'g')")} AS b FROM f
+) f USING (project_name)
+"""
+
+LLC_BACKLOG_BILLING = f"""
+WITH c AS ({LLC_BACKLOG_CLEAN}),
+f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY project ORDER BY file_id, row_idx) AS rn,
+           sum(invoice_amount) OVER (PARTITION BY project) AS total_po
+    FROM c WHERE project IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT c.project, c.month_start, sum(c.invoice_amount) AS amount, coalesce(any_value(f.main_bu), 'N/A') AS bu,
+       'LLC' AS location, 'Pending' AS status, any_value(f.customer) AS customer, any_value(f.total_po) AS total_po,
+       '100%' AS share_text, any_value(f.quoted_cost) AS cost
+FROM c JOIN f USING (project) GROUP BY c.project, c.month_start
+"""
+
+BACKLOG_SUMMARY = f"""
+WITH s AS ({SAPI_BACKLOG_CLEAN}), l AS ({LLC_BACKLOG_CLEAN}),
+r AS (
+  SELECT 'SAPI' AS source,
+         count(DISTINCT project_name) + max(CASE WHEN project_name IS NULL THEN 1 ELSE 0 END) AS n_projects,
+         coalesce(sum(billing_amount), 0) AS total_billing, coalesce(sum(po), 0) AS total_po,
+         count(DISTINCT CASE WHEN cost_tbd THEN project_name END) AS n_tbd_projects
+  FROM s
+  UNION ALL
+  SELECT 'LLC', count(DISTINCT project) + max(CASE WHEN project IS NULL THEN 1 ELSE 0 END),
+         coalesce(sum(invoice_amount), 0), coalesce(sum(invoice_amount), 0), 0
+  FROM l
+)
+SELECT source, CAST(coalesce(n_projects, 0) AS BIGINT) AS n_projects, total_billing, total_po,
+       CAST(n_tbd_projects AS BIGINT) AS n_tbd_projects FROM r
+UNION ALL
+SELECT 'TOTAL', CAST(sum(coalesce(n_projects, 0)) AS BIGINT), sum(total_billing), sum(total_po),
+       CAST(sum(n_tbd_projects) AS BIGINT) FROM r
+"""
+
+_EVENTS_ORDERED = f"""
+SELECT *, CASE stage WHEN 'INICIO' THEN 0 WHEN 'DR' THEN 1 WHEN 'FAT' THEN 2 WHEN 'SAT' THEN 3 ELSE 4 END AS ord
+FROM ({BILLING_EVENTS})
+"""
+
+FORECAST_TABLE = f"""
+WITH e AS ({_EVENTS_ORDERED}),
+first AS (
+  SELECT opportunity_name, bu, company FROM (
+    SELECT *, row_number() OVER (PARTITION BY opportunity_name, bu ORDER BY file_id, row_idx, ord) AS rn FROM e
+  ) WHERE rn = 1
+),
+m AS (SELECT opportunity_name, bu, month_start, sum(amount_adjusted) AS amount FROM e GROUP BY 1, 2, 3)
+SELECT m.opportunity_name, m.bu, m.month_start, first.company, m.amount,
+       sum(m.amount) OVER (PARTITION BY m.opportunity_name, m.bu) AS row_total
+FROM m JOIN first USING (opportunity_name, bu)
+"""
+
+COST_OF_SALE_TABLE = f"""
+WITH e AS ({_EVENTS_ORDERED}),
+g AS (
+  SELECT opportunity_name, bu,
+         sum(amount_adjusted) AS total_adjusted,
+         arg_min(struct_pack(gm := gross_margin, p := probability, c := company), struct_pack(f := file_id, r := row_idx, o := ord)) AS f1,
+         arg_max(month_start, struct_pack(d := event_date, f := -file_id, r := -row_idx, o := -ord)) AS cost_month
+  FROM e GROUP BY 1, 2
+)
+SELECT opportunity_name, bu, f1.c AS company, total_adjusted,
+       coalesce(f1.gm, 0) * f1.p * CASE WHEN abs(f1.p - 0.6) < 0.01 THEN 0.60 ELSE 0.40 END AS gm_adjusted,
+       CASE WHEN total_adjusted > 0
+            THEN total_adjusted - coalesce(f1.gm, 0) * f1.p * CASE WHEN abs(f1.p - 0.6) < 0.01 THEN 0.60 ELSE 0.40 END
+            ELSE 0 END AS cost_of_sale,
+       cost_month
+FROM g
+"""
+
+FORECAST_SUMMARY = f"""
+SELECT coalesce(sum(amount_adjusted), 0) AS total_adjusted, count(DISTINCT opportunity_name) AS n_opportunities,
+       count(*) AS n_events, min(event_date) AS first_date, max(event_date) AS last_date,
+       coalesce(12 * (year(max(event_date)) - year(min(event_date))) + month(max(event_date)) - month(min(event_date)) + 1, 0)
+         AS duration_months
+FROM ({BILLING_EVENTS})
+"""
+
+CLIENT_PROFILES = f"""
+WITH snap AS ({HISTORY_SNAPSHOT}), modal AS ({CLIENT_MODAL_TERMS}),
+g AS (SELECT client_name, count(*) AS n_projects, avg(lead_time) AS al, avg(amount) AS aa,
+             max(close_date) AS last_close_text FROM snap GROUP BY 1)
+SELECT g.client_name, g.n_projects, CASE WHEN al IS NULL OR al = 0 THEN 8.0 ELSE al END AS avg_lead_time,
+       coalesce(aa, 0) AS avg_amount, last_close_text, {_parse('last_close_text', ('dmy',)).replace(_trim('last_close_text'), 'last_close_text')} AS last_close_date,
+       coalesce(modal.terms, 'NET 30') AS usual_terms
+FROM g LEFT JOIN modal USING (client_name)
+"""
+
+EXCLUSION_REASONS = f"""
+WITH c AS ({FUNNEL_ROWS_COMPLETED}),
+r AS (
+  SELECT 'lead_time_null' AS reason, count(*) FILTER (WHERE lead_time IS NULL) AS n FROM c
+  UNION ALL SELECT 'name_null', count(*) FILTER (WHERE opportunity_name IS NULL) FROM c
+  UNION ALL SELECT 'amount_null', count(*) FILTER (WHERE amount IS NULL) FROM c
+  UNION ALL SELECT 'amount_not_positive', count(*) FILTER (WHERE amount <= 0) FROM c
+  UNION ALL SELECT 'bu_invalid', count(*) FILTER (WHERE bu IS NULL OR bu = '' OR upper(bu) = 'NAN') FROM c
+  UNION ALL SELECT 'close_date_null', count(*) FILTER (WHERE close_date IS NULL) FROM c
+  UNION ALL SELECT 'probability_null', count(*) FILTER (WHERE probability IS NULL) FROM c
+  UNION ALL SELECT 'probability_100', count(*) FILTER (WHERE probability >= 1.0) FROM c
+)
+SELECT reason, n AS n_lines FROM r WHERE n > 0
+"""
+
+STATUS_BANDS = f"""
+WITH l AS {_LINES},
+b AS (
+  SELECT CASE WHEN probability IS NULL THEN 'Desconocido'
+              WHEN (CASE WHEN probability <= 1 THEN probability * 100 ELSE probability END) >= 75 THEN 'Alta'
+              WHEN (CASE WHEN probability <= 1 THEN probability * 100 ELSE probability END) >= 50 THEN 'Media'
+              WHEN (CASE WHEN probability <= 1 THEN probability * 100 ELSE probability END) >= 25 THEN 'Baja'
+              ELSE 'Muy Baja' END AS band
+  FROM l
+)
+SELECT k.band, count(b.band) AS n_lines
+FROM (VALUES ('Alta'), ('Media'), ('Baja'), ('Muy Baja'), ('Desconocido')) k(band) LEFT JOIN b USING (band)
+GROUP BY k.band
+"""
+
+TOP_PROJECTS = f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, opportunity_name, bu) AS INTEGER) AS rank,
+       opportunity_name, bu, company, total
+FROM (SELECT DISTINCT opportunity_name, bu, company, row_total AS total FROM ({FORECAST_TABLE}))
+ORDER BY total DESC, opportunity_name, bu LIMIT 10
+"""
+
+ORACLE_SQL.update({
+    "sapi_backlog_clean": SAPI_BACKLOG_CLEAN,
+    "sapi_backlog_billing": SAPI_BACKLOG_BILLING,
+    "llc_backlog_billing": LLC_BACKLOG_BILLING,
+    "backlog_summary": BACKLOG_SUMMARY,
+    "forecast_table": FORECAST_TABLE,
+    "cost_of_sale_table": COST_OF_SALE_TABLE,
+    "forecast_summary": FORECAST_SUMMARY,
+    "client_profiles": CLIENT_PROFILES,
+    "exclusion_reasons": EXCLUSION_REASONS,
+    "status_bands": STATUS_BANDS,
+    "top_projects": TOP_PROJECTS,
+})
