@@ -22,8 +22,13 @@ SAPI_CLEAN_COLUMNS = (
 BILLING_COLUMNS = ("month_start", "amount", "bu", "location", "status", "customer", "total_po", "share_text", "cost")
 
 
-def sapi_clean(rows: DataFrame) -> DataFrame:
-    """Open or on-hold SAPI rows outside LLC, typed; rows without a real date dropped."""
+def sapi_clean(rows: DataFrame, dedup: bool = True) -> DataFrame:
+    """Open or on-hold SAPI rows outside LLC, typed; rows without a real date dropped.
+
+    Repeated deliveries of a (file_id, row_idx) are identical rows, so they are
+    dropped (``distinct``, a hash aggregate) after the row filters: only kept
+    rows reach the de-dup shuffle.
+    """
     status = F.lower(trim_ws("status"))
     location = F.upper(trim_ws("location"))
     project = F.upper(trim_ws("project_name"))
@@ -32,6 +37,8 @@ def sapi_clean(rows: DataFrame) -> DataFrame:
         & (location.isNull() | ~location.isin("LLC", "0"))
         & (project.isNull() | (project != "NOT FOUND"))
     )
+    if dedup:
+        kept = kept.distinct()
     share = F.coalesce(plain_decimal("billing_pct"), F.lit(0.0))
     typed = kept.select(
         "file_id", "row_idx", "project_name", "status", "location", "main_bu", "customer",
@@ -115,9 +122,12 @@ def llc_bu(c) -> Column:
     return F.when(bu.isin("", "nan", "None"), F.lit(None).cast("string")).otherwise(bu)
 
 
-def llc_clean(rows: DataFrame) -> DataFrame:
-    """Pending LLC invoices with a date; null amounts and costs as 0."""
+def llc_clean(rows: DataFrame, dedup: bool = True) -> DataFrame:
+    """Pending LLC invoices with a date; null amounts and costs as 0 (repeated
+    deliveries dropped after the filter, as for SAPI)."""
     kept = rows.where((F.lower(trim_ws("invoice_status")) == "pending") & F.col("invoice_date").isNotNull())
+    if dedup:
+        kept = kept.distinct()
     return kept.select(
         "file_id", "row_idx", "project", "invoice_status",
         F.coalesce("invoice_amount", F.lit(0.0)).alias("invoice_amount"),

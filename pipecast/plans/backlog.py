@@ -13,12 +13,12 @@ from pipecast.sources import tables as src
 
 
 def _sapi_rows(spark: SparkSession, folder: str, admitted: DataFrame | None = None) -> DataFrame:
-    rows = src.read_distinct(spark, folder, "sapi_backlog")
+    rows = src.read_table(spark, folder, "sapi_backlog")
     return rows if admitted is None else rows.join(admitted, "file_id", "left_semi")
 
 
 def _llc_rows(spark: SparkSession, folder: str, admitted: DataFrame | None = None) -> DataFrame:
-    rows = src.read_distinct(spark, folder, "llc_backlog")
+    rows = src.read_table(spark, folder, "llc_backlog")
     return rows if admitted is None else rows.join(admitted, "file_id", "left_semi")
 
 

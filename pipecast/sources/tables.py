@@ -2,9 +2,11 @@
 
 Each table is one Parquet dataset named ``<name>.parquet`` inside a folder.
 Readers drop repeated deliveries of a row (same source key) so every later
-operator sees each source line once; copies are identical, so which one
-survives does not matter. The de-duplication is a hash aggregate with a
-map-side pre-aggregation, so it costs one shuffle on the source key.
+operator sees each source line once. Repeated deliveries are identical rows,
+so the de-duplication is ``distinct()``: a hash aggregate on the row itself
+with map-side pre-aggregation (one shuffle). A key-based ``dropDuplicates``
+would keep ``first()`` of every text column, whose buffers force a
+sort-based aggregate.
 """
 
 from __future__ import annotations
@@ -37,7 +39,8 @@ def read_distinct(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def distinct_on_key(df: DataFrame, name: str) -> DataFrame:
-    return df.dropDuplicates(list(SOURCE_KEYS[name]))
+    """One row per source key of a table whose repeated keys are exact copies."""
+    return df.distinct()
 
 
 def funnel_lines(spark: SparkSession, folder: str) -> DataFrame:
