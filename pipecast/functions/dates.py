@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pipecast.functions.text import col_of
+from pipecast.functions.text import col_of, trim_sql
 
 # Order in which funnel texts are tried: day first, ISO, month first, ISO with time.
 FUNNEL_DATE_FORMATS = ("d/M/yyyy", "yyyy-M-d", "M/d/yyyy", "yyyy-M-d H:m:s")
@@ -33,7 +33,7 @@ def _sql_of(c) -> str:
 
 
 def _trim_sql(x: str) -> str:
-    return f"regexp_replace({x}, r'(?U)^\\s+|\\s+$', '')"
+    return trim_sql(x)
 
 
 # Shape of each format (whole text) and the 0-based positions, in the text's

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipecast.functions.dates import parse_staged, roll_past_month, staged_date_columns
-from pipecast.functions.text import col_of, squash_ws, strip_chars, trim_ws
+from pipecast.functions.text import col_of, squash_ws, strip_chars, trim_sql, trim_ws
 from pipecast.rules import (
     COMPANY_BY_REGION_PREFIX,
     DEFAULT_AS_OF,
@@ -22,7 +22,7 @@ UNKNOWN_CLIENT = "Unknown Client"
 
 
 def _trim(x: str) -> str:
-    return f"regexp_replace({x}, r'(?U)^\\s+|\\s+$', '')"
+    return trim_sql(x)
 
 
 def title_case_sql(x: str) -> str:

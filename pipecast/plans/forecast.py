@@ -23,6 +23,7 @@ from pipecast.operators import quality as qu
 from pipecast.operators import standardize as std
 from pipecast.operators import validity as val
 from pipecast.rules import CONTABLE, DEFAULT_AS_OF, DEFAULT_RULES, FINANCIERA, Rules
+from pipecast.session import materialize
 from pipecast.sources import tables as src
 
 STANDARDIZED_COLUMNS = (
@@ -54,9 +55,16 @@ def standardized(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_
 
 def completed(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
               lines: DataFrame | None = None, snapshot: DataFrame | None = None) -> DataFrame:
+    """Standardized lines completed from the history.
+
+    The standardized lines feed two branches (the band sums of the lines that
+    need them, and the lines themselves), so they are computed once and
+    checkpointed; otherwise each branch would rescan, de-duplicate and parse
+    the raw lines, with the validity filters pushed into the parsing.
+    """
     if snapshot is None:
         snapshot = snapshot_of(spark, folder)
-    return hist.complete_lines(standardized(spark, folder, as_of, rules, lines), snapshot, rules)
+    return hist.complete_lines(materialize(standardized(spark, folder, as_of, rules, lines)), snapshot, rules)
 
 
 def valid(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
@@ -132,7 +140,8 @@ def cost_of_sale_table(spark: SparkSession, folder: str, billing_type: str = CON
 
 
 def low_probability_forecast(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return ft.low_probability_forecast(events(spark, folder, billing_type))
+    # the events feed both the forecast and the cost table: compute them once
+    return ft.low_probability_forecast(materialize(events(spark, folder, billing_type)))
 
 
 def table_kpis(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
