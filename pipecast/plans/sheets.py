@@ -16,6 +16,7 @@ from pipecast.operators import standardize as std
 from pipecast.operators import validity as val
 from pipecast.plans.output import run_dir, write_table
 from pipecast.rules import DEFAULT_AS_OF, DEFAULT_RULES
+from pipecast.session import materialize
 from pipecast.sources import tables as src
 
 
@@ -80,8 +81,9 @@ _HARMONISED = (
 
 
 def harmonised_lines(cells: DataFrame, headers: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Lines of every sheet with a header, columns taken by the column map;
-    summary and empty rows dropped, probability and BU forward-filled."""
+    """Lines of every sheet with a header, columns taken by the column map:
+    rows from the first TOTAL row on cut, summary and empty rows dropped,
+    probability and BU forward-filled."""
     positions = mapping.groupBy(*sh.SHEET).agg(
         *[F.max(F.when(F.col("column") == wanted, F.col("source_index"))).alias(f"_{name}") for name, wanted in _HARMONISED]
     )
@@ -95,9 +97,14 @@ def harmonised_lines(cells: DataFrame, headers: DataFrame, mapping: DataFrame) -
         return F.get(F.col("cells"), F.col(f"_{name}"))
 
     first = F.get(F.col("cells"), 0)
+    # rows from the first 'TOTAL' in the probability column on are the report's footer
+    is_total = F.coalesce(F.upper(F.trim(cell("probability"))) == "TOTAL", F.lit(False))
+    footer = rows.where(is_total).groupBy(*sh.SHEET).agg(F.min("row_idx").alias("_total_row"))
+    rows = rows.join(footer, list(sh.SHEET), "left").where(
+        F.col("_total_row").isNull() | (F.col("row_idx") < F.col("_total_row"))
+    )
     summary = F.coalesce(cell("bu").rlike(sh.SUMMARY_WORDS), F.lit(False)) | F.coalesce(
-        first.rlike(sh.SUMMARY_WORDS), F.lit(False)) | F.coalesce(
-        F.upper(F.trim(cell("probability"))).isin("TOTAL"), F.lit(False))
+        first.rlike(sh.SUMMARY_WORDS), F.lit(False))
     all_null = F.size(F.array_compact(F.col("cells"))) == 0
     kept = rows.where(~summary & ~all_null & cell("opportunity_name").isNotNull())
 
@@ -123,8 +130,9 @@ def funnel_sheet_ingest(spark: SparkSession, folder: str, out_dir: str | None =
     files = adm.upload_admission(src.upload_files(spark, folder)).where(F.col("kind") == "pipeline_sheet")
     cells = _cells(spark, folder)
     admitted_cells = cells.join(files.where("admitted").select("file_id"), "file_id", "left_semi")
-    headers = _all_headers(admitted_cells)
-    mapping = sh.column_map(headers.select(*sh.SHEET, "header_cells"))
+    # one row per sheet (and per sheet and wanted column): small, and read by every later step
+    headers = materialize(_all_headers(admitted_cells))
+    mapping = materialize(sh.column_map(headers.select(*sh.SHEET, "header_cells")))
     missing = mapping.where(F.col("required") & F.col("match_tier").isNull()).groupBy(*sh.SHEET).agg(
         F.sort_array(F.collect_set("column")).alias("missing_required")
     )
