@@ -271,23 +271,44 @@ def header_scores(cells: DataFrame, sheets: DataFrame | None = None) -> DataFram
     return chosen.select(*SHEET, "header_row", "score", "n_matched", clean_header_cells("_cells").alias("header_cells"))
 
 
-def column_map(headers: DataFrame, columns=REQUIRED_COLUMNS + OPTIONAL_COLUMNS) -> DataFrame:
+def column_map(headers: DataFrame, columns=REQUIRED_COLUMNS + OPTIONAL_COLUMNS, rounds: int = 3) -> DataFrame:
     """Per sheet and wanted column the source column chosen: best tier, then
-    alias rank, then leftmost; a wanted column without candidates gets tier null
-    (missing). headers: (file_id, sheet, header_cells)."""
+    alias rank, then leftmost; a wanted column without candidates gets tier
+    null (missing). A source column serves one wanted column: when two want
+    the same one, the better match (tier, alias rank, then column order)
+    keeps it and the other takes its best remaining candidate; ``rounds``
+    bounds how many times that is repeated. headers: (file_id, sheet, header_cells).
+
+    Everything is per sheet: a few dozen candidate rows each.
+    """
     exploded = explode_header(headers, "header_cells", list(SHEET))
-    cands = header_candidates(exploded, columns)
-    best = cands.groupBy(*SHEET, "column").agg(
-        F.min(F.struct("tier", "alias_rank", "idx", "name")).alias("_b")
+    cands = header_candidates(exploded, columns).select(
+        *SHEET, "column", "column_order", "idx", "name", "tier", "alias_rank"
     )
+    rank = F.struct("tier", "alias_rank", "idx", "name")
+    fixed = None
+    for _ in range(rounds):
+        open_cands = cands if fixed is None else (
+            cands.join(fixed.select(*SHEET, "column"), [*SHEET, "column"], "left_anti")
+            .join(fixed.select(*SHEET, "idx"), [*SHEET, "idx"], "left_anti")
+        )
+        best = open_cands.groupBy(*SHEET, "column", "column_order").agg(F.min(rank).alias("_b")).select(
+            *SHEET, "column", "column_order", "_b.*"
+        )
+        # among wanted columns choosing the same source column, the best match keeps it
+        claim = best.groupBy(*SHEET, "idx").agg(
+            F.min(F.struct("tier", "alias_rank", "column_order", "column")).alias("_w")
+        ).select(*SHEET, "idx", F.col("_w.column").alias("column"))
+        won = best.join(claim, [*SHEET, "idx", "column"], "inner")
+        fixed = won if fixed is None else fixed.unionByName(won)
     wanted = headers.select(*SHEET, F.explode(_column_specs(columns)).alias("s")).select(
         *SHEET, F.col("s.column").alias("column"), F.col("s.column_order").alias("column_order")
     )
     required = {name for name, _ in REQUIRED_COLUMNS}
-    return wanted.join(best, [*SHEET, "column"], "left").select(
+    return wanted.join(fixed.drop("column_order"), [*SHEET, "column"], "left").select(
         *SHEET, "column", "column_order",
         F.col("column").isin(*required).alias("required"),
-        F.col("_b.idx").alias("source_index"),
-        F.col("_b.name").alias("source_name"),
-        F.col("_b.tier").alias("match_tier"),
+        F.col("idx").alias("source_index"),
+        F.col("name").alias("source_name"),
+        F.col("tier").alias("match_tier"),
     )

@@ -58,3 +58,14 @@ def test_fallback_scoring_finds_alias_header(spark):
     mapping = {r["column"]: r["source_index"] for r in sh.column_map(sh.header_scores(cells)).collect()}
     assert mapping["Opportunity Name"] == 5 and mapping["BU"] == 2 and mapping["Paid in Advance"] == 9
     assert mapping["Account Name"] == 4
+
+
+def test_column_map_uses_each_source_column_once(spark):
+    # 'Total' matches Amount by alias, and 'Monto Total' by substring; 'Fecha' matches Close Date
+    header = [None, "Probabilidad", "BU", "Nombre Proyecto", "Monto", "Monto Total", "Fecha Cierre", "Fecha",
+              "Plazo", "Anticipo", "Terminos Pago"]
+    headers = spark.createDataFrame([(1, "s", header)], "file_id long, sheet string, header_cells array<string>")
+    m = {r["column"]: r["source_index"] for r in sh.column_map(headers).collect()}
+    assert m["Amount"] == 4 and m["Close Date"] == 6
+    used = [v for v in m.values() if v is not None]
+    assert len(used) == len(set(used))
