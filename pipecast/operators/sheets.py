@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pipecast.functions.numbers import plain_decimal
 from pipecast.rules import HEADER_ARROWS
+from pipecast.session import materialize
 
 SHEET = ("file_id", "sheet")
 # The primary rule looks for its header among the first rows of a sheet.
@@ -282,9 +283,10 @@ def column_map(headers: DataFrame, columns=REQUIRED_COLUMNS + OPTIONAL_COLUMNS,
     Everything is per sheet: a few dozen candidate rows each.
     """
     exploded = explode_header(headers, "header_cells", list(SHEET))
-    cands = header_candidates(exploded, columns).select(
+    # the candidates are read by every round: compute them once
+    cands = materialize(header_candidates(exploded, columns).select(
         *SHEET, "column", "column_order", "idx", "name", "tier", "alias_rank"
-    )
+    ))
     rank = F.struct("tier", "alias_rank", "idx", "name")
     fixed = None
     for _ in range(rounds):

@@ -65,7 +65,7 @@ def _all_headers(cells: DataFrame) -> DataFrame:
 def funnel_sheet_column_map(spark: SparkSession, folder: str) -> DataFrame:
     """Per sheet and wanted column, the source column chosen (exact, alias or
     substring match) or a missing mark for required columns without one."""
-    headers = _all_headers(_cells(spark, folder))
+    headers = materialize(_all_headers(_cells(spark, folder)))
     return sh.column_map(headers.select(*sh.SHEET, "header_cells")).join(
         headers.select(*sh.SHEET, "header_row", "method"), list(sh.SHEET)
     )
