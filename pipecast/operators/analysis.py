@@ -15,11 +15,24 @@ from pipecast.rules import UNCLASSIFIED_COMPANY
 
 def project_totals(table: DataFrame) -> DataFrame:
     """One row per project of a forecast table: (opportunity_name, bu, company, total)."""
-    return table.select(*PROJECT, "company", F.col("row_total").alias("total")).dropDuplicates(list(PROJECT))
+    return table.groupBy(*PROJECT).agg(
+        F.first("company").alias("company"), F.first("row_total").alias("total")
+    ) if "row_total" in table.columns else project_totals_from_events(table)
+
+
+def project_totals_from_events(events: DataFrame) -> DataFrame:
+    """Per project the weighted total and the company of its first event, in
+    one aggregate over the events (the same figures as the forecast table's
+    row total and company, without building the month table)."""
+    first = F.min(F.struct("file_id", "row_idx", "stage_ord", "company")).alias("_f")
+    return events.groupBy(*PROJECT).agg(F.sum("amount_adjusted").alias("total"), first).select(
+        *PROJECT, F.col("_f.company").alias("company"), "total"
+    )
 
 
 def top_projects(table: DataFrame, n: int = 10, bu: str | None = None) -> DataFrame:
-    """The n projects with the largest total (ties: name, then bu).
+    """The n projects with the largest total (ties: name, then bu), from a
+    forecast table or directly from billing events.
 
     ``orderBy(...).limit(n)`` plans as a TakeOrderedAndProject: every partition
     keeps its own top n and only those reach the final merge.
@@ -86,7 +99,9 @@ def cost_analysis(cost_table: DataFrame) -> DataFrame:
 
 
 def project_search(table: DataFrame, pattern: str) -> DataFrame:
-    """Projects whose name contains a match of the regular expression, case ignored."""
+    """Projects whose name contains a match of the regular expression, case
+    ignored (from a forecast table or billing events; the name filter is
+    pushed below the per-project aggregate)."""
     projects = project_totals(table)
     return projects.where(F.col("opportunity_name").rlike("(?iu)" + pattern)).select(*PROJECT, "company", "total")
 

@@ -198,7 +198,7 @@ def processing_summary(spark: SparkSession, folder: str, as_of: dt.datetime = DE
 
 def top_projects(spark: SparkSession, folder: str, n: int = 10, bu: str | None = None,
                  billing_type: str = CONTABLE) -> DataFrame:
-    return an.top_projects(forecast_table(spark, folder, billing_type), n, bu)
+    return an.top_projects(events(spark, folder, billing_type), n, bu)
 
 
 def top_months(spark: SparkSession, folder: str, n: int = 5, billing_type: str = CONTABLE) -> DataFrame:
@@ -223,7 +223,7 @@ def cost_analysis(spark: SparkSession, folder: str, billing_type: str = CONTABLE
 
 def project_search(spark: SparkSession, folder: str, pattern: str = "retrofit", billing_type: str = CONTABLE) -> DataFrame:
     """Forecast projects whose name matches a regular expression (case ignored)."""
-    return an.project_search(forecast_table(spark, folder, billing_type), pattern)
+    return an.project_search(events(spark, folder, billing_type), pattern)
 
 
 def risk_bands(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
