@@ -247,7 +247,8 @@ def event_details(spark: SparkSession, folder: str, billing_type: str = CONTABLE
 
 
 def filter_options(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return an.filter_options(event_details(spark, folder, billing_type))
+    # four dimensions are read from the same details: compute them once
+    return an.filter_options(materialize(event_details(spark, folder, billing_type)))
 
 
 def status_bands(spark: SparkSession, folder: str) -> DataFrame:

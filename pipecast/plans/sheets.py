@@ -196,7 +196,8 @@ def funnel_all_sources_forecast(spark: SparkSession, folder: str, as_of: dt.date
     exports = src.funnel_lines(spark, folder).select(F.lit("").alias("sheet"), "*").select(*cols)
     lines = exports.unionByName(sheet_lines_as_exports(spark, folder).select(*cols))
     key = ("file_id", "sheet", "row_idx")
-    standardized = std.standardize_lines(lines, as_of, DEFAULT_RULES, extra=("sheet",))
+    # the cleaned lines feed the band sums and the lines themselves: compute them once
+    standardized = materialize(std.standardize_lines(lines, as_of, DEFAULT_RULES, extra=("sheet",)))
     snapshot = hist.history_snapshot(src.client_history(spark, folder))
     done = hist.complete_lines(standardized, snapshot, DEFAULT_RULES, key)
     valid = done.where(val.passes_rules()).select(
