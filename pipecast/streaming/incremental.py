@@ -13,6 +13,7 @@ from pipecast.operators import standardize as std
 from pipecast.operators import validity as val
 from pipecast.plans.output import run_dir
 from pipecast.rules import DEFAULT_AS_OF, DEFAULT_RULES
+from pipecast.session import materialize
 from pipecast.sources import tables as src
 
 
@@ -24,7 +25,7 @@ def _ledger(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def load_new_files(spark: SparkSession, folder: str, state_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                   max_files: int | None = None) -> int:
+                   max_files: int | None = None, snapshot: DataFrame | None = None) -> int:
     """One run: process admitted export files not yet in the ledger.
 
     Output is written per file (dynamic partition overwrite on file_id), so a
@@ -47,7 +48,8 @@ def load_new_files(spark: SparkSession, folder: str, state_dir: str, as_of: dt.d
     if not todo_ids:
         return 0
     lines = src.funnel_lines(spark, folder).where(F.col("file_id").isin(todo_ids))
-    snapshot = hist.history_snapshot(src.client_history(spark, folder))
+    if snapshot is None:
+        snapshot = hist.history_snapshot(src.client_history(spark, folder))
     valid = val.valid_opportunities(hist.complete_lines(std.standardize_lines(lines, as_of, DEFAULT_RULES), snapshot))
     (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_id").parquet(out_path))
@@ -59,7 +61,9 @@ def funnel_incremental_load(spark: SparkSession, folder: str, as_of: dt.datetime
                             files_per_run: int = 5, out_dir: str | None = None) -> DataFrame:
     """Run the loader until no new file is left and return the accumulated output."""
     state_dir = run_dir(spark, "funnel_incremental_load", out_dir)
-    while load_new_files(spark, folder, state_dir, as_of, files_per_run):
+    # every run completes from the same history snapshot: compute it once
+    snapshot = materialize(hist.history_snapshot(src.client_history(spark, folder)))
+    while load_new_files(spark, folder, state_dir, as_of, files_per_run, snapshot):
         pass
     try:
         out = spark.read.parquet(f"{state_dir}/valid")
