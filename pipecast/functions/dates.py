@@ -91,9 +91,6 @@ def parse_lenient(c, formats=FUNNEL_DATE_FORMATS, trimmed: bool = False, parts:
     return F.expr(parse_lenient_sql(_sql_of(c), formats, trimmed, _sql_of(parts) if parts else None))
 
 
-def fits_any(c, formats=VALIDATION_DATE_FORMATS) -> Column:
-    return parse_lenient(c, formats).isNotNull()
-
 
 def staged_date_columns(df, columns: dict):
     """Add, for each {source: prefix}, the trimmed text and its digit groups as

@@ -49,11 +49,3 @@ def is_blank(c) -> Column:
     """True for null or for text that is empty after trimming."""
     c = col_of(c)
     return c.isNull() | (trim_ws(c) == "")
-
-
-def normalize_label(c) -> Column:
-    """Lower-case, trim, drop punctuation and collapse spaces: the form used to
-    compare column names with their aliases."""
-    c = F.lower(trim_ws(col_of(c)))
-    c = F.regexp_replace(c, r"(?U)[^\w\s]", "")
-    return trim_ws(squash_ws(c))

@@ -19,7 +19,6 @@ SAPI_CLEAN_COLUMNS = (
     "file_id", "row_idx", "project_name", "status", "location", "main_bu", "customer", "po", "share",
     "billing_amount", "cost", "cost_tbd", "billing_date", "month_start",
 )
-BILLING_COLUMNS = ("month_start", "amount", "bu", "location", "status", "customer", "total_po", "share_text", "cost")
 
 
 def sapi_clean(rows: DataFrame, dedup: bool = True) -> DataFrame:

@@ -3,7 +3,7 @@
 Projects are (opportunity_name, bu) groups; lines with the same name and BU
 merge, and per-group attributes come from the group's first event in event
 order (file_id, row_idx, stage order). "First" and "latest" are aggregates
-(min/max over structs), never sorts of raw rows; windows only run over
+(min/max over structs) rather than ranking windows; windows only run over
 already-aggregated rows (one per project and month).
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipecast.functions.dates import month_label, months_between_inclusive
-from pipecast.functions.numbers import safe_ratio
 from pipecast.operators.events import EventParams, factor
 from pipecast.rules import DEFAULT_RULES, UNCLASSIFIED_COMPANY, Rules
 
@@ -136,7 +135,3 @@ def table_kpis(table: DataFrame) -> DataFrame:
     return agg.select(
         F.col("n_projects").cast("long"), F.col("n_bus").cast("long"), F.col("n_names").cast("long"), "total"
     )
-
-
-def safe_share(num: str, den: str) -> Column:
-    return safe_ratio(num, den, 100.0)

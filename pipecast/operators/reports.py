@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipecast.operators.forecast_tables import PROJECT
 
 COMPANIES = ("SAPI", "LLC")
 # Scopes of the consolidated report, in sheet order, and the units each holds.

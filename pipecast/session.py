@@ -7,7 +7,6 @@ session; only a local session without it gets a private folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,13 +65,6 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/pipecast/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_local_dir(path: str) -> None:
-    """Create a folder when the path is on the local file system."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-
 
 def materialize(df):
     """Cut the lineage of a result several later steps reuse: a reliable

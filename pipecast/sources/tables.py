@@ -13,17 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Source key of each raw table; rows that agree on it are copies.
-SOURCE_KEYS = {
-    "upload_files": ("file_id",),
-    "funnel_cells": ("file_id", "sheet", "row_idx"),
-    "pipeline_rows": ("file_id", "row_idx"),
-    "client_history": ("load_seq", "load_row"),
-    "sapi_backlog": ("file_id", "row_idx"),
-    "llc_backlog": ("file_id", "row_idx"),
-}
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -34,13 +23,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_distinct(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table with one row per source key."""
-    return distinct_on_key(read_table(spark, folder, name), name)
-
-
-def distinct_on_key(df: DataFrame, name: str) -> DataFrame:
-    """One row per source key of a table whose repeated keys are exact copies."""
-    return df.distinct()
+    """The table with one row per source key (its repeated keys are exact copies)."""
+    return read_table(spark, folder, name).distinct()
 
 
 def funnel_lines(spark: SparkSession, folder: str) -> DataFrame:

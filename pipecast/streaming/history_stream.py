@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pipecast.operators.history import HISTORY_COLUMNS, HISTORY_KEY, HISTORY_VALUES, latest_per_key
 from pipecast.plans.output import run_dir
