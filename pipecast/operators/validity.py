@@ -154,3 +154,14 @@ def processing_summary(completed: DataFrame) -> DataFrame:
         "min_close_date",
         "max_close_date",
     )
+
+
+def first_warnings(codes: DataFrame, k: int = 5) -> DataFrame:
+    """The first ``k`` lines with problems, in (file_id, row_idx) order, with
+    their codes joined into one message: the short list shown to a user.
+
+    ``orderBy(...).limit(k)`` plans as a top-k: each partition keeps k rows."""
+    flagged = codes.where(~F.col("is_valid"))
+    return flagged.orderBy("file_id", "row_idx").limit(k).select(
+        "file_id", "row_idx", F.concat_ws("; ", "errors").alias("message")
+    )

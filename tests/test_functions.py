@@ -55,3 +55,14 @@ def test_bu_region_and_numbers(spark):
         ("FCT", "LLC", None, 2.68), ("IAT", "SAPI", 34.5, 1.01), ("REP", "Sin Clasificar", None, None),
         ("Fct", "Sin Clasificar", None, 0.13),
     ]
+
+
+def test_first_warnings(spark):
+    from pipecast.operators.validity import first_warnings
+
+    codes = spark.createDataFrame(
+        [(1, 5, ["missing_bu"], False), (1, 2, [], True), (2, 1, ["bad_bu", "negative_pia"], False), (1, 9, ["x"], False)],
+        "file_id long, row_idx long, errors array<string>, is_valid boolean",
+    )
+    got = [tuple(r) for r in first_warnings(codes, 2).collect()]
+    assert got == [(1, 5, "missing_bu"), (1, 9, "x")]
