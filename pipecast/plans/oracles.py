@@ -430,3 +430,98 @@ ORACLE_SQL.update({
     "status_bands": STATUS_BANDS,
     "top_projects": TOP_PROJECTS,
 })
+
+
+BU_DISTRIBUTION = f"""
+WITH b AS (SELECT bu, sum(amount_adjusted) AS total_adjusted FROM ({BILLING_EVENTS}) GROUP BY bu)
+SELECT bu, total_adjusted,
+       CASE WHEN sum(total_adjusted) OVER () <> 0 THEN 100 * total_adjusted / sum(total_adjusted) OVER () ELSE 0 END AS share_pct
+FROM b
+"""
+
+COMPANY_DISTRIBUTION = f"""
+WITH b AS (SELECT coalesce(company, 'Sin Clasificar') AS company, sum(amount_adjusted) AS total_adjusted
+           FROM ({BILLING_EVENTS}) GROUP BY 1)
+SELECT company, total_adjusted,
+       CASE WHEN sum(total_adjusted) OVER () <> 0 THEN 100 * total_adjusted / sum(total_adjusted) OVER () ELSE 0 END AS share_pct
+FROM b
+"""
+
+RISK_BANDS = f"""
+WITH e AS (
+  SELECT CASE WHEN probability < 0.3 THEN 'high_risk' WHEN probability < 0.7 THEN 'medium_risk' ELSE 'low_risk' END AS band,
+         amount_adjusted FROM ({BILLING_EVENTS})
+)
+SELECT k.band, count(e.band) AS n_events, coalesce(sum(e.amount_adjusted), 0) AS amount
+FROM (VALUES ('high_risk'), ('medium_risk'), ('low_risk')) k(band) LEFT JOIN e USING (band) GROUP BY k.band
+"""
+
+TABLE_KPIS = f"""
+SELECT count(DISTINCT (opportunity_name, bu)) AS n_projects, count(DISTINCT bu) AS n_bus,
+       count(DISTINCT opportunity_name) AS n_names, coalesce(sum(amount), 0) AS total
+FROM ({FORECAST_TABLE})
+"""
+
+PIA_OVER_AMOUNT = f"""
+SELECT file_id, row_idx, opportunity_name, bu, amount, paid_in_advance,
+       paid_in_advance - amount AS excess, paid_in_advance / amount AS ratio
+FROM ({VALID_OPPORTUNITIES}) WHERE paid_in_advance > amount
+"""
+
+MERGED_OPPORTUNITY_GROUPS = f"""
+SELECT opportunity_name, bu, count(*) AS n_lines, count(DISTINCT file_id) AS n_files,
+       arg_min(probability, (file_id, row_idx)) AS first_probability,
+       min(probability) AS min_probability, max(probability) AS max_probability,
+       count(DISTINCT probability) AS n_distinct_probability, sum(amount) AS total_amount
+FROM ({VALID_OPPORTUNITIES}) GROUP BY opportunity_name, bu HAVING count(*) >= 2
+"""
+
+CUMULATIVE_TIMELINE = f"""
+SELECT month_start, total_adjusted,
+       sum(total_adjusted) OVER (ORDER BY month_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative
+FROM ({MONTHLY_DISTRIBUTION})
+"""
+
+TOP_MONTHS = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_adjusted DESC, month_start) AS INTEGER) AS rank,
+       month_start, month_label, total_adjusted
+FROM ({MONTHLY_DISTRIBUTION}) ORDER BY total_adjusted DESC, month_start LIMIT 5
+"""
+
+CLIENT_NAME_DERIVATION = f"""
+SELECT file_id, row_idx, opportunity_name, {_client('opportunity_name')} AS client_name FROM {_LINES}
+"""
+
+PROCESSING_SUMMARY = f"""
+WITH c AS ({FUNNEL_ROWS_COMPLETED}),
+k AS (
+  SELECT *, (lead_time IS NOT NULL AND opportunity_name IS NOT NULL AND amount IS NOT NULL AND close_date IS NOT NULL
+             AND probability IS NOT NULL AND amount > 0 AND bu IS NOT NULL AND bu <> '' AND upper(bu) <> 'NAN'
+             AND probability >= 0 AND probability < 1.0 AND lead_time > 0
+             AND bu IN ('ICT', 'FCT', 'IAT', 'REP', 'SWD')) AS keep
+  FROM c
+)
+SELECT count(*) AS original_lines, count(*) FILTER (WHERE keep) AS valid_lines,
+       count(*) FILTER (WHERE probability = 1.0) AS excluded_100_percent,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE keep) / count(*) ELSE 0 END AS success_rate,
+       count(*) FILTER (WHERE lead_time_original < 4) AS lead_time_adjusted,
+       count(*) FILTER (WHERE lead_time_source = 'historical') AS lead_time_historical,
+       count(*) FILTER (WHERE lead_time_source = 'estimated') AS lead_time_estimated,
+       count(*) FILTER (WHERE payment_terms_source = 'historical') AS terms_historical,
+       count(*) FILTER (WHERE payment_terms_source = 'default') AS terms_default,
+       min(close_date) FILTER (WHERE keep) AS min_close_date, max(close_date) FILTER (WHERE keep) AS max_close_date
+FROM k
+"""
+
+ORACLE_SQL.update({
+    "bu_distribution": BU_DISTRIBUTION,
+    "company_distribution": COMPANY_DISTRIBUTION,
+    "risk_bands": RISK_BANDS,
+    "table_kpis": TABLE_KPIS,
+    "pia_over_amount": PIA_OVER_AMOUNT,
+    "merged_opportunity_groups": MERGED_OPPORTUNITY_GROUPS,
+    "cumulative_timeline": CUMULATIVE_TIMELINE,
+    "top_months": TOP_MONTHS,
+    "client_name_derivation": CLIENT_NAME_DERIVATION,
+    "processing_summary": PROCESSING_SUMMARY,
+})
