@@ -22,10 +22,10 @@ D = dt.datetime
 
 def opps(spark):
     rows = [
-        (1, 12, "Farm Board", "ICT", "LLC", 35782.99, 0.25, D(2026, 1, 5), 8.0, 8.0, None, 13612.39, D(2026, 3, 18), None),
-        (1, 17, "Burn Test", "FCT", "SAPI", 121742.22, 0.25, D(2025, 12, 31), 16.0, 16.0, None, None, None, None),
-        (1, 29, "Support Six", "REP", "SAPI", 7145.0, 0.25, D(2025, 11, 30), 6.0, 6.0, 7145.0, None, None, None),
-        (1, 44, "Mazz Cell", "ICT", "LLC", 42258.90, 0.33, D(2025, 12, 31), 7.0, 7.0, 16903.56, None, None, None),
+        (1, 12, "Orchid Rig", "ICT", "LLC", 48000.0, 0.25, D(2026, 2, 10), 10.0, 10.0, None, 18000.0, D(2026, 4, 22), None),
+        (1, 17, "Tern Bench", "FCT", "SAPI", 90000.0, 0.25, D(2026, 1, 15), 12.0, 12.0, None, None, None, None),
+        (1, 29, "Wren Visit", "REP", "SAPI", 5200.0, 0.25, D(2026, 1, 20), 5.0, 5.0, 5200.0, None, None, None),
+        (1, 44, "Kelp Frame", "ICT", "LLC", 60000.0, 0.5, D(2026, 1, 12), 6.0, 6.0, 24000.0, None, None, None),
         (2, 3, "Half Week", "IAT", "LLC", 1000.0, 0.6, D(2025, 12, 1), 4.5, 4.5, 300.0, None, None, None),
     ]
     return spark.createDataFrame(rows, SCHEMA)
@@ -36,17 +36,16 @@ def test_contable_events(spark):
         (r["row_idx"], r["stage"]): (r["event_date"], round(r["amount"], 6), round(r["amount_adjusted"], 6))
         for r in explode_events(opps(spark)).collect()
     }
-    a = 121742.22
-    assert got[(12, "Final")] == (D(2026, 3, 18), 35782.99, round(35782.99 * 0.25 * 0.4, 6))
-    assert got[(17, "INICIO")][0] == D(2025, 12, 31)
-    assert got[(17, "DR")][0] == D(2026, 1, 30)
-    assert got[(17, "FAT")][0] == D(2026, 5, 22)
-    assert got[(17, "SAT")] == (D(2026, 6, 21), round(a * 0.1, 6), round(a * 0.1 * 0.1, 6))
-    assert got[(29, "INICIO")] == (D(2025, 11, 30), 7145.0, 714.5)
+    assert got[(12, "Final")] == (D(2026, 4, 22), 48000.0, 4800.0)
+    assert got[(17, "INICIO")][0] == D(2026, 1, 15)
+    assert got[(17, "DR")][0] == D(2026, 2, 14)
+    assert got[(17, "FAT")][0] == D(2026, 5, 9)
+    assert got[(17, "SAT")] == (D(2026, 6, 8), 9000.0, 900.0)
+    assert got[(29, "INICIO")] == (D(2026, 1, 20), 5200.0, 520.0)
     assert (29, "SAT") not in got
-    assert got[(44, "INICIO")] == (D(2025, 12, 31), 16903.56, round(16903.56 * 0.132, 6))
-    assert got[(44, "SAT")][0] == D(2026, 2, 18)
-    assert got[(44, "SAT")][1] == pytest.approx(25355.34)
+    assert got[(44, "INICIO")] == (D(2026, 1, 12), 24000.0, 4800.0)
+    assert got[(44, "SAT")][0] == D(2026, 2, 23)
+    assert got[(44, "SAT")][1] == pytest.approx(36000.0)
     # advance with a multi-stage unit: remainder split 3/7, 3/7, 1/7; factor 0.60 at p = 0.6
     r = 700.0
     assert got[(3, "DR")][1] == pytest.approx(3 * r / 7)
@@ -59,8 +58,8 @@ def test_contable_events(spark):
 
 def test_financial_events(spark):
     got = {r["row_idx"]: r["event_date"] for r in explode_events(opps(spark), FINANCIERA).collect()}
-    assert got[12] == D(2026, 1, 5) + dt.timedelta(weeks=8)
-    assert got[17] == D(2025, 12, 31) + dt.timedelta(days=60, weeks=16)
+    assert got[12] == D(2026, 2, 10) + dt.timedelta(weeks=10)
+    assert got[17] == D(2026, 1, 15) + dt.timedelta(days=60, weeks=12)
 
 
 def test_zero_stage_share_drops_whole_opportunity(spark):
@@ -73,8 +72,8 @@ def test_zero_stage_share_drops_whole_opportunity(spark):
 def test_cost_of_sale_uses_first_event_and_latest_month(spark):
     ev = explode_events(opps(spark))
     cost = {r["opportunity_name"]: r for r in ft.cost_of_sale_table(ev).collect()}
-    farm = cost["Farm Board"]
-    assert farm["gm_adjusted"] == pytest.approx(13612.39 * 0.25 * 0.4)
-    assert farm["cost_of_sale"] == pytest.approx(35782.99 * 0.1 - 13612.39 * 0.1)
-    assert farm["cost_month"] == dt.date(2026, 3, 1)
-    assert cost["Burn Test"]["cost_month"] == dt.date(2026, 6, 1)
+    rig = cost["Orchid Rig"]
+    assert rig["gm_adjusted"] == pytest.approx(1800.0)
+    assert rig["cost_of_sale"] == pytest.approx(3000.0)
+    assert rig["cost_month"] == dt.date(2026, 4, 1)
+    assert cost["Tern Bench"]["cost_month"] == dt.date(2026, 6, 1)
