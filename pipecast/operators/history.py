@@ -135,6 +135,9 @@ def band_estimate(amount, rules: Rules = DEFAULT_RULES) -> Column:
 # band sums: ~1,300 buckets span amounts from 1 to 1e6, so a client with a
 # large share of the history is cut into many small window partitions.
 _BUCKETS_PER_OCTAVE = 64
+# Lead times are summed as decimals: a band is a difference of two sums, which
+# must be exactly 0 if all its lead times are.
+_EXACT = "decimal(38,12)"
 
 
 def _bucket(x) -> Column:
@@ -157,7 +160,7 @@ def band_lead_time_sums(queries: DataFrame, snapshot: DataFrame, rules: Rules =
     the bucket (a window per (client, bucket)). No pair of rows is ever formed.
     """
     hist = snapshot.where(F.col("lead_time").isNotNull() & (F.col("amount") > 0)).select(
-        "client_name", F.col("amount").alias("v"), F.col("lead_time").alias("lt")
+        "client_name", F.col("amount").alias("v"), F.col("lead_time").cast(_EXACT).alias("lt")
     )
     # kind orders equal values: -1 (low edge, excludes nothing equal), 0 history, +1 (high edge, includes equal)
     key = list(key)
@@ -178,7 +181,7 @@ def band_lead_time_sums(queries: DataFrame, snapshot: DataFrame, rules: Rules =
     # Totals of earlier buckets, per (client, bucket) that holds an edge.
     bucket_totals = hist.groupBy("client_name", "b").agg(F.sum("lt").alias("s"), F.count(F.lit(1)).alias("c"))
     edge_buckets = edges.select("client_name", "b").distinct().select(
-        "client_name", "b", F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("c")
+        "client_name", "b", F.lit(0).cast(_EXACT).alias("s"), F.lit(0).cast("long").alias("c")
     )
     per_bucket = bucket_totals.unionByName(edge_buckets).groupBy("client_name", "b").agg(
         F.sum("s").alias("s"), F.sum("c").alias("c")
@@ -187,7 +190,7 @@ def band_lead_time_sums(queries: DataFrame, snapshot: DataFrame, rules: Rules =
     earlier = per_bucket.select(
         "client_name",
         "b",
-        F.coalesce(F.sum("s").over(before), F.lit(0.0)).alias("s_before"),
+        F.coalesce(F.sum("s").over(before), F.lit(0)).cast(_EXACT).alias("s_before"),
         F.coalesce(F.sum("c").over(before), F.lit(0)).alias("c_before"),
     )
 
@@ -196,7 +199,7 @@ def band_lead_time_sums(queries: DataFrame, snapshot: DataFrame, rules: Rules =
         *[F.lit(None).cast(key_types[k]).alias(k) for k in key], "client_name", "b", "v",
         F.lit(0).alias("kind"), "lt", F.lit(1).alias("one"),
     ).unionByName(
-        edges.select(*key, "client_name", "b", "v", "kind", F.lit(0.0).alias("lt"), F.lit(0).alias("one"))
+        edges.select(*key, "client_name", "b", "v", "kind", F.lit(0).cast(_EXACT).alias("lt"), F.lit(0).alias("one"))
     )
     upto = Window.partitionBy("client_name", "b").orderBy("v", "kind").rowsBetween(Window.unboundedPreceding, 0)
     inside = points.select(
@@ -206,11 +209,10 @@ def band_lead_time_sums(queries: DataFrame, snapshot: DataFrame, rules: Rules =
     ).where(F.col("kind") != 0)
 
     prefix = inside.join(earlier, ["client_name", "b"], "inner").select(
-        *key, "kind", (F.col("s_before") + F.col("s_in")).alias("s"), (F.col("c_before") + F.col("c_in")).alias("c")
+        *key, "kind", (F.col("s_before") + F.col("s_in")).cast(_EXACT).alias("s"), (F.col("c_before") + F.col("c_in")).alias("c")
     )
-    sign = F.col("kind").cast("double")
     return prefix.groupBy(*key).agg(
-        F.sum(sign * F.col("s")).alias("band_sum"),
+        F.sum(F.when(F.col("kind") > 0, F.col("s")).otherwise(-F.col("s"))).cast("double").alias("band_sum"),
         F.sum(F.col("kind") * F.col("c")).cast("long").alias("band_count"),
     )
 

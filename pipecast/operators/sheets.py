@@ -55,10 +55,13 @@ SUMMARY_WORDS = r"(?i)subtotal|sum|avg|count|total|average"
 
 
 def _norm_sql(x: str) -> str:
-    """Comparison form of a header text: lower case, trimmed, punctuation dropped, spaces squashed."""
+    """Comparison form of a header text: lower case, trimmed, punctuation dropped, spaces squashed.
+
+    A space before dropped punctuation stays, so that 'PIA %' (a share) differs
+    from 'PIA' (the advance itself)."""
     t = f"regexp_replace(lower({x}), r'(?U)^\\s+|\\s+$', '')"
     t = f"regexp_replace({t}, r'(?U)[^\\w\\s]', '')"
-    return f"regexp_replace(regexp_replace({t}, r'(?U)\\s+', ' '), r'(?U)^\\s+|\\s+$', '')"
+    return f"regexp_replace({t}, r'(?U)\\s+', ' ')"
 
 
 def normalize_header_text(c: str) -> Column:
@@ -272,13 +275,13 @@ def header_scores(cells: DataFrame, sheets: DataFrame | None = None) -> DataFram
     return chosen.select(*SHEET, "header_row", "score", "n_matched", clean_header_cells("_cells").alias("header_cells"))
 
 
-def column_map(headers: DataFrame, columns=REQUIRED_COLUMNS + OPTIONAL_COLUMNS, rounds: int = 3) -> DataFrame:
+def column_map(headers: DataFrame, columns=REQUIRED_COLUMNS + OPTIONAL_COLUMNS) -> DataFrame:
     """Per sheet and wanted column the source column chosen: best tier, then
     alias rank, then leftmost; a wanted column without candidates gets tier
     null (missing). A source column serves one wanted column: when two want
     the same one, the better match (tier, alias rank, then column order)
-    keeps it and the other takes its best remaining candidate; ``rounds``
-    bounds how many times that is repeated. headers: (file_id, sheet, header_cells).
+    keeps it and the other takes its best remaining candidate, until no wanted
+    column has one left. headers: (file_id, sheet, header_cells).
 
     Everything is per sheet: a few dozen candidate rows each.
     """
@@ -289,7 +292,7 @@ def column_map(headers: DataFrame, columns=REQUIRED_COLUMNS + OPTIONAL_COLUMNS,
     ))
     rank = F.struct("tier", "alias_rank", "idx", "name")
     fixed = None
-    for _ in range(rounds):
+    while True:
         open_cands = cands if fixed is None else (
             cands.join(fixed.select(*SHEET, "column"), [*SHEET, "column"], "left_anti")
             .join(fixed.select(*SHEET, "idx"), [*SHEET, "idx"], "left_anti")
@@ -301,7 +304,9 @@ def column_map(headers: DataFrame, columns=REQUIRED_COLUMNS + OPTIONAL_COLUMNS,
         claim = best.groupBy(*SHEET, "idx").agg(
             F.min(F.struct("tier", "alias_rank", "column_order", "column")).alias("_w")
         ).select(*SHEET, "idx", F.col("_w.column").alias("column"))
-        won = best.join(claim, [*SHEET, "idx", "column"], "inner")
+        won = materialize(best.join(claim, [*SHEET, "idx", "column"], "inner"))
+        if fixed is not None and won.isEmpty():
+            break
         fixed = won if fixed is None else fixed.unionByName(won)
     wanted = headers.select(*SHEET, F.explode(_column_specs(columns)).alias("s")).select(
         *SHEET, F.col("s.column").alias("column"), F.col("s.column_order").alias("column_order")

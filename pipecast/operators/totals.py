@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pipecast.functions.numbers import plain_decimal
+
 
 def numeric_columns(df: DataFrame) -> list[str]:
     return [c for c, t in df.dtypes if t in ("double", "float", "int", "bigint", "smallint") or t.startswith("decimal")]
@@ -32,12 +34,16 @@ def column_summary(df: DataFrame, columns=None) -> DataFrame:
     ])))
 
 
+def _number(df: DataFrame, column: str):
+    return plain_decimal(column) if dict(df.dtypes)[column] == "string" else F.col(column).cast("double")
+
+
 def lenient_totals(df: DataFrame, columns) -> DataFrame:
     """One row: per requested column the sum of its values read as numbers
     (text that is not a number counts as nothing); 0.0 for absent columns."""
     present = set(df.columns)
     aggs = [
-        (F.coalesce(F.sum(F.col(c).cast("string").try_cast("double")), F.lit(0.0)) if c in present else F.lit(0.0)).alias(c)
+        (F.coalesce(F.sum(_number(df, c)), F.lit(0.0)) if c in present else F.lit(0.0)).alias(c)
         for c in columns
     ]
     return df.agg(*aggs) if aggs else df.sparkSession.range(1).select()

@@ -3,7 +3,7 @@ per-line validation codes and the load verdict."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipecast.functions.dates import VALIDATION_DATE_FORMATS, parse_lenient
@@ -156,12 +156,12 @@ def processing_summary(completed: DataFrame) -> DataFrame:
     )
 
 
-def first_warnings(codes: DataFrame, k: int = 5) -> DataFrame:
-    """The first ``k`` lines with problems, in (file_id, row_idx) order, with
-    their codes joined into one message: the short list shown to a user.
-
-    ``orderBy(...).limit(k)`` plans as a top-k: each partition keeps k rows."""
-    flagged = codes.where(~F.col("is_valid"))
-    return flagged.orderBy("file_id", "row_idx").limit(k).select(
-        "file_id", "row_idx", F.concat_ws("; ", "errors").alias("message")
-    )
+def first_warnings(codes: DataFrame, k: int | None = None) -> DataFrame:
+    """Lines with problems, numbered within their file in row order, with their
+    codes joined: all of them, or the first ``k`` of every file. A file is bounded
+    by the size of an upload, so numbering its lines is a small sort."""
+    in_file = Window.partitionBy("file_id").orderBy("row_idx")
+    flagged = codes.where(~F.col("is_valid")).withColumn("position", F.row_number().over(in_file).cast("long"))
+    if k is not None:
+        flagged = flagged.where(F.col("position") <= k)
+    return flagged.select("file_id", "position", "row_idx", F.concat_ws(", ", "errors").alias("codes"), F.size("errors").cast("long").alias("n_codes"))

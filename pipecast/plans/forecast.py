@@ -115,37 +115,61 @@ def billing_events_financial(spark: SparkSession, folder: str, as_of: dt.datetim
     return ev.public_events(events(spark, folder, FINANCIERA, as_of))
 
 
-def forecast_summary(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return ft.forecast_summary(events(spark, folder, billing_type))
+def forecast_summary(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return ft.forecast_summary(events(spark, folder, billing_type, as_of, rules))
 
 
-def bu_distribution(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return ft.bu_distribution(events(spark, folder, billing_type))
+def bu_distribution(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return ft.bu_distribution(events(spark, folder, billing_type, as_of, rules))
 
 
-def monthly_distribution(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return ft.monthly_distribution(events(spark, folder, billing_type))
+def monthly_distribution(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return ft.monthly_distribution(events(spark, folder, billing_type, as_of, rules))
 
 
-def company_distribution(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return ft.company_distribution(events(spark, folder, billing_type))
+def company_distribution(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return ft.company_distribution(events(spark, folder, billing_type, as_of, rules))
 
 
-def forecast_table(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return ft.forecast_table(events(spark, folder, billing_type))
+def forecast_table(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return ft.forecast_table(events(spark, folder, billing_type, as_of, rules))
 
 
-def cost_of_sale_table(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return ft.cost_of_sale_table(events(spark, folder, billing_type))
+def cost_of_sale_table(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return ft.cost_of_sale_table(events(spark, folder, billing_type, as_of, rules))
 
 
-def low_probability_forecast(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
+def low_probability_forecast(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
     # the events feed both the forecast and the cost table: compute them once
-    return ft.low_probability_forecast(materialize(events(spark, folder, billing_type)))
+    return ft.low_probability_forecast(materialize(events(spark, folder, billing_type, as_of, rules)))
 
 
-def table_kpis(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return ft.table_kpis(forecast_table(spark, folder, billing_type))
+def table_kpis(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return ft.table_kpis(forecast_table(spark, folder, billing_type, as_of, rules))
 
 
 def exclusion_reasons(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -156,6 +180,11 @@ def row_validation_warnings(spark: SparkSession, folder: str) -> DataFrame:
     return val.validation_codes(src.funnel_lines(spark, folder))
 
 
+def validation_first_warnings(spark: SparkSession, folder: str, k: int | None = None) -> DataFrame:
+    """The lines with problems in the order a user meets them, or the first k of each file."""
+    return val.first_warnings(row_validation_warnings(spark, folder), k)
+
+
 def dataset_validation_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return val.validation_rollup(row_validation_warnings(spark, folder))
 
@@ -196,72 +225,112 @@ def processing_summary(spark: SparkSession, folder: str, as_of: dt.datetime = DE
 
 # ---------------------------------------------------------------- analysis queries
 
-def top_projects(spark: SparkSession, folder: str, n: int = 10, bu: str | None = None,
-                 billing_type: str = CONTABLE) -> DataFrame:
-    return an.top_projects(events(spark, folder, billing_type), n, bu)
+def top_projects(
+    spark: SparkSession, folder: str, n: int = 10, bu: str | None = None, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return an.top_projects(events(spark, folder, billing_type, as_of, rules), n, bu)
 
 
-def top_months(spark: SparkSession, folder: str, n: int = 5, billing_type: str = CONTABLE) -> DataFrame:
-    return an.top_months(monthly_distribution(spark, folder, billing_type), n)
+def top_months(
+    spark: SparkSession, folder: str, n: int = 5, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return an.top_months(monthly_distribution(spark, folder, billing_type, as_of, rules), n)
 
 
-def first_months_forecast(spark: SparkSession, folder: str, n: int = 6, billing_type: str = CONTABLE) -> DataFrame:
-    return an.first_months(monthly_distribution(spark, folder, billing_type), n)
+def first_months_forecast(
+    spark: SparkSession, folder: str, n: int = 6, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return an.first_months(monthly_distribution(spark, folder, billing_type, as_of, rules), n)
 
 
-def bu_analysis(spark: SparkSession, folder: str, bu: str | None = None, billing_type: str = CONTABLE) -> DataFrame:
-    return an.bu_analysis(events(spark, folder, billing_type), bu)
+def bu_analysis(
+    spark: SparkSession, folder: str, bu: str | None = None, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return an.bu_analysis(events(spark, folder, billing_type, as_of, rules), bu)
 
 
-def company_analysis(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return an.company_analysis(forecast_table(spark, folder, billing_type))
+def company_analysis(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return an.company_analysis(forecast_table(spark, folder, billing_type, as_of, rules))
 
 
-def cost_analysis(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return an.cost_analysis(cost_of_sale_table(spark, folder, billing_type))
+def cost_analysis(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return an.cost_analysis(cost_of_sale_table(spark, folder, billing_type, as_of, rules))
 
 
-def project_search(spark: SparkSession, folder: str, pattern: str = "retrofit", billing_type: str = CONTABLE) -> DataFrame:
+def project_search(
+    spark: SparkSession, folder: str, pattern: str = "retrofit", billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
     """Forecast projects whose name matches a regular expression (case ignored)."""
-    return an.project_search(events(spark, folder, billing_type), pattern)
+    return an.project_search(events(spark, folder, billing_type, as_of, rules), pattern)
 
 
-def risk_bands(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return an.risk_bands(events(spark, folder, billing_type))
+def risk_bands(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return an.risk_bands(events(spark, folder, billing_type, as_of, rules))
 
 
-def bu_concentration(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return an.bu_concentration(bu_distribution(spark, folder, billing_type))
+def bu_concentration(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return an.bu_concentration(bu_distribution(spark, folder, billing_type, as_of, rules))
 
 
-def cumulative_timeline(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return an.cumulative_timeline(monthly_distribution(spark, folder, billing_type))
+def cumulative_timeline(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return an.cumulative_timeline(monthly_distribution(spark, folder, billing_type, as_of, rules))
 
 
-def nonzero_min_max_scaling(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return an.nonzero_min_max_scaling(forecast_table(spark, folder, billing_type))
+def nonzero_min_max_scaling(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return an.nonzero_min_max_scaling(forecast_table(spark, folder, billing_type, as_of, rules))
 
 
-def event_details(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return an.event_details(events(spark, folder, billing_type))
+def event_details(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return an.event_details(events(spark, folder, billing_type, as_of, rules))
 
 
-def filter_options(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
+def filter_options(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
     # four dimensions are read from the same details: compute them once
-    return an.filter_options(materialize(event_details(spark, folder, billing_type)))
+    return an.filter_options(materialize(event_details(spark, folder, billing_type, as_of, rules)))
 
 
 def status_bands(spark: SparkSession, folder: str) -> DataFrame:
     return an.status_bands(src.funnel_lines(spark, folder))
 
 
-def period_comparison(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2025, 1, 1),
-                      billing_type: str = CONTABLE) -> DataFrame:
+def period_comparison(
+    spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2025, 1, 1), billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
     """Current forecast (all export files) against the forecast from files
     uploaded before ``cutoff``, in one pass over the events."""
     files = src.upload_files(spark, folder).where(F.col("kind") == "pipeline_export").select("file_id", "uploaded_at")
     lines = src.funnel_lines(spark, folder).join(files.select("file_id"), "file_id", "left_semi")
-    evs = events_of(valid(spark, folder, lines=lines), billing_type)
+    evs = events_of(valid(spark, folder, as_of, rules, lines), billing_type, rules)
     tagged = evs.join(files, "file_id", "inner")
     cutoff_lit = ntz_literal(cutoff)
     agg = tagged.agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,19 +12,22 @@ from pipecast.operators import forecast_tables as ft
 from pipecast.operators import reports as rp
 from pipecast.plans import backlog as pb
 from pipecast.plans import forecast as pf
-from pipecast.rules import CONTABLE
+from pipecast.rules import CONTABLE, DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from pipecast.session import materialize
 
 
-def _forecast_parts(spark: SparkSession, folder: str, billing_type: str):
+def _forecast_parts(spark: SparkSession, folder: str, billing_type: str, as_of: dt.datetime, rules: Rules):
     # the events feed several tables: compute them once
-    evs = materialize(pf.events(spark, folder, billing_type))
+    evs = materialize(pf.events(spark, folder, billing_type, as_of, rules))
     return ft.forecast_table(evs), ft.cost_of_sale_table(evs), ft.low_probability_forecast(evs)
 
 
-def report_sources(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
+def report_sources(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
     """The six measures of the consolidated report as tagged long rows."""
-    table, cost, low = _forecast_parts(spark, folder, billing_type)
+    table, cost, low = _forecast_parts(spark, folder, billing_type, as_of, rules)
     kpi = pb.combined(spark, folder, billing_type)
     kpi_cost = bl.cost_last_month(pb.combined(spark, folder, CONTABLE))
     low_cost = low.select("opportunity_name", "bu", "company", "cost_month", "cost_of_sale").dropDuplicates(
@@ -42,13 +47,21 @@ def report_sources(spark: SparkSession, folder: str, billing_type: str = CONTABL
     return out
 
 
-def consolidated_report(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
+def consolidated_report(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
     """7 BU scopes x 6 measures x 2 companies x every month, in long form."""
-    return rp.consolidated_report(report_sources(spark, folder, billing_type))
+    # Months and sums are both taken from the sources: add these up once, to a few rows per month.
+    sources = report_sources(spark, folder, billing_type, as_of, rules)
+    return rp.consolidated_report(materialize(sources.groupBy("measure", "bu", "company", "month_start").agg(F.sum("value").alias("value"))))
 
 
-def category_totals(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    table, cost, _ = _forecast_parts(spark, folder, billing_type)
+def category_totals(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    table, cost, _ = _forecast_parts(spark, folder, billing_type, as_of, rules)
     kpi = pb.combined(spark, folder, billing_type)
     kpi_cost = bl.cost_last_month(pb.combined(spark, folder, CONTABLE))
 
@@ -67,19 +80,31 @@ def category_totals(spark: SparkSession, folder: str, billing_type: str = CONTAB
     return rp.category_totals(sources)
 
 
-def company_totals(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    table, cost, _ = _forecast_parts(spark, folder, billing_type)
+def company_totals(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    table, cost, _ = _forecast_parts(spark, folder, billing_type, as_of, rules)
     return rp.company_totals(table, cost)
 
 
-def bu_group_subtotals(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return rp.bu_group_subtotals(pf.forecast_table(spark, folder, billing_type))
+def bu_group_subtotals(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return rp.bu_group_subtotals(pf.forecast_table(spark, folder, billing_type, as_of, rules))
 
 
-def bu_project_rollup(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    return rp.bu_project_rollup(pf.forecast_table(spark, folder, billing_type))
+def bu_project_rollup(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    return rp.bu_project_rollup(pf.forecast_table(spark, folder, billing_type, as_of, rules))
 
 
-def monthly_totals(spark: SparkSession, folder: str, billing_type: str = CONTABLE) -> DataFrame:
-    table, cost, _ = _forecast_parts(spark, folder, billing_type)
+def monthly_totals(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    table, cost, _ = _forecast_parts(spark, folder, billing_type, as_of, rules)
     return rp.monthly_totals(table, cost)

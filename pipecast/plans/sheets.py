@@ -18,6 +18,7 @@ from pipecast.plans.output import run_dir, write_table
 from pipecast.rules import DEFAULT_AS_OF, DEFAULT_RULES
 from pipecast.session import materialize
 from pipecast.sources import tables as src
+from pipecast.sources.sheet_csv import grids_of_dumps
 
 
 def _cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,3 +210,8 @@ def funnel_all_sources_forecast(spark: SparkSession, folder: str, as_of: dt.date
         F.sum("amount_adjusted").alias("total_adjusted"),
         F.countDistinct("file_id", "sheet", "row_idx").alias("n_lines"),
     ).select("company", "month_start", "total_adjusted", F.col("n_lines").cast("long"))
+
+
+def sheet_csv_grids(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet grids of all CSV dumps, in the form of the raw sheet grids."""
+    return grids_of_dumps(src.read_table(spark, folder, "sheet_dumps"))

@@ -7,6 +7,7 @@ session; only a local session without it gets a private folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -51,7 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     # spark.checkpoint.dir is a core setting and cannot be set on a running
     # session; the context's checkpoint folder can.
@@ -59,13 +60,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool | None:
+    """Whether a path is a folder, asked of the path's own file system; None if
+    nothing is there."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(location).isDirectory() if files.exists(location) else None
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/pipecast/{job}/{uuid.uuid4().hex}"
 
 
-
 def materialize(df):
     """Cut the lineage of a result several later steps reuse: a reliable
     checkpoint under the session's checkpoint root (survives executor loss),

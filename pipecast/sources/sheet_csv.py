@@ -1,32 +1,51 @@
-"""Sheet grids from CSV dumps: one CSV per sheet, no header row, the first
-field holding the sheet row number and the rest the cells.
+"""Sheet grids from CSV dumps of workbook sheets.
 
-The result has the grid shape the sheet operators take: (file_id, sheet,
-row_idx, cells ARRAY<STRING>). The file id is a stable hash of the file path;
-blank cells are null.
+The first field of a record holds its row number in the sheet, the others are the
+row's cells, however many. The result has the grid shape that the sheet operators
+take: (file_id, sheet, row_idx, cells ARRAY<STRING>).
 """
 
 from __future__ import annotations
 
+import csv
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def read_sheet_csv(spark: SparkSession, path: str, n_cells: int = 23, sheet: str = "YTD Pipeline") -> DataFrame:
-    """Read a folder (or glob) of sheet-grid CSV dumps.
-
-    The width is given explicitly: a header-less CSV scan would otherwise take
-    its width from the first line of each file.
-    """
-    schema = T.StructType(
-        [T.StructField("_row", T.StringType())] + [T.StructField(f"_c{i}", T.StringType()) for i in range(n_cells)]
-    )
-    raw = spark.read.schema(schema).option("header", False).option("multiLine", True).csv(path)
-    cells = F.array(*[F.when(F.trim(F.col(f"_c{i}")) != "", F.col(f"_c{i}")) for i in range(n_cells)])
-    return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
-        F.lit(sheet).alias("sheet"),
-        F.col("_row").try_cast("long").alias("row_idx"),
-        cells.alias("cells"),
-    ).where(F.col("row_idx").isNotNull())
+
+ROW_NUMBER = re.compile(r"-?[0-9]{1,18}")
+#: Stands for a carriage return that ends no line while a record is read.
+LONE_RETURN = "\ue00d"
+
+
+def records(content: str) -> Iterator[tuple[int, list[str | None]]]:
+    """Row number and cells of each numbered record; empty cells are null."""
+    csv.field_size_limit(2**31 - 1)
+    text = re.sub(r"\r(?!\n)", LONE_RETURN, content.removeprefix("\ufeff"))
+    for first, *cells in filter(None, csv.reader(re.findall(r"[^\n]*\n|[^\n]+", text))):
+        if ROW_NUMBER.fullmatch(first):
+            yield int(first), [cell.replace(LONE_RETURN, "\r") or None for cell in cells]
+
+
+def _grids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [pa.int64(), pa.string(), pa.int64(), pa.list_(pa.string())]
+    for batch in batches:
+        for file_id, sheet, content in zip(*(c.to_pylist() for c in batch.columns)):
+            rows = [(file_id, sheet, *record) for record in records(content or "")]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, types)]
+            yield pa.record_batch(columns, ["file_id", "sheet", "row_idx", "cells"])
+
+
+def grids_of_dumps(dumps: DataFrame) -> DataFrame:
+    """Grids of a table of dumps: file_id, sheet and the CSV text in ``content``."""
+    schema = "file_id long, sheet string, row_idx long, cells array<string>"
+    return dumps.select("file_id", "sheet", "content").mapInArrow(_grids, schema)
+
+
+def read_sheet_csv(spark: SparkSession, path: str, sheet: str = "YTD Pipeline") -> DataFrame:
+    """Grids of a folder (or glob) of CSV files, one per sheet. The file id is a
+    stable hash of the file's path."""
+    files = spark.read.text(path, wholetext=True)
+    return grids_of_dumps(files.select(F.xxhash64("_metadata.file_path").alias("file_id"), F.lit(sheet).alias("sheet"), F.col("value").alias("content")))

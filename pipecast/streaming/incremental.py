@@ -13,15 +13,12 @@ from pipecast.operators import standardize as std
 from pipecast.operators import validity as val
 from pipecast.plans.output import run_dir
 from pipecast.rules import DEFAULT_AS_OF, DEFAULT_RULES
-from pipecast.session import materialize
+from pipecast.session import is_folder, materialize
 from pipecast.sources import tables as src
 
 
 def _ledger(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    return spark.read.parquet(path) if is_folder(spark, path) else None
 
 
 def load_new_files(spark: SparkSession, folder: str, state_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -65,8 +62,6 @@ def funnel_incremental_load(spark: SparkSession, folder: str, as_of: dt.datetime
     snapshot = materialize(hist.history_snapshot(src.client_history(spark, folder)))
     while load_new_files(spark, folder, state_dir, as_of, files_per_run, snapshot):
         pass
-    try:
-        out = spark.read.parquet(f"{state_dir}/valid")
-    except Exception:
+    if not is_folder(spark, f"{state_dir}/valid"):
         return spark.createDataFrame([], val.VALID_SCHEMA)
-    return out.select(*val.VALID_COLUMNS)
+    return spark.read.parquet(f"{state_dir}/valid").select(*val.VALID_COLUMNS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pipecast.session import is_folder
 from pipecast.sources.tables import table_path
 
 
@@ -17,9 +18,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    import os
-
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").load(folder.rstrip("/"))
 

@@ -51,3 +51,29 @@ def test_lead_time_model_beats_band_estimate_on_held_out_rows(spark, medium_dir)
     scores = evaluate(snapshot)
     assert scores["test_rows"] > 0
     assert scores["model_rmse"] < scores["band_rmse"]
+
+
+def test_forecast_for_another_date_and_other_rules(spark):
+    """One made-up line whose close date lies in a past month of either date."""
+    import dataclasses
+    import datetime as dt
+    import tempfile
+
+    from pipecast.plans import forecast
+    from pipecast.rules import DEFAULT_RULES
+    from tests.conftest import data_root
+
+    folder = tempfile.mkdtemp(prefix="dates-")
+    source = spark.read.parquet(f"{data_root()}/sf0.001/pipeline_rows.parquet")
+    values = {"file_id": 1, "row_idx": 1, "account_name": "Plover Works", "opportunity_name": "Plover Works - Rig", "bu": "ICT", "amount": 1000.0,
+              "gross_margin": 100.0, "probability": 0.5, "close_date": "5/01/2025", "lead_time": 4.0, "payment_terms": "NET 30", "region": "MX"}
+    spark.createDataFrame([tuple(values.get(c) for c in source.columns)], source.schema).write.parquet(f"{folder}/pipeline_rows.parquet")
+    spark.read.parquet(f"{data_root()}/sf0.001/client_history.parquet").limit(0).write.parquet(f"{folder}/client_history.parquet")
+    first = forecast.forecast_table(spark, folder, as_of=dt.datetime(2025, 3, 10)).collect()
+    second = forecast.forecast_table(spark, folder, as_of=dt.datetime(2025, 6, 10)).collect()
+    # Closed on 31 March or 30 June, billed once four weeks later, at 0.5 x the default factor 0.4.
+    assert [(r["month_start"], round(r["amount"], 6)) for r in first] == [(dt.date(2025, 4, 1), 200.0)]
+    assert [(r["month_start"], round(r["amount"], 6)) for r in second] == [(dt.date(2025, 7, 1), 200.0)]
+    rules = dataclasses.replace(DEFAULT_RULES, factor_default=0.8)
+    other = forecast.forecast_table(spark, folder, as_of=dt.datetime(2025, 3, 10), rules=rules).collect()
+    assert [round(r["amount"], 6) for r in other] == [400.0]

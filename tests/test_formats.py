@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pipecast.functions.formats import compact_amount, currency_text, month_from_label, percent_text, spanish_month
 from pipecast.operators import sheets as sh
 from pipecast.operators.totals import column_totals, fuzzy_select, lenient_totals, with_total_row
-from pipecast.sources.sheet_csv import read_sheet_csv
+from pipecast.sources.sheet_csv import read_sheet_csv, records
 
 
 def test_display_functions(spark):
@@ -45,7 +45,14 @@ def test_csv_grid_source(spark):
     ]
     with open(os.path.join(folder, "sheet.csv"), "w", encoding="utf-8") as fh:
         fh.write("\n".join(lines) + "\n")
-    cells = read_sheet_csv(spark, folder, n_cells=11)
+    cells = read_sheet_csv(spark, folder)
     lines_df = sh.sheet_lines(cells, sh.primary_headers(cells))
     got = [(r["opportunity_name"], r["probability"], r["bu"]) for r in lines_df.orderBy("row_idx").collect()]
     assert got == [("Bench A", "0.25", "ICT"), ("Bench B, phase 2", "0.25", "ICT")]
+
+
+def test_csv_dumps_keep_every_cell():
+    wide = ",".join(f"c{i}" for i in range(30))
+    content = f'\ufeff,0,1\r\n3,{wide}\r\n4,"a ""b"", c\n d", x ,"",\r\nnote,5\r\n'
+    assert list(records(content)) == [(3, wide.split(",")), (4, ['a "b", c\n d', " x ", None, None])]
+    assert list(records("")) == []

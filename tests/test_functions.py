@@ -64,5 +64,6 @@ def test_first_warnings(spark):
         [(1, 5, ["missing_bu"], False), (1, 2, [], True), (2, 1, ["bad_bu", "negative_pia"], False), (1, 9, ["x"], False)],
         "file_id long, row_idx long, errors array<string>, is_valid boolean",
     )
-    got = [tuple(r) for r in first_warnings(codes, 2).collect()]
-    assert got == [(1, 5, "missing_bu"), (1, 9, "x")]
+    got = sorted(tuple(r) for r in first_warnings(codes).collect())
+    assert got == [(1, 1, 5, "missing_bu", 1), (1, 2, 9, "x", 1), (2, 1, 1, "bad_bu, negative_pia", 2)]
+    assert sorted(r["row_idx"] for r in first_warnings(codes, 1).collect()) == [1, 5]

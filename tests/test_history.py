@@ -47,3 +47,10 @@ def test_snapshot_keeps_latest_version_per_key(spark):
               "load_seq long, load_row long")
     snap = {(r["close_date"]): r["amount"] for r in history_snapshot(spark.createDataFrame(rows, schema)).collect()}
     assert snap == {"2024-01-01": 2.0, "": 3.0}
+
+
+def test_band_of_zero_lead_times_is_exactly_zero(spark):
+    history = [("a", 10.0 + i, (i % 7) / 3) for i in range(60)] + [("a", 5000.0, 0.0), ("a", 5100.0, 0.0)]
+    snap = spark.createDataFrame(history, "client_name string, amount double, lead_time double")
+    query = spark.createDataFrame([(1, 1, "a", 5050.0)], "file_id long, row_idx long, client_name string, amount double")
+    assert [(r["band_sum"], r["band_count"]) for r in band_lead_time_sums(query, snap).collect()] == [(0.0, 2)]

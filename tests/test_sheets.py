@@ -69,3 +69,18 @@ def test_column_map_uses_each_source_column_once(spark):
     assert m["Amount"] == 4 and m["Close Date"] == 6
     used = [v for v in m.values() if v is not None]
     assert len(used) == len(set(used))
+
+
+def test_column_map_takes_the_advance_not_its_share(spark):
+    names = ["Opportunity Name", "Amount", "PIA %", "Calculated PIA", "Terms", "Payment Terms (days)"]
+    headers = spark.createDataFrame([(1, "s", names)], "file_id long, sheet string, header_cells array<string>")
+    chosen = {r["column"]: r["source_name"] for r in sh.column_map(headers).collect()}
+    assert chosen["Paid in Advance"] == "Calculated PIA"
+
+
+def test_column_map_goes_on_until_no_cell_is_left(spark):
+    wanted = tuple((name, ("shared", *(f"own {k}" for k in range(i)))) for i, name in enumerate(["w0", "w1", "w2", "w3", "w4", "w5"]))
+    names = ["shared", "own 0", "own 1", "own 2", "own 3", "own 4"]
+    headers = spark.createDataFrame([(1, "s", names)], "file_id long, sheet string, header_cells array<string>")
+    chosen = {r["column"]: r["source_name"] for r in sh.column_map(headers, wanted).collect()}
+    assert chosen == dict(zip(["w0", "w1", "w2", "w3", "w4", "w5"], names))

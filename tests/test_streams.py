@@ -47,3 +47,12 @@ def test_incremental_load_resumes_without_gaps_or_repeats(spark, small_dir):
     expected = forecast.valid_opportunities(spark, small_dir).join(ids, "file_id", "left_semi")
     _same(loaded, expected)
     _same(again, expected)
+
+
+def test_stream_reads_part_files_by_uri(spark, odd_dir):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    src.client_history(spark, odd_dir).repartition(3).write.parquet(f"{folder}/client_history.parquet")
+    uri, out = f"file://{folder}", tempfile.mkdtemp(prefix="hist-stream-")
+    rows = history_upsert_stream(spark, uri, out_dir=out)
+    assert rows.count() > 0
+    _same(rows, history.history_snapshot(spark, uri))
