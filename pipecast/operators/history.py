@@ -18,6 +18,7 @@ from pipecast.functions.dates import parse_format
 from pipecast.functions.numbers import safe_ratio
 from pipecast.functions.text import col_of
 from pipecast.rules import DEFAULT_RULES, Rules
+from pipecast.session import materialize
 
 HISTORY_KEY = ("client_name", "project_name", "close_date")
 HISTORY_VALUES = (
@@ -226,10 +227,10 @@ def complete_lines(lines: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT
     (all the client's rows when the amount is 0), else the amount-band estimate.
     Adds payment_terms_source and lead_time_source.
 
-    Joins: one left join of the lines with a per-client table (one row per
-    client; adaptive execution broadcasts it when small and splits a hot
-    client's partition when not), and one join with the band sums of the lines
-    that need them, on the line key.
+    Joins: one left join of the lines with a per-client table, and one join with the band sums of the lines
+    that need them, on the line key. The per-client table has one row per client
+    and is stored first: both sides of its join are then plain shuffles, so
+    adaptive execution can split the lines of a hot client.
     """
     # One aggregate over (client, terms) and one window per client give both the
     # modal terms and the client's overall lead-time sum (used for amount 0).
@@ -262,7 +263,7 @@ def complete_lines(lines: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT
     hist_count = F.when(amount == 0, F.col("all_lt_count")).when(amount > 0, F.col("band_count"))
     joined = (
         lines.join(band, key, "left")
-        .join(per_client, "client_name", "left")
+        .join(materialize(per_client), "client_name", "left")
         .select("*", F.when(hist_count > 0, hist_sum / hist_count).alias("_hist_mean"))
     )
 
