@@ -27,9 +27,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """One document of each group of near duplicates, that of the smallest doc_id.
 
     Rows that repeat it count as its copies; rows without doc_id stay."""
-    firsts = simhash_groups(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
+    firsts = simhash_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
     known = docs.filter("doc_id is not null").dropDuplicates(["doc_id"])
-    kept = known.join(firsts, F.col("doc_id") == F.col("first_id"), "left_semi")
+    kept = known.join(firsts, "doc_id", "left_semi").select(docs.columns)
     return kept.union(docs.filter("doc_id is null"))
 
 

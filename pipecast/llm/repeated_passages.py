@@ -76,7 +76,7 @@ def repeated_spans(text: str, repeated: list[int], passage_words: int) -> list[t
     return spans
 
 
-def _cut(passage_words: int):
+def _cut(passage_words: int, columns: list[str]):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *others, texts, repeated = batch.columns
@@ -90,8 +90,7 @@ def _cut(passage_words: int):
                 kept.append(text)
                 removed.append([{"start": a, "end": b} for a, b in spans])
             spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            names = [*batch.schema.names[:-2], "text", "removed"]
-            yield pa.record_batch([*others, pa.array(kept, pa.string()), pa.array(removed, spans_type)], names)
+            yield pa.record_batch([*others, pa.array(kept, pa.string()), pa.array(removed, spans_type)], [*columns, "text", "removed"])
 
     return cut
 
@@ -119,9 +118,11 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_
         units.join(shared, "digest").filter("again or doc_id <> keeper")
         .groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("unit").alias("repeated_units"))
     )
-    joined = documents.join(repeated, F.col("doc_id") == F.col("of_doc"), "left").select(*columns, "text", "repeated_units")
+    # In a struct, and then by number, no column of the documents can clash with those of the units.
+    joined = documents.select(F.struct("*").alias("document")).join(repeated, F.col("document.doc_id") == F.col("of_doc"), "left")
+    joined = joined.select(*(F.col("document")[c].alias(f"column_{k}") for k, c in enumerate(columns)), F.col("document.text"), "repeated_units")
     kinds = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in columns)
-    return joined.mapInArrow(_cut(passage_words), f"{kinds}, text string, removed array<struct<start: bigint, end: bigint>>")
+    return joined.mapInArrow(_cut(passage_words, columns), f"{kinds}, text string, removed array<struct<start: bigint, end: bigint>>")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,9 +131,11 @@ def redact_secrets(documents: DataFrame, path_column: str | None = "source") ->
     secrets = (
         find_secrets(documents, None, path_column).filter("is_secret").groupBy(F.col("doc_id").alias("of_doc")).agg(longest_first.alias("found_secrets"))
     )
-    clean = F.aggregate("found_secrets", F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(REPLACEMENT)))
-    joined = documents.join(secrets, F.col("doc_id") == F.col("of_doc"), "left")
-    return joined.withColumn("text", F.when(F.col("found_secrets").isNull(), F.col("text")).otherwise(clean)).select(*documents.columns)
+    clean = F.aggregate("found_secrets", F.col("document.text"), lambda text, s: F.replace(text, s["value"], F.lit(REPLACEMENT)))
+    # Within a struct no column of the documents can clash with those of the secrets.
+    joined = documents.select(F.struct("*").alias("document")).join(secrets, F.col("document.doc_id") == F.col("of_doc"), "left")
+    redacted = F.when(F.col("found_secrets").isNull(), F.col("document")).otherwise(F.col("document").withField("text", clean))
+    return joined.select(redacted.alias("document")).select("document.*")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pipecast.llm.repeated_passages import remove_repeated_passages
 
-SCHEMA = "doc_id long, text string, digest string, removed string, keeper int"
+SCHEMA = "doc_id long, text string, digest string, removed string, keeper int, of_doc long, repeated_units string"
 
 
 def sentence(name: str, words: int) -> str:
@@ -12,7 +12,7 @@ def sentence(name: str, words: int) -> str:
 
 
 def run(spark, rows):
-    table = spark.createDataFrame([(d, t, "d", "r", 1) for d, t in rows], SCHEMA)
+    table = spark.createDataFrame([(d, t, "d", "r", 1, 7, "u") for d, t in rows], SCHEMA)
     return remove_repeated_passages(table).collect()
 
 
@@ -34,7 +34,7 @@ def test_later_copies_are_cut(spark):
         for a, b in row.removed:
             kept, at = kept + texts[d][at:a], b
         assert kept + texts[d][at:] == row.text
-    assert rows[1].digest == "d" and rows[1].keeper == 1
+    assert rows[1].digest == "d" and rows[1].keeper == 1 and rows[2].of_doc == 7 and rows[2].repeated_units == "u"
 
 
 def test_odd_rows(spark):

@@ -7,7 +7,7 @@ import random
 
 from pipecast.llm.secret_forest import find_secrets, redact_secrets
 
-SCHEMA = "doc_id long, text string, source string, value string, n int"
+SCHEMA = "doc_id long, text string, source string, found_secrets string, of_doc int"
 
 
 def rows() -> tuple[list[tuple], set[int]]:
