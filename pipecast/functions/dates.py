@@ -129,14 +129,14 @@ def month_label(d) -> Column:
     return F.date_format(col_of(d), "MMMM yyyy")
 
 
-def roll_past_month(ts, as_of: dt.datetime) -> Column:
+def roll_past_month(ts, as_of: dt.datetime | Column) -> Column:
     """A date in a month before as_of's month moves to the last day of as_of's
     month, at as_of's time of day; dates in as_of's month or later stay."""
-    last = calendar.monthrange(as_of.year, as_of.month)[1]
-    target = as_of.replace(day=last)
-    first_of_month = dt.date(as_of.year, as_of.month, 1)
+    if not isinstance(as_of, Column):
+        as_of = ntz_literal(as_of)
     ts = col_of(ts)
-    return F.when(month_start(ts) < date_literal(first_of_month), ntz_literal(target)).otherwise(ts)
+    target = F.timestamp_add("DAY", F.day(F.last_day(as_of)) - F.day(as_of), as_of)
+    return F.when(month_start(ts) < month_start(as_of), target).otherwise(ts)
 
 
 def add_weeks(ts, weeks) -> Column:

@@ -110,34 +110,40 @@ def primary_headers(cells: DataFrame) -> DataFrame:
     )
 
 
-def _position(header: str, predicate_sql: str) -> Column:
+def heading_position(header: str, predicate_sql: str) -> Column:
     """0-based index of the first header cell satisfying the predicate on x, else null."""
     pos = F.expr(f"array_position(transform(`{header}`, x -> coalesce({predicate_sql}, false)), true)")
     return F.when(pos > 0, pos - 1)
 
 
-def _named(header: str, name: str) -> Column:
-    return _position(header, f"x = '{name}'")
+def heading_named(header: str, name: str) -> Column:
+    return heading_position(header, f"x = '{name}'")
 
 
-def sheet_lines(cells: DataFrame, headers: DataFrame) -> DataFrame:
+# Further fields of a line, by the exact heading that sheets with them use.
+EXTRA_FIELDS = (("invoice_date", "Invoice Date"), ("sat_date", "SAT Date"), ("region", "Region"))
+
+
+def sheet_lines(cells: DataFrame, headers: DataFrame, extra: tuple = ()) -> DataFrame:
     """Opportunity lines of sheets with a primary header: summary, empty and
-    account-less rows dropped, probability and BU forward-filled per sheet."""
+    account-less rows dropped, probability and BU forward-filled per sheet.
+    ``extra`` lists more fields to carry, each with its exact heading."""
     h = headers.where(F.col("header_row").isNotNull()).select(
         *SHEET,
         "header_row",
-        _position("header_cells", "upper(x) like '%BU%'").alias("_bu"),
-        _position("header_cells", "x like '%Account%'").alias("_acc"),
-        _position("header_cells", "x like '%Probability%'").alias("_prob"),
-        _named("header_cells", "Probability (%)").alias("_p_out"),
-        _named("header_cells", "BU").alias("_bu_out"),
-        _named("header_cells", "Account Name").alias("_acc_out"),
-        _named("header_cells", "Opportunity Name").alias("_name"),
-        _named("header_cells", "Amount").alias("_amount"),
-        _named("header_cells", "Close Date").alias("_close"),
-        _named("header_cells", "Lead Time").alias("_lead"),
-        _named("header_cells", "Payment Terms").alias("_terms"),
-        F.coalesce(_named("header_cells", "Calculated PIA"), _named("header_cells", "Paid in Advance")).alias("_pia"),
+        heading_position("header_cells", "upper(x) like '%BU%'").alias("_bu"),
+        heading_position("header_cells", "x like '%Account%'").alias("_acc"),
+        heading_position("header_cells", "x like '%Probability%'").alias("_prob"),
+        heading_named("header_cells", "Probability (%)").alias("_p_out"),
+        heading_named("header_cells", "BU").alias("_bu_out"),
+        heading_named("header_cells", "Account Name").alias("_acc_out"),
+        heading_named("header_cells", "Opportunity Name").alias("_name"),
+        heading_named("header_cells", "Amount").alias("_amount"),
+        heading_named("header_cells", "Close Date").alias("_close"),
+        heading_named("header_cells", "Lead Time").alias("_lead"),
+        heading_named("header_cells", "Payment Terms").alias("_terms"),
+        F.coalesce(heading_named("header_cells", "Calculated PIA"), heading_named("header_cells", "Paid in Advance")).alias("_pia"),
+        *[heading_named("header_cells", heading).alias(f"_{field}") for field, heading in extra],
     )
     rows = cells.join(h, list(SHEET), "inner").where(F.col("row_idx") > F.col("header_row"))
 
@@ -169,6 +175,7 @@ def sheet_lines(cells: DataFrame, headers: DataFrame) -> DataFrame:
         cell("_lead").alias("lead_time"),
         cell("_terms").alias("payment_terms"),
         cell("_pia").alias("pia"),
+        *[cell(f"_{field}").alias(field) for field, _ in extra],
     )
 
 

@@ -89,17 +89,18 @@ def with_client_name(lines: DataFrame) -> DataFrame:
     return lines.select("file_id", "row_idx", "opportunity_name", client_from_name("opportunity_name").alias("client_name"))
 
 
-def standardize_lines(lines: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+def standardize_lines(lines: DataFrame, as_of: dt.datetime | Column | None = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
                       extra: tuple = ()) -> DataFrame:
     """Typed, cleaned funnel lines.
 
     Dates are parsed leniently; a close date in a month before ``as_of``'s month
-    rolls to the end of that month; lead time gets its floor; null margin and
+    rolls to the end of that month, and stays if ``as_of`` is None; lead time gets its floor; null margin and
     advance become 0; the company comes from the region prefix. Lines with
     unusable values are kept: validity is decided later. ``extra`` names
     further columns of the line key to carry.
     """
     lead = F.col("lead_time")
+    close = parse_staged("_close")
     # Trimmed texts and their parts are computed once; the parsers read them.
     staged = staged_date_columns(
         with_name_parts(lines), {"close_date": "_close", "invoice_date": "_invoice", "sat_date": "_sat"}
@@ -115,7 +116,7 @@ def standardize_lines(lines: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, rule
         "amount",
         F.coalesce("gross_margin", F.lit(0.0)).alias("gross_margin"),
         "probability",
-        roll_past_month(parse_staged("_close"), as_of).alias("close_date"),
+        (close if as_of is None else roll_past_month(close, as_of)).alias("close_date"),
         parse_staged("_invoice").alias("invoice_date"),
         parse_staged("_sat").alias("sat_date"),
         F.when(lead.isNotNull(), F.greatest(lead, F.lit(rules.min_lead_time))).alias("lead_time"),

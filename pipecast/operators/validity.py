@@ -50,13 +50,14 @@ def passes_rules(check_bu_list: bool = True) -> Column:
     return cond
 
 
-def valid_opportunities(completed: DataFrame) -> DataFrame:
-    """Lines that can be forecast; a non-positive advance or margin becomes null."""
+def valid_opportunities(completed: DataFrame, extra: tuple = ()) -> DataFrame:
+    """Lines that can be forecast; a non-positive advance or margin becomes null.
+    ``extra`` names further columns to carry."""
     kept = completed.where(passes_rules())
     return kept.select(
         *[
             F.when(F.col(c) > 0, F.col(c)).alias(c) if c in ("paid_in_advance", "gross_margin") else F.col(c)
-            for c in VALID_COLUMNS
+            for c in (*VALID_COLUMNS, *extra)
         ]
     )
 

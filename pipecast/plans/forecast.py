@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipecast.functions import formats as fmt
 from pipecast.functions.dates import ntz_literal
 from pipecast.operators import analysis as an
 from pipecast.operators import events as ev
@@ -136,6 +137,23 @@ def monthly_distribution(
     return ft.monthly_distribution(events(spark, folder, billing_type, as_of, rules))
 
 
+def monthly_forecast_display(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The monthly forecast as text for readers: Spanish months, full and compact
+    amounts, shares of the total."""
+    months = monthly_distribution(spark, folder, billing_type, as_of, rules)
+    return months.withColumn("share", ft.share_of_total("total_adjusted") / 100).select(
+        "month_start",
+        fmt.spanish_month(F.date_format("month_start", "yyyy-MM")).alias("month_text"),
+        fmt.currency_text("total_adjusted").alias("total_text"),
+        fmt.compact_amount("total_adjusted").alias("compact_text"),
+        fmt.percent_text("share").alias("share_text"),
+        F.format_number("n_events", 0).alias("events_text"),
+    )
+
+
 def company_distribution(
     spark: SparkSession, folder: str, billing_type: str = CONTABLE,
     as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,

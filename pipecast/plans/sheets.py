@@ -11,11 +11,13 @@ from pipecast.functions.numbers import plain_decimal
 from pipecast.operators import admission as adm
 from pipecast.operators import events as ev
 from pipecast.operators import history as hist
+from pipecast.operators import sheet_fields as sf
 from pipecast.operators import sheets as sh
 from pipecast.operators import standardize as std
 from pipecast.operators import validity as val
+from pipecast.operators.backlog_sheets import backlog_sheet_rows
 from pipecast.plans.output import run_dir, write_table
-from pipecast.rules import DEFAULT_AS_OF, DEFAULT_RULES
+from pipecast.rules import CONTABLE, DEFAULT_AS_OF, DEFAULT_RULES
 from pipecast.session import materialize
 from pipecast.sources import tables as src
 from pipecast.sources.sheet_csv import grids_of_dumps
@@ -168,50 +170,87 @@ def funnel_sheet_ingest(spark: SparkSession, folder: str, out_dir: str | None =
     return written
 
 
-def sheet_lines_as_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Primary-header sheet lines shaped like flat export lines: numbers read
-    from plain decimal text, PIA converted to an amount, missing fields null."""
-    lines = funnel_sheet_lines(spark, folder)
+LINE_KEY = ("file_id", "sheet", "row_idx")
+EXPORT_COLUMNS = (*LINE_KEY, "account_name", "opportunity_name", "bu", "amount", "gross_margin", "probability", "close_date",
+                  "lead_time", "invoice_date", "sat_date", "payment_terms", "paid_in_advance", "region")
+
+
+def as_export_lines(lines: DataFrame) -> DataFrame:
+    """Sheet lines shaped like flat export lines: numbers read from plain decimal
+    text, PIA converted to an amount, missing fields null."""
     units = sh.pia_units(lines).select(*sh.SHEET, "unit")
     amount = plain_decimal("amount")
-    return lines.join(units, list(sh.SHEET), "left").select(
-        "file_id", "sheet", "row_idx", "account_name", "opportunity_name", "bu",
-        amount.alias("amount"),
-        F.lit(None).cast("double").alias("gross_margin"),
-        plain_decimal("probability").alias("probability"),
-        "close_date",
-        plain_decimal("lead_time").alias("lead_time"),
-        F.lit(None).cast("string").alias("invoice_date"),
-        F.lit(None).cast("string").alias("sat_date"),
-        "payment_terms",
-        sh.pia_as_amount(plain_decimal("pia"), amount, F.col("unit")).alias("paid_in_advance"),
-        F.lit(None).cast("string").alias("region"),
+    absent = {c: F.lit(None).cast("string") for c in ("invoice_date", "sat_date", "region") if c not in lines.columns}
+    return lines.join(units, list(sh.SHEET), "left").withColumns({
+        **absent,
+        "amount": amount,
+        "gross_margin": F.lit(None).cast("double"),
+        "probability": plain_decimal("probability"),
+        "lead_time": plain_decimal("lead_time"),
+        "paid_in_advance": sh.pia_as_amount(plain_decimal("pia"), amount, F.col("unit")),
+    }).select(*EXPORT_COLUMNS)
+
+
+def _events_of_lines(spark: SparkSession, folder: str, lines: DataFrame, as_of: dt.datetime, billing_type: str) -> DataFrame:
+    """Billing events of lines from several sheets."""
+    # the cleaned lines feed the band sums and the lines themselves: compute them once
+    standardized = materialize(std.standardize_lines(lines, as_of, DEFAULT_RULES, extra=("sheet",)))
+    snapshot = hist.history_snapshot(src.client_history(spark, folder))
+    done = hist.complete_lines(standardized, snapshot, DEFAULT_RULES, LINE_KEY)
+    return ev.explode_events(val.valid_opportunities(done, ("sheet",)), billing_type, keep=("sheet",))
+
+
+def _monthly(events: DataFrame, *group: str) -> DataFrame:
+    return events.groupBy(*group, "month_start").agg(
+        F.sum("amount_adjusted").alias("total_adjusted"), F.countDistinct(*LINE_KEY).cast("long").alias("n_lines")
     )
 
 
-def funnel_all_sources_forecast(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def funnel_all_sources_forecast(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                                billing_type: str = CONTABLE) -> DataFrame:
     """Monthly weighted forecast per company from sheet grids and flat exports together."""
-    cols = ["file_id", "sheet", "row_idx", "account_name", "opportunity_name", "bu", "amount", "gross_margin",
-            "probability", "close_date", "lead_time", "invoice_date", "sat_date", "payment_terms",
-            "paid_in_advance", "region"]
-    exports = src.funnel_lines(spark, folder).select(F.lit("").alias("sheet"), "*").select(*cols)
-    lines = exports.unionByName(sheet_lines_as_exports(spark, folder).select(*cols))
-    key = ("file_id", "sheet", "row_idx")
-    # the cleaned lines feed the band sums and the lines themselves: compute them once
-    standardized = materialize(std.standardize_lines(lines, as_of, DEFAULT_RULES, extra=("sheet",)))
-    snapshot = hist.history_snapshot(src.client_history(spark, folder))
-    done = hist.complete_lines(standardized, snapshot, DEFAULT_RULES, key)
-    valid = done.where(val.passes_rules()).select(
-        *[F.when(F.col(c) > 0, F.col(c)).alias(c) if c in ("paid_in_advance", "gross_margin") else F.col(c)
-          for c in done.columns]
+    exports = src.funnel_lines(spark, folder).select(F.lit("").alias("sheet"), "*").select(*EXPORT_COLUMNS)
+    lines = exports.unionByName(as_export_lines(funnel_sheet_lines(spark, folder)))
+    return _monthly(_events_of_lines(spark, folder, lines, as_of, billing_type), "company")
+
+
+def _report_of(positions: DataFrame, lines: DataFrame) -> DataFrame:
+    counts = lines.groupBy(*sh.SHEET).agg(F.count(F.lit(1)).alias("n_lines"))
+    units = sh.pia_units(lines).select(*sh.SHEET, F.col("unit").alias("pia_unit"))
+    return positions.join(counts, list(sh.SHEET), "left").join(units, list(sh.SHEET), "left").select(
+        *sh.SHEET, "header_method", "header_row", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
+        "missing_columns", "pia_unit",
     )
-    events = ev.explode_events(valid, keep=("sheet",))
-    return events.groupBy("company", "month_start").agg(
-        F.sum("amount_adjusted").alias("total_adjusted"),
-        F.countDistinct("file_id", "sheet", "row_idx").alias("n_lines"),
-    ).select("company", "month_start", "total_adjusted", F.col("n_lines").cast("long"))
+
+
+def sheet_ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sheet how its header was found, its number of lines, the fields it
+    lacks and the unit of its advances."""
+    cells = _cells(spark, folder)
+    positions = materialize(sf.field_positions(materialize(sf.located_headers(cells))))
+    return _report_of(positions, sf.located_lines(cells, positions))
+
+
+def funnel_sheets_forecast(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                           billing_type: str = CONTABLE, out_dir: str | None = None) -> DataFrame:
+    """Monthly weighted forecast per company and BU from the raw sheets alone,
+    whatever their headings. Sheets that lack fields are set aside in a table
+    that names them."""
+    out = run_dir(spark, "funnel_sheets_forecast", out_dir)
+    cells = _cells(spark, folder)
+    positions = materialize(sf.field_positions(materialize(sf.located_headers(cells))))
+    lacking = F.size("missing_columns") > 0
+    write_table(positions.where(lacking).select(*sh.SHEET, "header_method", "missing_columns"), f"{out}/set_aside")
+    lines = as_export_lines(sf.located_lines(cells, positions.where(~lacking)))
+    return _monthly(_events_of_lines(spark, folder, lines, as_of, billing_type), "company", "bu")
 
 
 def sheet_csv_grids(spark: SparkSession, folder: str) -> DataFrame:
     """Sheet grids of all CSV dumps, in the form of the raw sheet grids."""
     return grids_of_dumps(src.read_table(spark, folder, "sheet_dumps"))
+
+
+def backlog_sheet_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of both companies' raw backlog sheets with the fields of the backlog
+    tables, whatever the order and wording of their headings."""
+    return backlog_sheet_rows(sheet_csv_grids(spark, folder))

@@ -30,6 +30,15 @@ def scenario_array(scenarios) -> F.Column:
     ])
 
 
+def scenario_params(s: F.Column) -> ev.EventParams:
+    """Event parameters from a struct column of ``scenario_array``."""
+    return ev.EventParams(
+        inicio_pct=s.getField("inicio_pct"), dr_pct=s.getField("dr_pct"), fat_pct=s.getField("fat_pct"),
+        sat_pct=s.getField("sat_pct"), pia_sat_base=F.lit(0.70), factor_default=s.getField("factor_default"),
+        factor_60=s.getField("factor_60"), dr_days=s.getField("dr_days"), sat_days=s.getField("sat_days"),
+    )
+
+
 def rules_sweep(spark: SparkSession, folder: str, scenarios=DEFAULT_SCENARIOS) -> DataFrame:
     """Monthly weighted totals per scenario.
 
@@ -38,13 +47,7 @@ def rules_sweep(spark: SparkSession, folder: str, scenarios=DEFAULT_SCENARIOS) -
     from one scan of the opportunities and one aggregate.
     """
     opps = pf.valid(spark, folder).select("*", F.explode(scenario_array(scenarios)).alias("sc"))
-    s = F.col("sc")
-    params = ev.EventParams(
-        inicio_pct=s.getField("inicio_pct"), dr_pct=s.getField("dr_pct"), fat_pct=s.getField("fat_pct"),
-        sat_pct=s.getField("sat_pct"), pia_sat_base=F.lit(0.70), factor_default=s.getField("factor_default"),
-        factor_60=s.getField("factor_60"), dr_days=s.getField("dr_days"), sat_days=s.getField("sat_days"),
-    )
-    events = ev.explode_events(opps, params=params, keep=("sc",))
+    events = ev.explode_events(opps, params=scenario_params(F.col("sc")), keep=("sc",))
     return events.groupBy(F.col("sc.scenario_id").alias("scenario_id"), "month_start").agg(
         F.sum("amount_adjusted").alias("total_adjusted"), F.count(F.lit(1)).cast("long").alias("n_events")
     )
