@@ -9,6 +9,7 @@ import tempfile
 from pipecast.plans import backlog, forecast
 from pipecast.plans.jobs import forecast_run, history_upsert
 from tests.compare import assert_same_rows, rows_of
+from tests.test_replay import build_folder
 
 
 def _tables(out):
@@ -20,7 +21,7 @@ def test_forecast_run_writes_every_table(spark, small_dir):
     table = forecast_run(spark, small_dir, out_dir=out)
     assert _tables(out) == sorted([
         "billing_events", "cost_of_sale_table", "forecast_summary", "forecast_table", "history_snapshot",
-        "low_probability_forecast", "processing_summary", "validation_warnings",
+        "load_record", "loads", "low_probability_forecast", "processing_summary", "validation_warnings",
     ])
     assert table.count() > 0
 
@@ -33,6 +34,21 @@ def test_backlog_run_writes_every_table(spark, small_dir):
     assert 0 < billing.count() <= unfiltered
 
 
+def test_history_continues_from_load_to_load(spark):
+    folder = build_folder()[0]
+    out = tempfile.mkdtemp(prefix="loads-")
+    first = sorted(map(tuple, history_upsert(spark, folder, out_dir=out).collect()))
+    again = sorted(map(tuple, history_upsert(spark, folder, out_dir=out, load_seq=1).collect()))
+    assert first == again
+    history_upsert(spark, folder, out_dir=out)
+    record = spark.read.parquet(f"{out}/load_record").first()
+    stored = spark.read.parquet(f"{out}/loads")
+    assert record.load_seq == 2 and record.rows_written == stored.where("load_seq = 2").count() > 0
+    snapshot = spark.read.parquet(f"{out}/history_snapshot")
+    # Keys that only the delivered history has keep its number.
+    assert {r.load_seq for r in snapshot.select("load_seq").distinct().collect()} == {0, 2}
+
+
 def test_history_upsert_is_repeatable(spark, small_dir):
     first = history_upsert(spark, small_dir, out_dir=tempfile.mkdtemp(prefix="up1-"))
     second = history_upsert(spark, small_dir, out_dir=tempfile.mkdtemp(prefix="up2-"))
