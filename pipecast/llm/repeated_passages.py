@@ -1,10 +1,14 @@
 """Removal of passages that repeat across documents.
 
-Texts are cut into units, lines and the sentences in them. Units that are equal
-after normalisation have equal digests, which are grouped over all documents. The
-earliest document keeps a unit; elsewhere it counts as repeated. A run of repeated
-units is removed if it is long enough to be a passage, so short phrases that many
-documents happen to share stay.
+Texts are cut into units: lines, the sentences in them, and paragraphs of a fixed
+number of words. Units that are equal after normalisation have equal digests, which
+are grouped over all documents. The earliest document keeps a unit; elsewhere it
+counts as repeated.
+
+A shared passage may begin and end within sentences. Its paragraphs are found all
+the same, since the words themselves decide where paragraphs begin: of each few
+neighbouring places the one whose words have the lowest hash. Sentences complete
+the passage at its edges. Short phrases that many documents happen to share stay.
 """
 
 from __future__ import annotations
@@ -21,69 +25,109 @@ from pyspark.sql import functions as F
 from pipecast.llm.staging import staged
 from pipecast.sources.tables import read_table
 
-#: Fewest words of a run of repeated units that is removed.
-PASSAGE_WORDS = 50
-UNIT_END = re.compile(r"\n|[.!?][ \t]+")
-
-
-def unit_ends(text: str) -> list[int]:
-    """Offsets at which the units of a text end; together they cover all of it."""
-    ends = [m.end() for m in UNIT_END.finditer(text)]
-    return ends if ends and ends[-1] == len(text) else [*ends, len(text)]
+#: Shared runs of this many words are removed wherever they begin.
+PASSAGE_WORDS = 51
+#: Neighbouring places of which one begins a paragraph. Paragraphs are shorter than
+#: a passage by so much that each passage holds all the places of one choice.
+PLACES = 16
+#: Shorter sentences are not worth a digest of their own.
+SENTENCE_WORDS = 4
+#: A word with the blanks and the line end behind it.
+WORD = re.compile(r"(\S+)[^\S\n]*\n?")
+
+
+def words_and_ends(text: str) -> tuple[list[str], list[int]]:
+    """The words of a text, and after how many of them a line or sentence ends."""
+    words, ends = [], []
+    for line in text.lower().split("\n"):
+        before, of_line = len(words), line.split()
+        words += of_line
+        ends += [k for k, word in enumerate(of_line, before + 1) if word[-1] in ".!?"]
+        if of_line and (not ends or ends[-1] < len(words)):
+            ends.append(len(words))
+    return words, ends
+
+
+def paragraph_starts(words: list[str], paragraph_words: int) -> list[int]:
+    """Where paragraphs begin: in every ``PLACES`` neighbouring places at least one,
+    chosen by the three words there."""
+    places = len(words) - paragraph_words + 1
+    if places < PLACES:
+        return []
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    rank = hashes[:places] + hashes[1 : places + 1] * np.uint64(3) + hashes[2 : places + 2] * np.uint64(5)
+    lowest = np.lib.stride_tricks.sliding_window_view(rank, PLACES).argmin(axis=1)
+    return np.unique(lowest + np.arange(len(lowest))).tolist()
+
+
+def digest_of(words: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest(" ".join(words))
+
+
+def text_units(text: str, paragraph_words: int) -> Iterator[tuple[int, int, int, bool]]:
+    """Digest, first word and number of words of each unit, and whether it occurs
+    earlier in the text. Occurrences that overlap an earlier one are left out."""
+    words, ends = words_and_ends(text)
+    sentences = [(a, b - a) for a, b in zip([0, *ends], ends) if b - a >= SENTENCE_WORDS]
+    latest: dict[int, int] = {}
+    for start, n in sorted(sentences + [(a, paragraph_words) for a in paragraph_starts(words, paragraph_words)]):
+        digest = digest_of(words[start : start + n])
+        free_from = latest.get(digest)
+        if free_from is None or start >= free_from:
+            latest[digest] = start + n
+            yield digest, start, n, free_from is not None
+
+
+def _units(paragraph_words: int):
+    def table(docs, digests, starts, lengths, again) -> pa.RecordBatch:
+        columns = [pa.array(np.array(digests, np.uint64).view(np.int64)), pa.array(docs, pa.int64())]
+        columns += [pa.array(starts, pa.int32()), pa.array(lengths, pa.int32()), pa.array(again, pa.bool_())]
+        return pa.record_batch(columns, ["digest", "doc_id", "start", "n_words", "again"])
+
+    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: tuple[list, ...] = ([], [], [], [], [])
+        for batch in batches:
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                for unit in text_units(text.as_py(), paragraph_words):
+                    for column, value in zip(rows, (doc, *unit)):
+                        column.append(value)
+                    if len(rows[0]) >= 200_000:
+                        yield table(*rows)
+                        rows = ([], [], [], [], [])
+        yield table(*rows)
 
+    return units
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest, number and document of each unit with words; ``again`` marks later
-    occurrences in the same document."""
 
-    def table(docs, numbers, digests, again) -> pa.RecordBatch:
-        columns = [pa.array(np.array(digests, np.uint64).view(np.int64)), pa.array(docs, pa.int64()), pa.array(numbers, pa.int32()), pa.array(again, pa.bool_())]
-        return pa.record_batch(columns, ["digest", "doc_id", "unit", "again"])
+def repeated_spans(text: str, repeated: list[dict], paragraph_words: int) -> list[tuple[int, int]]:
+    """Character ranges of the runs of repeated units that are as long as a paragraph.
 
-    for batch in batches:
-        rows: tuple[list, ...] = ([], [], [], [])
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            text, start, seen = text.as_py(), 0, set()
-            for number, end in enumerate(unit_ends(text)):
-                words = text[start:end].lower().split()
-                start = end
-                if words:
-                    digest = xxhash.xxh3_64_intdigest(" ".join(words).encode())
-                    for column, value in zip(rows, (doc, number, digest, digest in seen)):
-                        column.append(value)
-                    seen.add(digest)
-            if len(rows[0]) >= 200_000:
-                yield table(*rows)
-                rows = ([], [], [], [])
-        yield table(*rows)
+    A unit counts only if the text has it in that place, as another row may have
+    the same doc_id."""
+    words, _ = words_and_ends(text)
+    runs: list[list[int]] = []
+    for start, n, digest in sorted((u["start"], u["n_words"], u["digest"]) for u in repeated):
+        if digest_of(words[start : start + n]) != digest % (1 << 64):
+            continue
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], start + n)
+        else:
+            runs.append([start, start + n])
+    runs = [run for run in runs if run[1] - run[0] >= paragraph_words]
+    if not runs:
+        return []
+    edges = np.array([m.span() for m in WORD.finditer(text)])
+    return [(int(edges[first, 0]), int(edges[last - 1, 1])) for first, last in runs]
 
 
-def repeated_spans(text: str, repeated: list[int], passage_words: int) -> list[tuple[int, int]]:
-    """Character ranges of the runs of repeated units with enough words. Blank
-    units neither end a run nor count."""
-    spans, start, words, begin, end = [], 0, 0, None, 0
-    repeated = set(repeated)
-    for number, unit_end in enumerate([*unit_ends(text), None]):
-        n = 0 if unit_end is None else len(text[start:unit_end].split())
-        if number in repeated:
-            begin = start if begin is None else begin
-            words, end = words + n, unit_end
-        elif n or unit_end is None:
-            if begin is not None and words >= passage_words:
-                spans.append((begin, end))
-            words, begin = 0, None
-        start = unit_end
-    return spans
-
-
-def _cut(passage_words: int, columns: list[str]):
+def _cut(paragraph_words: int, columns: list[str]):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *others, texts, repeated = batch.columns
             kept, removed = [], []
             for text, units in zip(texts, repeated):
                 text, units = text.as_py(), units.as_py()
-                spans = repeated_spans(text, units, passage_words) if units else []
+                spans = repeated_spans(text, units, paragraph_words) if text and units else []
                 if spans:
                     edges = [0, *(x for span in spans for x in span), len(text)]
                     text = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
@@ -104,11 +148,17 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_
     name is replaced. No row is dropped, though a text may become empty. Null
     texts stay null; documents without doc_id neither lose nor claim passages;
     rows that share a doc_id count as one document.
+
+    Every shared run of ``passage_words`` words (18 or more) is removed, but for fewer than
+    ``PLACES`` words at an edge within a sentence. Runs shorter by ``PLACES`` stay.
     """
+    paragraph_words = passage_words - PLACES + 1
+    if paragraph_words < 3:
+        raise ValueError("passages need at least 18 words")
     columns = [c for c in documents.columns if c not in ("text", "removed")]
     units = staged(
         documents.filter("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(_units, "digest long, doc_id long, unit int, again boolean"),
+        .mapInArrow(_units(paragraph_words), "digest long, doc_id long, start int, n_words int, again boolean"),
         "text-units",
     )
     shared = staged(
@@ -116,13 +166,13 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_
     )
     repeated = (
         units.join(shared, "digest").filter("again or doc_id <> keeper")
-        .groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("unit").alias("repeated_units"))
+        .groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set(F.struct("start", "n_words", "digest")).alias("repeated_units"))
     )
     # In a struct, and then by number, no column of the documents can clash with those of the units.
     joined = documents.select(F.struct("*").alias("document")).join(repeated, F.col("document.doc_id") == F.col("of_doc"), "left")
     joined = joined.select(*(F.col("document")[c].alias(f"column_{k}") for k, c in enumerate(columns)), F.col("document.text"), "repeated_units")
     kinds = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in columns)
-    return joined.mapInArrow(_cut(passage_words, columns), f"{kinds}, text string, removed array<struct<start: bigint, end: bigint>>")
+    return joined.mapInArrow(_cut(paragraph_words, columns), f"{kinds}, text string, removed array<struct<start: bigint, end: bigint>>")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
