@@ -21,6 +21,7 @@ from pipecast.operators import events as ev
 from pipecast.operators import forecast_tables as ft
 from pipecast.operators import history as hist
 from pipecast.operators import quality as qu
+from pipecast.operators import ranges as rg
 from pipecast.operators import standardize as std
 from pipecast.operators import validity as val
 from pipecast.rules import CONTABLE, DEFAULT_AS_OF, DEFAULT_RULES, FINANCIERA, Rules
@@ -137,6 +138,14 @@ def monthly_distribution(
     return ft.monthly_distribution(events(spark, folder, billing_type, as_of, rules))
 
 
+def forecast_ranges(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Likely range of each month's billing if every opportunity is won whole or lost."""
+    return rg.billing_ranges(events(spark, folder, billing_type, as_of, rules))
+
+
 def monthly_forecast_display(
     spark: SparkSession, folder: str, billing_type: str = CONTABLE,
     as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
