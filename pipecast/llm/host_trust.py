@@ -1,13 +1,17 @@
 """URL filter: fixed rules first, then the trust of hosts in the link graph.
 
-A rule decides every page that it fits. Hosts whose pages are mostly allowed or
-mostly blocked by rules are seeds. Trust flows from trusted seeds along links,
-distrust flows back from blocked seeds to the hosts that link to them, both as a
-PageRank that restarts at its seeds. Pages without a rule follow their host.
+A rule decides every page that it fits. Each host is a seed of trust by the share of
+its pages that rules allow, and of distrust by the share that they block. Trust flows
+along links, distrust flows back to the hosts that link to its seeds, both as a walk
+that restarts at its seeds. Either is judged against the same walk with a restart at
+every host, so it tells which share of a host's surroundings is allowed or blocked,
+however many hosts and pages there are. Pages without a rule follow their host.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +29,9 @@ RULES = {
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]+)"""
 DAMPING = 0.85
 ROUNDS = 10
-#: How far distrust must exceed trust for a host to be blocked.
-THRESHOLD = 0.0
+#: How far distrust must exceed trust for a host to be blocked, as shares of its
+#: surroundings. Above zero, as a single blocked host says little about a large domain.
+THRESHOLD = 0.1
 
 LETTERS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -66,29 +71,32 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` of every host that either reaches.
+    """``host``, ``trust`` and ``distrust`` (0 to 1) of every host.
 
-    ``seeds`` has ``host``, ``trusted`` and ``blocked`` (0 or 1). Each kind of seed
-    shares a total of one.
+    ``seeds`` has each host with pages and the shares of them that are ``trusted``
+    and ``blocked``. A host's trust is the mean of its own share and of the hosts
+    that link to it, its distrust that of its own share and of the hosts it links to;
+    nearer hosts count more.
     """
+    into = links.groupBy("target").agg(F.sum("weight").alias("total"))
     out = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    back = links.groupBy("target").agg(F.sum("weight").alias("total"))
     none = F.lit(0.0)
     steps = staged(
-        links.join(out, "source").select(F.col("source").alias("host"), F.col("target").alias("to"), (F.col("weight") / F.col("total")).alias("t"), none.alias("d"))
-        .union(links.join(back, "target").select(F.col("target").alias("host"), F.col("source").alias("to"), none.alias("t"), (F.col("weight") / F.col("total")).alias("d"))),
+        links.join(into, "target").select(F.col("source").alias("host"), F.col("target").alias("to"), (F.col("weight") / F.col("total")).alias("t"), none.alias("d"))
+        .union(links.join(out, "source").select(F.col("target").alias("host"), F.col("source").alias("to"), none.alias("t"), (F.col("weight") / F.col("total")).alias("d"))),
         "host-steps",
     )
-    total = seeds.agg(F.sum("trusted").alias("t"), F.sum("blocked").alias("d")).first()
-    start = staged(seeds.select("host", (F.col("trusted") / max(total.t or 0, 1)).alias("trust"), (F.col("blocked") / max(total.d or 0, 1)).alias("distrust")), "host-seeds")
-    restart = start.select("host", ((1 - damping) * F.col("trust")).alias("trust"), ((1 - damping) * F.col("distrust")).alias("distrust"))
+    # Each mass with the one it is judged against, and the steps that both take.
+    masses = {"trust": "t", "trust_base": "t", "distrust": "d", "distrust_base": "d"}
+    one = F.lit(1.0)
+    start = staged(seeds.select("host", F.col("trusted").alias("trust"), one.alias("trust_base"), F.col("blocked").alias("distrust"), one.alias("distrust_base")), "host-seeds")
+    restart = start.select("host", *(((1 - damping) * F.col(m)).alias(m) for m in masses))
     ranks = start
     for _ in range(rounds):
-        moved = ranks.join(steps, "host").select(
-            F.col("to").alias("host"), (damping * F.col("trust") * F.col("t")).alias("trust"), (damping * F.col("distrust") * F.col("d")).alias("distrust")
-        )
-        ranks = staged(restart.union(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")), "host-ranks")
-    return ranks
+        moved = ranks.join(steps, "host").select(F.col("to").alias("host"), *((damping * F.col(m) * F.col(step)).alias(m) for m, step in masses.items()))
+        ranks = staged(restart.union(moved).groupBy("host").agg(*(F.sum(m).alias(m) for m in masses)), "host-ranks")
+    share = lambda m: F.coalesce(F.try_divide(F.col(m), F.col(f"{m}_base")), none).alias(m)
+    return ranks.select("host", share("trust"), share("distrust"))
 
 
 def filter_pages(pages: DataFrame, rules: dict[str, str] = RULES, threshold: float = THRESHOLD) -> DataFrame:
@@ -97,13 +105,16 @@ def filter_pages(pages: DataFrame, rules: dict[str, str] = RULES, threshold: flo
     ``pages`` needs ``page_id``, ``url`` and ``html``. One row per input row,
     repeated rows included. URLs that are null or lack ``://`` have an empty host
     and path, fit no rule and are allowed, as is every host that neither trust nor
-    distrust reaches. An empty table gives an empty result.
+    distrust reaches. Where a rule blocks only some paths of a host, its other pages
+    count as allowed for the host's trust. An empty table gives an empty result.
     """
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"), "html").withColumn("rule", fitting_rule(rules))
     by_rule = F.coalesce(*(F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()), F.lit(None).cast("string")) if rules else F.lit(None).cast("string")
     judged = judged.withColumn("by_rule", by_rule)
-    share = lambda verdict: (2 * F.count_if(F.col("by_rule") == verdict) > F.count("*")).cast("int")
+    partly_blocked = [F.concat(F.lit("."), "host").endswith(f".{r.partition('/')[0]}") for r, v in rules.items() if v == "block"]
+    spared = F.when(reduce(Column.__or__, partly_blocked, F.lit(False)), "allow")
+    share = lambda verdict: F.count_if(F.coalesce("by_rule", spared) == verdict) / F.count("*")
     seeds = judged.filter("host <> ''").groupBy("host").agg(share("allow").alias("trusted"), share("block").alias("blocked"))
     ranks = spread_trust(staged(host_links(judged), "host-links"), staged(seeds, "host-verdicts"))
     blocked = staged(ranks.filter(F.col("distrust") - F.col("trust") > threshold).select(F.col("host").alias("bad_host")), "blocked-hosts")

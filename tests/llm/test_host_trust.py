@@ -34,5 +34,16 @@ def test_trust_follows_links(spark):
     assert [v[3] for v in got] == ["allow", "block", "allow", "block", "allow", "block"]
 
 
+def test_one_blocked_host_leaves_its_domain(spark):
+    urls = ["http://bad.big.org/", *(f"http://h{k}.big.org/" for k in range(20))]
+    assert [v[3] for v in verdicts(spark, urls, {"bad.big.org/": "block"})] == ["block"] + ["allow"] * 20
+
+
+def test_partly_blocked_hosts_spread_distrust(spark):
+    urls = ["http://part.two/x/", "http://part.two/y/", "http://farm.org/"]
+    got = verdicts(spark, urls, {"part.two/x/": "block"}, {2: '<a href="http://part.two/">there</a>'})
+    assert got[2][3] == "block"
+
+
 def test_empty(spark):
     assert verdicts(spark, []) == []
