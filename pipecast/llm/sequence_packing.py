@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipecast.llm.simhash_groups import simhash_groups
+from pipecast.llm.staging import staged
 from pipecast.sources.tables import read_table
 
 #: Characters of a sequence.
@@ -150,6 +152,15 @@ def same_text():
     return F.xxhash64(F.lower(F.regexp_replace("text", r"\s+", " ")))
 
 
+def pack_apart(documents: DataFrame, capacity: int = CAPACITY, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Documents packed so that no sequence holds two of one ``source``, or a document
+    and its copy or near copy."""
+    near = simhash_groups(documents).filter("doc_id is not null").groupBy(F.col("doc_id").alias("of_doc")).agg(F.min("component_id").alias("near_copies"))
+    columns = documents.select("doc_id", "text", "source")
+    grouped = columns.join(staged(near, "near-copies"), F.col("doc_id") == F.col("of_doc"), "left")
+    return pack_documents(grouped, ["source", same_text(), "near_copies"], capacity, shard_rows)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents of a folder of tables as training sequences of mixed sources."""
-    return pack_documents(read_table(spark, folder, "documents"), ["source", same_text()])
+    return pack_apart(read_table(spark, folder, "documents"))

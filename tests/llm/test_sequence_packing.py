@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from pipecast.llm.sequence_packing import pack_documents, place, same_text
+from pipecast.llm.sequence_packing import pack_apart, pack_documents, place, same_text
 
 
 def slow_rooms(pieces, capacity):
@@ -57,3 +57,11 @@ def test_documents_come_back_whole(spark):
     assert {d: "".join(t) for d, t in texts.items()} == {**{d: t for d, t, *_ in rows if t}, 902: "TwiceTwice"}
     assert max(sequences.values()) <= 100
     assert pack_documents(table.limit(0), ["source"]).collect() == []
+
+
+def test_near_copies_are_kept_apart(spark):
+    rng = random.Random(2)
+    text = " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(400))
+    rows = [(k, f"{text} end{k}", f"source {k}") for k in range(4)] + [(9, "another text", "source 9")]
+    got = pack_apart(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len({r.sequence_id for r in got if r.doc_id < 9}) == 4 and len(got) == 5
