@@ -24,6 +24,12 @@ CONTEXT = 48
 #: Names to which secrets are assigned.
 NAMES = r"(?i)(token|secret|passw(or)?d|api.?key|access.?key|private.?key|credentials?)"
 ASSIGNED = NAMES + r"""["']?\s*[=:]\s*["']?$"""
+#: Values that only stand for a secret: empty ones, references and calls.
+PLACEHOLDER = r"(?i)^(null|nil|none|true|false|undefined|[x*.]+)$|^[$<{%]|^[a-z_.]+[(\[]"
+#: Harmless values with letters: UUIDs, digests after words that say so, and parts of URLs and paths.
+UUID = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+DIGEST, DIGEST_NAME = r"(?i)^[0-9a-f]{16,}$", r"""(?i)\b(commit|revision|rev|sha-?[0-9]*|md5|checksum|digest|hash|merge|parent|tree|blob)["']?[\s:=@(]*["']?$"""
+IN_URL, PATH = r"://[^\s?#]*$", r"^/?([a-z_-]{2,}[0-9]{0,4}/){2,}"
 #: Shapes of keys that are secrets wherever they stand.
 KEY_SHAPE = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abp]-[A-Za-z0-9-]{20,}$"
 #: Words of the dictionary, and labelled findings that the forest is fitted on at most.
@@ -80,12 +86,21 @@ def with_features(findings: DataFrame, words: list[str]) -> DataFrame:
 
 
 def labelled_findings(findings: DataFrame) -> DataFrame:
-    """Findings whose kind is certain: 1 for keys of a fixed shape and for mixed
-    values assigned to the name of a secret, 0 for plain numbers that are not."""
-    assigned = F.col("before").rlike(ASSIGNED)
+    """Findings whose kind is certain: 1 for keys of a fixed shape and for long mixed
+    or quoted values assigned to the name of a secret, 0 for placeholders there, and
+    elsewhere for plain numbers, UUIDs, named digests and parts of URLs and paths."""
+    value, before = F.col("value"), F.col("before")
+    assigned = before.rlike(ASSIGNED)
+    quoted = before.rlike("""["']$""") & ~value.rlike(r"\s")
+    harmless = (
+        value.rlike("^[0-9_+/-]+$") | value.rlike(UUID) | value.rlike(DIGEST) & before.rlike(DIGEST_NAME)
+        | before.rlike(IN_URL) | value.rlike(PATH)
+    )
     label = (
-        F.when(F.col("value").rlike(KEY_SHAPE) | assigned & F.col("value").rlike("[A-Za-z]"), 1.0)
-        .when(F.col("value").rlike("^[0-9_+/-]+$") & ~assigned, 0.0)
+        F.when(value.rlike(KEY_SHAPE), 1.0)
+        .when(assigned & value.rlike(PLACEHOLDER), 0.0)
+        .when(assigned & value.rlike("[A-Za-z]") & (quoted | value.rlike(f"^{CANDIDATE}$")), 1.0)
+        .when(~assigned & harmless, 0.0)
     )
     return findings.withColumn("label", label).filter("label is not null")
 
@@ -95,7 +110,8 @@ def score_findings(findings: DataFrame, labelled: DataFrame, training_rows: int
 
     ``labelled`` has the columns of ``findings`` and ``label``. The forest is fitted
     on at most ``training_rows`` different ones, chosen by hash. Without
-    examples of both kinds nothing can be told apart and every candidate scores 1.
+    examples of both kinds there is no forest: labelled values score their label, and
+    others 1, as nothing speaks for them.
     """
     words = dictionary(findings)
     chosen = labelled.dropDuplicates(["value", "label"]).orderBy(F.xxhash64("value")).limit(training_rows)
@@ -103,7 +119,9 @@ def score_findings(findings: DataFrame, labelled: DataFrame, training_rows: int
         chosen.select("value", "before", "after", "path", "label"), "labelled-findings"
     )
     if examples.select("label").distinct().count() < 2:
-        return findings.withColumn("score", F.lit(1.0))
+        known = labelled.groupBy(F.col("value").alias("known_value")).agg(F.max("label").cast("double").alias("known_label"))
+        scored = findings.join(known, F.col("value") == F.col("known_value"), "left")
+        return scored.select(*findings.columns, F.coalesce("known_label", F.lit(1.0)).alias("score"))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(with_features(examples, words))
     scored = forest.transform(with_features(findings, words))
     return scored.withColumn("score", vector_to_array("probability")[1]).select(*findings.columns, "score")

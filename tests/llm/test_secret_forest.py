@@ -46,3 +46,9 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in redact_secrets(table).collect()) == [
         (0, key), (1, "é [secret] [secret]"), (1, "é [secret] [secret]"), (2, ""), (3, "")]
     assert find_secrets(table.limit(0)).collect() == [] and redact_secrets(table.limit(0)).collect() == []
+
+
+def test_harmless_values_stay_without_examples_of_secrets(spark):
+    texts = ["the card 4929000011112222 was used", "in commit 0f1e2d3c4b5a69788796a5b4c3d2e1f000112233 it", "id 123e4567-e89b-12d3-a456-426614174000 here"]
+    table = spark.createDataFrame([(k, t, "src", "", 1) for k, t in enumerate(texts)], SCHEMA)
+    assert [r.text for r in redact_secrets(table).orderBy("doc_id").collect()] == texts
