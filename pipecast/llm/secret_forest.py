@@ -1,6 +1,7 @@
 """Secrets in documents: candidates by pattern, false ones removed by a random forest.
 
-Every long run of letters and digits is a candidate. The forest sees its length,
+Every long run of letters and digits is a candidate, and so is whatever is assigned
+to the name of a secret, as short as it may be. The forest sees its length,
 how often it changes between letters and digits, how much of it dictionary words
 cover, the path it comes from and the words beside it. It learns from findings
 with a known label.
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipecast.llm.staging import staged
@@ -22,8 +23,13 @@ CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+"
 #: Characters kept on either side of a candidate.
 CONTEXT = 48
 #: Names to which secrets are assigned.
-NAMES = r"(?i)(token|secret|passw(or)?d|api.?key|access.?key|private.?key|credentials?)"
+NAMES = r"(?i)(?:token|secret|passw(?:or)?d|api.?key|access.?key|private.?key|credentials?)"
 ASSIGNED = NAMES + r"""["']?\s*[=:]\s*["']?$"""
+#: An assignment to such a name up to the end of its value, which is the group: all
+#: that is quoted, or else all up to a blank but for closing signs.
+ASSIGNMENT = NAMES + (
+    r"""["']?[^\S\r\n]*[=:][^\S\r\n]*+["']?+((?<=")(?:\\.|[^"\\\r\n])+|(?<=')(?:\\.|[^'\\\r\n])+|(?<!["'])[^\s"']\S*(?<![,;.)\]}>"']))"""
+)
 #: Values that only stand for a secret: empty ones, references and calls.
 PLACEHOLDER = r"(?i)^(null|nil|none|true|false|undefined|[x*.]+)$|^[$<{%]|^[a-z_.]+[(\[]"
 #: Harmless values with letters: UUIDs, digests after words that say so, and parts of URLs and paths.
@@ -42,12 +48,17 @@ FEATURES = ("length", "changes", "digits", "capitals", "variety", "dictionary",
 
 def find_candidates(documents: DataFrame, path_column: str | None = "source") -> DataFrame:
     """One row per document and different candidate: ``doc_id``, ``value``, ``start``
-    (first offset), ``before``, ``after`` and ``path``."""
+    (first offset, or that of an assignment), ``before``, ``after`` and ``path``."""
     text = F.col("text")
+    matches = lambda pattern, group: F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     path = F.col(path_column).cast("string") if path_column else F.lit(None).cast("string")
     found = documents.select(
-        F.col("doc_id").cast("long"), path.alias("path"), text, F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))).alias("value")
-    ).withColumn("start", F.expr("position(value, text) - 1").cast("long"))
+        F.col("doc_id").cast("long"), path.alias("path"), text, matches(ASSIGNMENT, 0).alias("assignments"),
+        F.explode(F.array_distinct(F.concat(matches(CANDIDATE, 0), matches(ASSIGNMENT, 1)))).alias("value"),
+    )
+    # A short value may also be part of other words, so its place is that of its assignment.
+    found = found.withColumn("whole", F.coalesce(F.get(F.filter("assignments", lambda a: F.endswith(a, F.col("value"))), F.lit(0)), "value"))
+    found = found.withColumn("start", F.expr("position(whole, text) - 1 + length(whole) - length(value)").cast("long"))
     first = F.greatest(F.lit(0), F.col("start") - CONTEXT)
     return found.select(
         "doc_id", "value", "start", "path",
@@ -140,8 +151,21 @@ def find_secrets(documents: DataFrame, labelled: DataFrame | None = None, path_c
     return scored.withColumn("is_secret", F.col("score") >= 0.5)
 
 
+def without_secret(text: Column, value: Column) -> Column:
+    """``text`` with a secret replaced: long ones everywhere, short ones where they stand
+    alone, and plain words only where they are assigned, as they have other uses."""
+    literal = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+    assigned = F.concat(F.lit("(" + ASSIGNED.removesuffix("$") + ")"), literal)
+    return (
+        F.when(value.rlike("^[a-z]+$"), F.regexp_replace(text, assigned, F.lit("$1" + REPLACEMENT)))
+        .when(F.length(value) < 16, F.regexp_replace(text, F.concat(F.lit("(?<![A-Za-z0-9])"), literal), F.lit(REPLACEMENT)))
+        .otherwise(F.replace(text, value, F.lit(REPLACEMENT)))
+    )
+
+
 def redact_secrets(documents: DataFrame, path_column: str | None = "source") -> DataFrame:
-    """The documents with each secret replaced, in all its occurrences.
+    """The documents with each secret replaced, in all its occurrences; plain words
+    only where they are assigned to the name of a secret.
 
     All rows and columns stay. Rows without doc_id keep their text.
     """
@@ -149,7 +173,7 @@ def redact_secrets(documents: DataFrame, path_column: str | None = "source") ->
     secrets = (
         find_secrets(documents, None, path_column).filter("is_secret").groupBy(F.col("doc_id").alias("of_doc")).agg(longest_first.alias("found_secrets"))
     )
-    clean = F.aggregate("found_secrets", F.col("document.text"), lambda text, s: F.replace(text, s["value"], F.lit(REPLACEMENT)))
+    clean = F.aggregate("found_secrets", F.col("document.text"), lambda text, s: without_secret(text, s["value"]))
     # Within a struct no column of the documents can clash with those of the secrets.
     joined = documents.select(F.struct("*").alias("document")).join(secrets, F.col("document.doc_id") == F.col("of_doc"), "left")
     redacted = F.when(F.col("found_secrets").isNull(), F.col("document")).otherwise(F.col("document").withField("text", clean))

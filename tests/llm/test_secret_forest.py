@@ -52,3 +52,18 @@ def test_harmless_values_stay_without_examples_of_secrets(spark):
     texts = ["the card 4929000011112222 was used", "in commit 0f1e2d3c4b5a69788796a5b4c3d2e1f000112233 it", "id 123e4567-e89b-12d3-a456-426614174000 here"]
     table = spark.createDataFrame([(k, t, "src", "", 1) for k, t in enumerate(texts)], SCHEMA)
     assert [r.text for r in redact_secrets(table).orderBy("doc_id").collect()] == texts
+
+
+def test_assigned_values_of_any_form(spark):
+    # The passwords are made up for the test.
+    data = rows()[0]
+    cases = {
+        900: ('x password = "hunter2" and hunter2 or hunter22', "x password = \"[secret]\" and [secret] or hunter22"),
+        901: ("password: 'correct horse!' ok", "password: '[secret]' ok"),
+        902: ('passwd="open" opens the open door', 'passwd="[secret]" opens the open door'),
+        903: ("credentials=a$b\\Ec%1, then", "credentials=[secret], then"),
+        904: ("in commit 0f1e2d3c4b5a69788796a5b4c3d2e1f000112233 it", "in commit 0f1e2d3c4b5a69788796a5b4c3d2e1f000112233 it"),
+    }
+    table = spark.createDataFrame(data + [(k, text, "src/main", "", 1) for k, (text, _) in cases.items()], SCHEMA)
+    got = {r.doc_id: r.text for r in redact_secrets(table).filter("doc_id >= 900").collect()}
+    assert got == {k: clean for k, (_, clean) in cases.items()}
