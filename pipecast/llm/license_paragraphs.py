@@ -1,6 +1,7 @@
 """Licences named in documents, by a trained classifier of paragraphs.
 
-Each line is a paragraph. A logistic regression over its words and pairs of words
+Each line is a paragraph, joined with the next ones if a known notice is wrapped over
+them. A logistic regression over its words and pairs of words
 tells the licence families from ordinary text. It learns from known notices, placed
 in lines of the documents, and from lines without one. A family stands only if its
 score reaches the confidence at which held-out examples were right, and if the
@@ -9,6 +10,8 @@ paragraph holds a known notice of that family; otherwise the licence is unknown.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -39,6 +42,8 @@ EXAMPLE_LINES = 4_000
 SURROUNDINGS = 12
 BITS = 16
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
+#: Lines over which a notice may be wrapped.
+WRAPPED_LINES = 3
 #: Share of held-out examples that must be right at the confidence asked for.
 PRECISION = 0.98
 
@@ -61,6 +66,40 @@ def paragraphs(documents: DataFrame) -> DataFrame:
     return lines.filter(F.col("text").rlike(r"\S"))
 
 
+def held_share(notice: str, words: Column, runs: Column) -> Column:
+    """The share of a notice's five-word runs that a text holds, given its words and runs."""
+    of_notice = _joined(words_of(F.lit(notice)), SHINGLE_WORDS)
+    # Notices under five words are one run that must stand in the text.
+    short = F.contains(F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")), F.concat(F.lit(" "), of_notice[0], F.lit(" "))).cast("double")
+    return short if len(notice.split()) < SHINGLE_WORDS else F.size(F.array_intersect(of_notice, runs)) / F.size(of_notice)
+
+
+def unwrapped_paragraphs(documents: DataFrame, notices: dict[str, list[str]]) -> DataFrame:
+    """``paragraphs``, but a notice wrapped over lines is one, with the number of its first line."""
+    texts = [t for of_kind in notices.values() for t in of_kind]
+    # Each notice has one of these terms, so other texts need no search.
+    rare = {re.escape(max(re.findall(r"\w+", t.lower()), key=len)) for t in texts if not re.search(TERMS, t.lower())}
+    hint = "|".join([TERMS, *sorted(rare)])
+
+    def holds(text: Column) -> Column:
+        any_notice = lambda words: F.transform(F.array(_joined(words, SHINGLE_WORDS)), lambda runs: F.greatest(*(held_share(t, words, runs) for t in texts), F.lit(0.0)) >= SIMILARITY)[0]
+        return F.when(F.lower(text).rlike(hint), F.transform(F.array(words_of(text)), any_notice)[0]).otherwise(False)
+
+    from_line = lambda i, n: F.array_join(F.slice("lines", i + 1, n), "\n")
+    at = lambda flags, i: F.coalesce(F.get(flags, i), F.lit(False))
+    split = documents.select(F.col("doc_id").cast("long"), F.split("text", "\n").alias("lines"), F.lower("text").rlike(hint).alias("hinted"))
+    for n in range(1, WRAPPED_LINES + 1):
+        split = split.withColumn(f"holds_{n}", F.when(F.col("hinted"), F.transform("lines", lambda _, i: holds(from_line(i, n)))))
+    # A notice takes n lines if neither the first nor the last of them can be spared.
+    takes = lambda i, n: at(f"holds_{n}", i) & ~at(f"holds_{n - 1}", i) & ~at(f"holds_{n - 1}", i + 1)
+    length = lambda i: F.coalesce(*(F.when(takes(i, n), n) for n in range(2, WRAPPED_LINES + 1)), F.lit(1))
+    split = split.withColumn("lengths", F.when(F.col("hinted"), F.transform("lines", lambda _, i: length(i))))
+    inside = lambda i: F.greatest(F.lit(False), *(F.coalesce(F.get("lengths", i - k), F.lit(1)) > k for k in range(1, WRAPPED_LINES)))
+    whole = lambda line, i: F.when(F.get("lengths", i) > 1, from_line(i, F.get("lengths", i))).when(~at("holds_1", i) & inside(i), "").otherwise(line)
+    lines = F.when(F.col("hinted"), F.transform("lines", whole)).otherwise(F.col("lines"))
+    return split.select("doc_id", F.posexplode(lines).alias("paragraph", "text")).filter(F.col("text").rlike(r"\S"))
+
+
 def with_terms(rows: DataFrame) -> DataFrame:
     """Adds hashed counts of the words and pairs of words of ``text``."""
     terms = F.transform(F.array(words_of(F.col("text"))), lambda w: F.concat(w, _joined(w, 2)))[0]
@@ -125,15 +164,8 @@ def find_licences(documents: DataFrame, notices: dict[str, list[str]] = NOTICES)
     lines = paragraphs(documents)
     model, least = fit_classifier(training_examples(lines, notices), kinds)
     runs = _joined(words_of(F.col("text")), SHINGLE_WORDS)
-    found = _classified(model, kinds, lines).filter(F.col("kind") != NONE).withColumn("runs", runs)
-
-    def held(notice: str) -> Column:
-        of_notice = _joined(words_of(F.lit(notice)), SHINGLE_WORDS)
-        # Notices under five words are one run that must stand in the text.
-        short = F.contains(F.concat(F.lit(" "), F.array_join(words_of(F.col("text")), " "), F.lit(" ")), F.concat(F.lit(" "), of_notice[0], F.lit(" "))).cast("double")
-        return short if len(notice.split()) < SHINGLE_WORDS else F.size(F.array_intersect(of_notice, "runs")) / F.size(of_notice)
-
-    best = lambda texts: F.greatest(*map(held, texts), F.lit(0.0))
+    found = _classified(model, kinds, unwrapped_paragraphs(documents, notices)).filter(F.col("kind") != NONE).withColumn("runs", runs)
+    best = lambda texts: F.greatest(*(held_share(t, words_of(F.col("text")), F.col("runs")) for t in texts), F.lit(0.0))
     similarity = F.coalesce(*(F.when(F.col("kind") == kind, best(texts)) for kind, texts in notices.items()))
     confirmed = (F.col("confidence") >= least) & (F.col("similarity") >= SIMILARITY)
     return found.withColumn("similarity", similarity).select(

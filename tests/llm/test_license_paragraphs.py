@@ -17,6 +17,13 @@ CASES = {
 }
 
 
+WRAPPED = {
+    "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files": "MIT",
+    "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions": "BSD",
+    " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License": "GPL",
+}
+
+
 def test_families_and_unknown(spark):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdefghilmnoprstu", k=rng.randrange(2, 9))) for _ in range(400)]
@@ -28,6 +35,9 @@ def test_families_and_unknown(spark):
             lines[2] = notice
             truth[k, 2] = kind
         rows.append((k, "\n".join(lines), "x", 1))
+    for k, (notice, kind) in enumerate(WRAPPED.items(), 1000):
+        rows.append((k, f"{' '.join(words[:9])}\n{notice}\n{' '.join(words[9:20])}", "x", 1))
+        truth[k, 1] = kind
     rows += [(900, None, "x", 1), (901, " \n ", "x", 1), (None, "plain words", None, None)]
     table = spark.createDataFrame(rows, SCHEMA)
     found = {(r.doc_id, r.paragraph): r.licence for r in find_licences(table).collect()}
