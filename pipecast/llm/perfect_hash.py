@@ -22,7 +22,7 @@ def hashes(terms: list[bytes]) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(t, 42) for t in terms), np.uint64, len(terms))
 
 
-def _places(hashed: np.ndarray, level: int, size: int) -> np.ndarray:
+def places(hashed: np.ndarray, level: int, size: int) -> np.ndarray:
     """Which of ``size`` bits each hash picks on a level."""
     mixed = hashed + np.uint64((level + 1) * 0x9E3779B97F4A7C15 % 2**64)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
@@ -49,7 +49,7 @@ class PerfectHash:
         left, hashed = np.arange(len(terms)), hashes(terms)
         while len(left) and len(rows) < LEVELS:
             size = 64 * -(-len(left) * 3 // 128)
-            at = _places(hashed[left], len(rows), size)
+            at = places(hashed[left], len(rows), size)
             alone = np.bincount(at, minlength=size)[at] == 1
             row = np.zeros(size, np.uint8)
             row[at[alone]] = 1
@@ -65,7 +65,7 @@ class PerfectHash:
         found = np.full(len(terms), -1, np.int64)
         left, first = np.arange(len(terms)), 0
         for level, words in enumerate(self.level_words):
-            at = _places(hashed[left], level, 64 * words)
+            at = places(hashed[left], level, 64 * words)
             word, bit = self.words[first + (at >> 6)], (at & 63).astype(np.uint64)
             hit = (word >> bit) & np.uint64(1) == 1
             below = np.bitwise_count(word & ((np.uint64(1) << bit) - np.uint64(1)))
