@@ -181,7 +181,7 @@ def cost_of_sale_table(
     spark: SparkSession, folder: str, billing_type: str = CONTABLE,
     as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    return ft.cost_of_sale_table(events(spark, folder, billing_type, as_of, rules))
+    return ft.cost_of_sale_table(events(spark, folder, billing_type, as_of, rules), rules)
 
 
 def low_probability_forecast(
@@ -189,7 +189,7 @@ def low_probability_forecast(
     as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     # the events feed both the forecast and the cost table: compute them once
-    return ft.low_probability_forecast(materialize(events(spark, folder, billing_type, as_of, rules)))
+    return ft.low_probability_forecast(materialize(events(spark, folder, billing_type, as_of, rules)), rules)
 
 
 def table_kpis(

@@ -19,7 +19,7 @@ from pipecast.session import materialize
 def _forecast_parts(spark: SparkSession, folder: str, billing_type: str, as_of: dt.datetime, rules: Rules):
     # the events feed several tables: compute them once
     evs = materialize(pf.events(spark, folder, billing_type, as_of, rules))
-    return ft.forecast_table(evs), ft.cost_of_sale_table(evs), ft.low_probability_forecast(evs)
+    return ft.forecast_table(evs), ft.cost_of_sale_table(evs, rules), ft.low_probability_forecast(evs, rules)
 
 
 def report_sources(

@@ -21,7 +21,7 @@ def test_forecast_run_writes_every_table(spark, small_dir):
     table = forecast_run(spark, small_dir, out_dir=out)
     assert _tables(out) == sorted([
         "billing_events", "cost_of_sale_table", "forecast_summary", "forecast_table", "history_snapshot",
-        "load_record", "loads", "low_probability_forecast", "processing_summary", "validation_warnings",
+        "load_lines", "load_record", "loads", "low_probability_forecast", "processing_summary", "validation_warnings",
     ])
     assert table.count() > 0
 
@@ -38,15 +38,27 @@ def test_history_continues_from_load_to_load(spark):
     folder = build_folder()[0]
     out = tempfile.mkdtemp(prefix="loads-")
     first = sorted(map(tuple, history_upsert(spark, folder, out_dir=out).collect()))
-    again = sorted(map(tuple, history_upsert(spark, folder, out_dir=out, load_seq=1).collect()))
+    again = sorted(map(tuple, history_upsert(spark, folder, out_dir=out).collect()))
     assert first == again
-    history_upsert(spark, folder, out_dir=out)
+    assert spark.read.parquet(f"{out}/load_record").first().load_seq == 1
+    # The same folder with one line less is another load.
+    other = tempfile.mkdtemp(prefix="later-")
+    for table in ("pipeline_rows", "client_history"):
+        rows = spark.read.parquet(f"{folder}/{table}.parquet")
+        (rows.where("opportunity_name not like '%P6'") if table == "pipeline_rows" else rows).write.parquet(f"{other}/{table}.parquet")
+    history_upsert(spark, other, out_dir=out)
     record = spark.read.parquet(f"{out}/load_record").first()
     stored = spark.read.parquet(f"{out}/loads")
     assert record.load_seq == 2 and record.rows_written == stored.where("load_seq = 2").count() > 0
     snapshot = spark.read.parquet(f"{out}/history_snapshot")
-    # Keys that only the delivered history has keep its number.
-    assert {r.load_seq for r in snapshot.select("load_seq").distinct().collect()} == {0, 2}
+    # Keys that only the delivered history or the first load has keep its number.
+    assert {r.load_seq for r in snapshot.select("load_seq").distinct().collect()} == {0, 1, 2}
+    # The first load once more takes nothing from the second one.
+    kept = sorted(map(tuple, snapshot.drop("from_this_load").collect()), key=str)
+    history_upsert(spark, folder, out_dir=out)
+    after = spark.read.parquet(f"{out}/history_snapshot").drop("from_this_load", "created_at", "load_row")
+    assert sorted(map(tuple, after.collect()), key=str) == sorted(
+        (tuple(v for c, v in zip(snapshot.columns, r) if c not in ("created_at", "load_row")) for r in kept), key=str)
 
 
 def test_history_upsert_is_repeatable(spark, small_dir):
