@@ -232,40 +232,48 @@ def complete_lines(lines: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT
     and is stored first: both sides of its join are then plain shuffles, so
     adaptive execution can split the lines of a hot client.
     """
-    # One aggregate over (client, terms) and one window per client give both the
-    # modal terms and the client's overall lead-time sum (used for amount 0).
-    per_terms = snapshot.groupBy("client_name", "payment_terms").agg(
+    per_client = usual_terms(terms_figures(snapshot, ["client_name"]), ["client_name"]).drop("n_known")
+    key = list(key)
+    queries = lines.where(F.col("lead_time").isNull() & (F.col("amount") > 0)).select(*key, "client_name", "amount")
+    band = band_lead_time_sums(queries, snapshot, rules, key)
+    # stored first: both sides of the join are then plain shuffles, and a hot client can be split
+    joined = lines.join(band, key, "left").join(materialize(per_client), "client_name", "left")
+    return fill_gaps(joined, lines.columns, rules)
+
+
+def terms_figures(snapshot: DataFrame, of: list[str]) -> DataFrame:
+    """Per group and payment terms: rows, latest close date, lead-time sum and count."""
+    return snapshot.groupBy(*of, "payment_terms").agg(
         F.count(F.lit(1)).alias("n"),
         F.max("close_date").alias("last_close"),
         F.sum("lead_time").alias("s"),
         F.count("lead_time").alias("c"),
     )
-    w = Window.partitionBy("client_name")
+
+
+def usual_terms(figures: DataFrame, of: list[str]) -> DataFrame:
+    """Per group its most frequent terms, its overall lead-time sum (used for amount 0)
+    and its number of rows, in one window over the terms' figures."""
+    w = Window.partitionBy(*of)
     pick = w.orderBy(has_terms().desc(), F.desc("n"), F.desc("last_close"), F.asc("payment_terms"))
-    per_client = (
-        per_terms.select(
-            "client_name",
-            F.when(has_terms(), F.col("payment_terms")).alias("hist_terms"),
-            F.sum("s").over(w).alias("all_lt_sum"),
-            F.sum("c").over(w).alias("all_lt_count"),
-            F.row_number().over(pick).alias("_rank"),
-        )
-        .where("_rank = 1")
-        .drop("_rank")
+    ranked = figures.select(
+        *of,
+        F.when(has_terms(), F.col("payment_terms")).alias("hist_terms"),
+        F.sum("s").over(w).alias("all_lt_sum"),
+        F.sum("c").over(w).alias("all_lt_count"),
+        F.sum("n").over(w).alias("n_known"),
+        F.row_number().over(pick).alias("_rank"),
     )
+    return ranked.where("_rank = 1").drop("_rank")
 
-    key = list(key)
-    queries = lines.where(F.col("lead_time").isNull() & (F.col("amount") > 0)).select(*key, "client_name", "amount")
-    band = band_lead_time_sums(queries, snapshot, rules, key)
 
+def fill_gaps(joined: DataFrame, columns: list[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The completed ``columns`` of lines that are joined with their client's
+    ``usual_terms`` and with the ``band_lead_time_sums`` of their amount."""
     amount = F.col("amount")
     hist_sum = F.when(amount == 0, F.col("all_lt_sum")).when(amount > 0, F.col("band_sum"))
     hist_count = F.when(amount == 0, F.col("all_lt_count")).when(amount > 0, F.col("band_count"))
-    joined = (
-        lines.join(band, key, "left")
-        .join(materialize(per_client), "client_name", "left")
-        .select("*", F.when(hist_count > 0, hist_sum / hist_count).alias("_hist_mean"))
-    )
+    joined = joined.select("*", F.when(hist_count > 0, hist_sum / hist_count).alias("_hist_mean"))
 
     terms_missing = F.col("payment_terms").isNull() | (F.col("payment_terms") == "")
     terms = (
@@ -288,7 +296,7 @@ def complete_lines(lines: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT
     )
 
     out_cols = []
-    for c in lines.columns:
+    for c in columns:
         if c == "payment_terms":
             out_cols += [terms.alias("payment_terms"), terms_source.alias("payment_terms_source")]
         elif c == "lead_time":

@@ -20,6 +20,7 @@ from pipecast.operators import analysis as an
 from pipecast.operators import events as ev
 from pipecast.operators import forecast_tables as ft
 from pipecast.operators import history as hist
+from pipecast.operators import known_history as kh
 from pipecast.operators import quality as qu
 from pipecast.operators import ranges as rg
 from pipecast.operators import standardize as std
@@ -102,6 +103,17 @@ def funnel_rows_completed(spark: SparkSession, folder: str, as_of: dt.datetime =
     return completed(spark, folder, as_of).select(*COMPLETED_COLUMNS)
 
 
+def funnel_rows_completed_as_known(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Funnel lines completed from what the client history held when their file was
+    uploaded, for look-backs that know nothing of later loads."""
+    uploads = src.upload_files(spark, folder).select("file_id", F.col("uploaded_at").alias("known_at"))
+    lines = standardized(spark, folder, None, rules).join(uploads, "file_id")
+    done = kh.complete_as_known(lines, src.client_history(spark, folder), rules)
+    return done.select(
+        "file_id", "row_idx", "client_name", "lead_time", "lead_time_source", "payment_terms", "payment_terms_source", "n_known"
+    )
+
+
 def valid_opportunities(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The forecastable lines."""
     return valid(spark, folder, as_of)
