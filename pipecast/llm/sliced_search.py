@@ -38,6 +38,8 @@ BITS, HASHES = 10, 4
 BLOCK_DOCUMENTS, BLOCK_BITS, HELD = 2_048, 1 << 26, 1 << 22
 #: Queries and their words that are searched together, on average.
 QUERIES, QUERY_TERMS = 256, 1 << 16
+#: Up to so many pairs of query and document go to all tasks, some 30 MB; more are shuffled with the documents.
+SENT_PAIRS = 1_000_000
 
 
 def term_index(rows: DataFrame, id_column: str) -> DataFrame:
@@ -137,11 +139,14 @@ class Queries:
 
     def _bounds(self, corpus: Corpus, sizes: np.ndarray, slices: np.ndarray) -> np.ndarray:
         worth = np.zeros((len(self.hashed), len(sizes)))
-        below = 0
+        held, below = np.full((len(self.hashed), slices.shape[1]), 255, np.uint8), 0
         for step, most in enumerate([*(s - 1 for s in STEPS[1:]), None]):
             up_to = corpus.impact(most, sizes) if most else 1_000_000
-            held = reduce(np.bitwise_and, (slices[places(self.hashed, step * HASHES + k, len(slices))] for k in range(HASHES)))
+            # Only words that reach a step can reach the next one.
             some = np.flatnonzero(held.any(axis=1))
+            if not len(some):
+                break
+            held[some] = reduce(np.bitwise_and, (slices[places(self.hashed[some], step * HASHES + k, len(slices))] for k in range(HASHES)), held[some])
             worth[some] += np.unpackbits(held[some], axis=1, count=len(sizes), bitorder="little") * (up_to - below)
             below = up_to
         return np.stack([weights @ worth[terms] for terms, weights in self.terms])
@@ -196,7 +201,9 @@ def _scored(candidates: DataFrame, index: DataFrame, shared, corpus: Corpus) ->
             kinds = [pa.int64(), pa.int64(), batch.schema.field("id").type, pa.int64()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["query", "row", "id", "score"])
 
+    candidates = staged(candidates, "search-candidates")
     asked = candidates.groupBy("row").agg(F.collect_list("query").alias("queries"))
+    asked = F.broadcast(asked) if candidates.count() <= SENT_PAIRS else asked
     return index.join(asked, "row").mapInArrow(run, f"query long, row long, id {kind}, score long")
 
 

@@ -48,6 +48,7 @@ def test_against_all_scores(spark, monkeypatch):
     tables = spark.createDataFrame(documents, DOCUMENTS), spark.createDataFrame(items, ITEMS)
     key = lambda row: tuple((v is not None, v or 0) for v in row)
     for options in ({}, {"wanted": 3, "probes": 1, "together": 8}):
+        monkeypatch.setattr(sliced_search, "SENT_PAIRS", 10**6 if not options else 0)
         got = sliced_search.search(*tables, **options)
         assert got.columns == ["item_id", "rank", "doc_id", "score"]
         assert sorted((tuple(r) for r in got.collect()), key=key) == sorted(expected(documents, items, options.get("wanted", 10)), key=key)
