@@ -57,11 +57,11 @@ SUMMARY_WORDS = r"(?i)subtotal|sum|avg|count|total|average"
 def _norm_sql(x: str) -> str:
     """Comparison form of a header text: lower case, trimmed, punctuation dropped, spaces squashed.
 
-    A space before dropped punctuation stays, so that 'PIA %' (a share) differs
-    from 'PIA' (the advance itself)."""
-    t = f"regexp_replace(lower({x}), r'(?U)^\\s+|\\s+$', '')"
+    'PIA %' is a share and must not pass for 'PIA', the advance itself."""
+    t = f"regexp_replace(lower({x}), r'(?U)\\bpia\\s*%', 'pia share')"
     t = f"regexp_replace({t}, r'(?U)[^\\w\\s]', '')"
-    return f"regexp_replace({t}, r'(?U)\\s+', ' ')"
+    t = f"regexp_replace({t}, r'(?U)\\s+', ' ')"
+    return f"trim({t})"
 
 
 def normalize_header_text(c: str) -> Column:

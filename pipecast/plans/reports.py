@@ -12,6 +12,7 @@ from pipecast.operators import forecast_tables as ft
 from pipecast.operators import reports as rp
 from pipecast.plans import backlog as pb
 from pipecast.plans import forecast as pf
+from pipecast.plans.output import run_dir, write_csv, write_table
 from pipecast.rules import CONTABLE, DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from pipecast.session import materialize
 
@@ -22,14 +23,20 @@ def _forecast_parts(spark: SparkSession, folder: str, billing_type: str, as_of:
     return ft.forecast_table(evs), ft.cost_of_sale_table(evs, rules), ft.low_probability_forecast(evs, rules)
 
 
+def _backlog_parts(spark: SparkSession, folder: str, billing_type: str):
+    """The backlog's billing, and its cost, which always follows accrual billing."""
+    accrual = materialize(pb.combined(spark, folder, CONTABLE))
+    billing = accrual if billing_type == CONTABLE else pb.combined(spark, folder, billing_type)
+    return billing, bl.cost_last_month(accrual)
+
+
 def report_sources(
     spark: SparkSession, folder: str, billing_type: str = CONTABLE,
     as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The six measures of the consolidated report as tagged long rows."""
     table, cost, low = _forecast_parts(spark, folder, billing_type, as_of, rules)
-    kpi = pb.combined(spark, folder, billing_type)
-    kpi_cost = bl.cost_last_month(pb.combined(spark, folder, CONTABLE))
+    kpi, kpi_cost = _backlog_parts(spark, folder, billing_type)
     low_cost = low.select("opportunity_name", "bu", "company", "cost_month", "cost_of_sale").dropDuplicates(
         ["opportunity_name", "bu"]
     )
@@ -47,7 +54,7 @@ def report_sources(
     return out
 
 
-def consolidated_report(
+def report(
     spark: SparkSession, folder: str, billing_type: str = CONTABLE,
     as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
@@ -57,13 +64,30 @@ def consolidated_report(
     return rp.consolidated_report(materialize(sources.groupBy("measure", "bu", "company", "month_start").agg(F.sum("value").alias("value"))))
 
 
+def write_report(rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write a report's long form and its 84-row sheet below ``out``; return both."""
+    rows = write_table(rows, f"{out}/long")
+    # one entry per calendar month with data
+    months = [r["month_start"] for r in rows.select("month_start").distinct().orderBy("month_start").collect()]
+    sheet = rp.report_sheet(rows, months)
+    write_csv(sheet.drop("row_order"), f"{out}/sheet")
+    return rows, sheet
+
+
+def consolidated_report(
+    spark: SparkSession, folder: str, billing_type: str = CONTABLE,
+    as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES, out_dir: str | None = None,
+) -> DataFrame:
+    """The report in long form, written with its sheet of one column per month."""
+    return write_report(report(spark, folder, billing_type, as_of, rules), run_dir(spark, "consolidated_report", out_dir))[0]
+
+
 def category_totals(
     spark: SparkSession, folder: str, billing_type: str = CONTABLE,
     as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     table, cost, _ = _forecast_parts(spark, folder, billing_type, as_of, rules)
-    kpi = pb.combined(spark, folder, billing_type)
-    kpi_cost = bl.cost_last_month(pb.combined(spark, folder, CONTABLE))
+    kpi, kpi_cost = _backlog_parts(spark, folder, billing_type)
 
     def tag(df, category, source, month, value):
         return df.select(

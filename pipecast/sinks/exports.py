@@ -4,6 +4,7 @@ output folder; numbers are rounded half up on their decimal value."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,10 @@ from pipecast.functions.dates import month_label
 from pipecast.functions.numbers import round_half_up
 from pipecast.operators import analysis as an
 from pipecast.operators import forecast_tables as ft
-from pipecast.operators import reports as rp
 from pipecast.plans import forecast as pf
 from pipecast.plans import reports as prp
 from pipecast.plans.output import run_dir, write_csv
-from pipecast.rules import CONTABLE
+from pipecast.rules import CONTABLE, DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from pipecast.session import materialize
 
 log = logging.getLogger(__name__)
@@ -36,13 +36,13 @@ def _rounded(df: DataFrame, digits: int = 2) -> DataFrame:
     return df.select(*cols)
 
 
-def forecast_export(spark: SparkSession, folder: str, billing_type: str = CONTABLE,
-                    out_dir: str | None = None) -> DataFrame:
+def forecast_export(spark: SparkSession, folder: str, billing_type: str = CONTABLE, as_of: dt.datetime = DEFAULT_AS_OF,
+                    rules: Rules = DEFAULT_RULES, out_dir: str | None = None) -> DataFrame:
     """Write the five parts of the forecast workbook under one folder
     (Forecast, Detalles_Eventos, Resumen_Ejecutivo, Distribucion_Mensual,
     Distribucion_BU); return the BU distribution part."""
     out = run_dir(spark, "forecast_export", out_dir)
-    events = materialize(pf.events(spark, folder, billing_type))
+    events = materialize(pf.events(spark, folder, billing_type, as_of, rules))
     bu = ft.bu_distribution(events).select(
         "bu", round_half_up("total_adjusted", 2).alias("amount"), round_half_up("share_pct", 1).alias("share_pct")
     )
@@ -58,11 +58,11 @@ def forecast_export(spark: SparkSession, folder: str, billing_type: str = CONTAB
     return bu
 
 
-def forecast_csv_export(spark: SparkSession, folder: str, billing_type: str = CONTABLE,
-                        out_dir: str | None = None) -> DataFrame:
+def forecast_csv_export(spark: SparkSession, folder: str, billing_type: str = CONTABLE, as_of: dt.datetime = DEFAULT_AS_OF,
+                        rules: Rules = DEFAULT_RULES, out_dir: str | None = None) -> DataFrame:
     """Forecast table as CSV with a header, amounts rounded to cents."""
     out = run_dir(spark, "forecast_csv_export", out_dir)
-    table = pf.forecast_table(spark, folder, billing_type)
+    table = pf.forecast_table(spark, folder, billing_type, as_of, rules)
     rows = table.select(
         "opportunity_name", "bu", "company", "month_start", month_label("month_start").alias("month_label"),
         round_half_up("amount", 2).alias("amount"), round_half_up("row_total", 2).alias("row_total"),
@@ -76,25 +76,19 @@ def forecast_csv_export(spark: SparkSession, folder: str, billing_type: str = CO
 
 def filtered_table_export(spark: SparkSession, folder: str, company: str = "Todas", bu: str = "Todas",
                           stage: str = "Todas", month_label: str = "Todos", billing_type: str = CONTABLE,
-                          out_dir: str | None = None) -> DataFrame:
+                          as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES, out_dir: str | None = None) -> DataFrame:
     """Event details filtered by company, BU, stage and month ('Todas' / 'Todos'
     mean no filter), written as CSV with a header."""
     out = run_dir(spark, "filtered_table_export", out_dir)
-    details = pf.event_details(spark, folder, billing_type)
+    details = pf.event_details(spark, folder, billing_type, as_of, rules)
     rows = an.filter_details(details, company=company, bu=bu, stage=stage, month_label=month_label)
     write_csv(rows, f"{out}/events")
     return rows
 
 
-def consolidated_report_export(spark: SparkSession, folder: str, billing_type: str = CONTABLE,
-                               out_dir: str | None = None) -> DataFrame:
+def consolidated_report_export(spark: SparkSession, folder: str, billing_type: str = CONTABLE, as_of: dt.datetime = DEFAULT_AS_OF,
+                               rules: Rules = DEFAULT_RULES, out_dir: str | None = None) -> DataFrame:
     """Write the consolidated report in long form and as its 84-row sheet with
     one column per month in calendar order; return the sheet."""
     out = run_dir(spark, "consolidated_report_export", out_dir)
-    report = materialize(prp.consolidated_report(spark, folder, billing_type))
-    report.write.mode("overwrite").parquet(f"{out}/long")
-    # the month list is small (one entry per calendar month with data)
-    months = [r["month_start"] for r in report.select("month_start").distinct().orderBy("month_start").collect()]
-    sheet = rp.report_sheet(report, months)
-    write_csv(sheet.drop("row_order"), f"{out}/sheet")
-    return sheet
+    return prp.write_report(prp.report(spark, folder, billing_type, as_of, rules), out)[1]

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from pipecast.operators.backlog_sheets import backlog_sheet_rows
+from pipecast.operators.sheets import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, column_map
 from pipecast.operators.sheet_fields import field_positions, located_headers, located_lines
 from pipecast.plans.sheets import funnel_sheets_forecast, sheet_ingest_report
 
@@ -81,3 +82,18 @@ def test_backlog_headings_in_any_order(spark):
         ("LLC", 2, 3, "Q-1", "Pending", "7", None, "b", "FCT", None, None, None),
         ("SAPI", 1, 1, "P-1", None, " 10 ", "0.5", "1/2/2026", "ICT", None, None, None),
     ]
+
+
+def test_every_accepted_heading_is_found(spark):
+    """Each accepted text by itself, as written, in capitals and with an arrow."""
+    accepted = [(column, text) for column, texts in REQUIRED_COLUMNS + OPTIONAL_COLUMNS for text in (column, *texts)]
+    shown = [(column, show(text)) for column, text in accepted for show in (str, str.upper, " {}  ▼".format)]
+    headers = spark.createDataFrame([(k, "s", [text]) for k, (_, text) in enumerate(shown)], "file_id long, sheet string, header_cells array<string>")
+    found = {(r.file_id, r.column) for r in column_map(headers).where("source_index = 0").collect()}
+    assert [text for k, (column, text) in enumerate(shown) if (k, column) not in found] == []
+
+
+def test_share_of_advance_is_no_advance(spark):
+    headers = spark.createDataFrame([(1, "s", ["PIA %"]), (2, "s", ["PIA%", "PIA"])], "file_id long, sheet string, header_cells array<string>")
+    advance = column_map(headers).where("column = 'Paid in Advance'").collect()
+    assert {r.file_id: r.source_index for r in advance} == {1: None, 2: 1}
