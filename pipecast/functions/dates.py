@@ -23,6 +23,7 @@ FUNNEL_DATE_FORMATS = ("d/M/yyyy", "yyyy-M-d", "M/d/yyyy", "yyyy-M-d H:m:s")
 VALIDATION_DATE_FORMATS = ("d/M/yyyy", "yyyy-M-d", "M/d/yyyy")
 # Backlog sheets are read day first.
 DAY_FIRST_FORMATS = ("d/M/yyyy", "yyyy-M-d", "yyyy-M-d H:m:s")
+MONTH_FIRST_FORMATS = ("M/d/yyyy", "yyyy-M-d", "yyyy-M-d H:m:s")
 
 
 def _sql_of(c) -> str:

@@ -19,8 +19,9 @@ from pipecast.rules import DEFAULT_RULES, UNCLASSIFIED_COMPANY, Rules
 PROJECT = ("opportunity_name", "bu")
 
 
-def event_order() -> list[Column]:
-    return [F.col("file_id"), F.col("row_idx"), F.col("stage_ord")]
+def event_order(events: DataFrame) -> list[Column]:
+    """Order of events; those read from sheets also have the sheet of their line."""
+    return [F.col(c) for c in ("file_id", "sheet", "row_idx", "stage_ord") if c in events.columns]
 
 
 def forecast_summary(events: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def monthly_distribution(events: DataFrame) -> DataFrame:
 def forecast_table(events: DataFrame) -> DataFrame:
     """Weighted amount per (opportunity_name, bu, month_start) with the group's
     company (of its first event) and the group's total over all months."""
-    first = F.min(F.struct(*event_order(), F.col("company"))).alias("_first")
+    first = F.min(F.struct(*event_order(events), F.col("company"))).alias("_first")
     per_month = events.groupBy(*PROJECT, "month_start").agg(F.sum("amount_adjusted").alias("amount"), first)
     w = Window.partitionBy(*PROJECT)
     return per_month.select(
@@ -90,7 +91,7 @@ def cost_of_sale_table(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     """Per project: weighted amount, weighted margin of the first event and the
     cost of sale, placed in the month of the project's latest event."""
     params = EventParams.of(rules)
-    first = F.min(F.struct(*event_order(), "gross_margin", "probability", "company")).alias("_first")
+    first = F.min(F.struct(*event_order(events), "gross_margin", "probability", "company")).alias("_first")
     # latest event date; ties go to the earliest event in event order
     latest = F.max(
         F.struct(

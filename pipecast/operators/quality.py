@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipecast.functions.numbers import safe_ratio
+from pipecast.functions.numbers import nan_to_null, plain_decimal, safe_ratio
+from pipecast.functions.text import is_blank
 
 REQUIRED_FUNNEL_COLUMNS = (
     "opportunity_name", "bu", "amount", "close_date", "lead_time", "payment_terms", "probability", "paid_in_advance",
@@ -39,6 +40,27 @@ def required_column_profile(lines: DataFrame, columns=REQUIRED_FUNNEL_COLUMNS) -
     )
 
 
+def column_totals(df: DataFrame, columns) -> DataFrame:
+    """Per file and column: total, average and number of the numbers, and how many texts are none.
+
+    Texts are read as plain decimals; NaN counts as null. One pass, one row per cell only
+    within the aggregation.
+    """
+    types = dict(df.dtypes)
+
+    def entry(c: str):
+        is_text = types[c] == "string"
+        number = plain_decimal(c) if is_text else nan_to_null(F.col(c).cast("double"))
+        unread = number.isNull() & ~is_blank(c) if is_text else F.lit(False)
+        return F.struct(F.lit(c).alias("column_name"), number.alias("number"), unread.alias("unread"))
+
+    cells = df.select("file_id", F.inline(F.array(*map(entry, columns))))
+    return cells.groupBy("file_id", "column_name").agg(
+        F.coalesce(F.sum("number"), F.lit(0.0)).alias("total"), F.avg("number").alias("average"),
+        F.count("number").alias("n_numbers"), F.count_if("unread").alias("n_unread"),
+    )
+
+
 # Columns whose approximate distinct count is at most this are recounted exactly.
 EXACT_RECOUNT_LIMIT = 2000
 # HyperLogLog sketch size (2^14 buckets: about 0.8 % relative standard error).

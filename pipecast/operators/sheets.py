@@ -121,7 +121,7 @@ def heading_named(header: str, name: str) -> Column:
 
 
 # Further fields of a line, by the exact heading that sheets with them use.
-EXTRA_FIELDS = (("invoice_date", "Invoice Date"), ("sat_date", "SAT Date"), ("region", "Region"))
+EXTRA_FIELDS = (("invoice_date", "Invoice Date"), ("sat_date", "SAT Date"), ("region", "Region"), ("gross_margin", "Gross Margin"))
 
 
 def sheet_lines(cells: DataFrame, headers: DataFrame, extra: tuple = ()) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pipecast.operators import admission as adm
 from pipecast.operators import backlog as bl
+from pipecast.operators import backlog_sheets as bs
 from pipecast.plans.output import run_dir, write_table
 from pipecast.rules import CONTABLE, FINANCIERA
 from pipecast.sources import tables as src
+from pipecast.sources.sheet_csv import grids_of_dumps
 
 
 def _sapi_rows(spark: SparkSession, folder: str, admitted: DataFrame | None = None) -> DataFrame:
@@ -47,10 +49,22 @@ def llc_backlog_billing(spark: SparkSession, folder: str, billing_type: str = CO
 
 def combined(spark: SparkSession, folder: str, billing_type: str = CONTABLE, admitted: DataFrame | None = None) -> DataFrame:
     """Both backlog feeds as (company, project, month_start, amount, bu, customer, total_po, cost)."""
-    sapi = bl.sapi_clean(_sapi_rows(spark, folder, admitted))
+    return billing_of(_sapi_rows(spark, folder, admitted), _llc_rows(spark, folder, admitted), billing_type)
+
+
+def billing_of(sapi_rows: DataFrame, llc_rows: DataFrame, billing_type: str = CONTABLE) -> DataFrame:
+    sapi = bl.sapi_clean(sapi_rows)
     sapi_b = bl.sapi_billing_financial(sapi) if billing_type == FINANCIERA else bl.sapi_billing(sapi)
-    llc_b = bl.llc_billing(bl.llc_clean(_llc_rows(spark, folder, admitted)), billing_type)
-    return bl.combined_billing(sapi_b, llc_b)
+    return bl.combined_billing(sapi_b, bl.llc_billing(bl.llc_clean(llc_rows), billing_type))
+
+
+def backlog_sheets_billing(spark: SparkSession, folder: str, billing_type: str = CONTABLE, out_dir: str | None = None) -> DataFrame:
+    """Both companies' backlog billing straight from their raw sheets. Sheets without a
+    column of billing dates bill nothing and are listed in a table."""
+    out = run_dir(spark, "backlog_sheets_billing", out_dir)
+    grids = grids_of_dumps(src.read_table(spark, folder, "sheet_dumps"))
+    write_table(bs.undated_sheets(grids), f"{out}/undated_sheets")
+    return billing_of(*bs.as_backlog_tables(bs.backlog_sheet_rows(grids)), billing_type)
 
 
 def backlog_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ lazy DataFrame; nothing is collected. The chain is
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -390,6 +391,24 @@ def probability_mix(spark: SparkSession, folder: str) -> DataFrame:
     return qu.probability_mix(src.funnel_lines(spark, folder))
 
 
+#: The numeric columns of the tables of loaded files; some hold them as text.
+NUMERIC_COLUMNS = {
+    "pipeline_rows": ("amount", "gross_margin", "probability", "lead_time", "paid_in_advance"),
+    "sapi_backlog": ("total_po", "billing_pct", "cost_of_sale"),
+    "llc_backlog": ("invoice_amount", "quoted_cost"),
+}
+
+
+def column_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total and average of every numeric column of each loaded file, with the number of
+    cells that could not be read."""
+    parts = [
+        qu.column_totals(src.read_distinct(spark, folder, table), columns).select(F.lit(table).alias("table_name"), "*")
+        for table, columns in NUMERIC_COLUMNS.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 PROFILED_TABLES = ("pipeline_rows", "client_history", "sapi_backlog", "llc_backlog", "funnel_cells", "upload_files")
 
 

@@ -17,24 +17,24 @@ from pipecast.operators import standardize as std
 from pipecast.operators import validity as val
 from pipecast.operators.backlog_sheets import backlog_sheet_rows
 from pipecast.plans.output import run_dir, write_table
-from pipecast.rules import CONTABLE, DEFAULT_AS_OF, DEFAULT_RULES
+from pipecast.rules import CONTABLE, DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from pipecast.session import materialize
 from pipecast.sources import tables as src
 from pipecast.sources.sheet_csv import grids_of_dumps
 
 
-def _cells(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_grids(spark: SparkSession, folder: str) -> DataFrame:
     return src.read_table(spark, folder, "funnel_cells")
 
 
 def funnel_sheet_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Header row and cleaned header cells of every sheet (null when none is found)."""
-    return sh.primary_headers(_cells(spark, folder))
+    return sh.primary_headers(funnel_grids(spark, folder))
 
 
 def funnel_sheet_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Opportunity lines of the sheets with a recognised header."""
-    cells = _cells(spark, folder)
+    cells = funnel_grids(spark, folder)
     return sh.sheet_lines(cells, sh.primary_headers(cells))
 
 
@@ -47,7 +47,7 @@ def funnel_sheet_header_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Fallback header detection for sheets without a primary header: the best
     scoring of their first rows (score from matched required columns, column
     count and emptiness)."""
-    cells = _cells(spark, folder)
+    cells = funnel_grids(spark, folder)
     missing = sh.primary_headers(cells).where(F.col("header_row").isNull()).select(*sh.SHEET)
     return sh.header_scores(cells, missing)
 
@@ -68,7 +68,7 @@ def _all_headers(cells: DataFrame) -> DataFrame:
 def funnel_sheet_column_map(spark: SparkSession, folder: str) -> DataFrame:
     """Per sheet and wanted column, the source column chosen (exact, alias or
     substring match) or a missing mark for required columns without one."""
-    headers = materialize(_all_headers(_cells(spark, folder)))
+    headers = materialize(_all_headers(funnel_grids(spark, folder)))
     return sh.column_map(headers.select(*sh.SHEET, "header_cells")).join(
         headers.select(*sh.SHEET, "header_row", "method"), list(sh.SHEET)
     )
@@ -131,7 +131,7 @@ def funnel_sheet_ingest(spark: SparkSession, folder: str, out_dir: str | None =
     """
     out = run_dir(spark, "funnel_sheet_ingest", out_dir)
     files = adm.upload_admission(src.upload_files(spark, folder)).where(F.col("kind") == "pipeline_sheet")
-    cells = _cells(spark, folder)
+    cells = funnel_grids(spark, folder)
     admitted_cells = cells.join(files.where("admitted").select("file_id"), "file_id", "left_semi")
     # one row per sheet (and per sheet and wanted column): small, and read by every later step
     headers = materialize(_all_headers(admitted_cells))
@@ -180,24 +180,24 @@ def as_export_lines(lines: DataFrame) -> DataFrame:
     text, PIA converted to an amount, missing fields null."""
     units = sh.pia_units(lines).select(*sh.SHEET, "unit")
     amount = plain_decimal("amount")
-    absent = {c: F.lit(None).cast("string") for c in ("invoice_date", "sat_date", "region") if c not in lines.columns}
-    return lines.join(units, list(sh.SHEET), "left").withColumns({
-        **absent,
+    absent = {c: F.lit(None).cast("string") for c in ("invoice_date", "sat_date", "region", "gross_margin") if c not in lines.columns}
+    return lines.join(units, list(sh.SHEET), "left").withColumns(absent).withColumns({
         "amount": amount,
-        "gross_margin": F.lit(None).cast("double"),
+        "gross_margin": plain_decimal("gross_margin"),
         "probability": plain_decimal("probability"),
         "lead_time": plain_decimal("lead_time"),
         "paid_in_advance": sh.pia_as_amount(plain_decimal("pia"), amount, F.col("unit")),
     }).select(*EXPORT_COLUMNS)
 
 
-def _events_of_lines(spark: SparkSession, folder: str, lines: DataFrame, as_of: dt.datetime, billing_type: str) -> DataFrame:
+def events_of_lines(spark: SparkSession, folder: str, lines: DataFrame, as_of: dt.datetime, billing_type: str,
+                    rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Billing events of lines from several sheets."""
     # the cleaned lines feed the band sums and the lines themselves: compute them once
-    standardized = materialize(std.standardize_lines(lines, as_of, DEFAULT_RULES, extra=("sheet",)))
+    standardized = materialize(std.standardize_lines(lines, as_of, rules, extra=("sheet",)))
     snapshot = hist.history_snapshot(src.client_history(spark, folder))
-    done = hist.complete_lines(standardized, snapshot, DEFAULT_RULES, LINE_KEY)
-    return ev.explode_events(val.valid_opportunities(done, ("sheet",)), billing_type, keep=("sheet",))
+    done = hist.complete_lines(standardized, snapshot, rules, LINE_KEY)
+    return ev.explode_events(val.valid_opportunities(done, ("sheet",)), billing_type, ev.EventParams.of(rules), keep=("sheet",))
 
 
 def _monthly(events: DataFrame, *group: str) -> DataFrame:
@@ -211,7 +211,7 @@ def funnel_all_sources_forecast(spark: SparkSession, folder: str, as_of: dt.date
     """Monthly weighted forecast per company from sheet grids and flat exports together."""
     exports = src.funnel_lines(spark, folder).select(F.lit("").alias("sheet"), "*").select(*EXPORT_COLUMNS)
     lines = exports.unionByName(as_export_lines(funnel_sheet_lines(spark, folder)))
-    return _monthly(_events_of_lines(spark, folder, lines, as_of, billing_type), "company")
+    return _monthly(events_of_lines(spark, folder, lines, as_of, billing_type), "company")
 
 
 def _report_of(positions: DataFrame, lines: DataFrame) -> DataFrame:
@@ -226,7 +226,7 @@ def _report_of(positions: DataFrame, lines: DataFrame) -> DataFrame:
 def sheet_ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per sheet how its header was found, its number of lines, the fields it
     lacks and the unit of its advances."""
-    cells = _cells(spark, folder)
+    cells = funnel_grids(spark, folder)
     positions = materialize(sf.field_positions(materialize(sf.located_headers(cells))))
     return _report_of(positions, sf.located_lines(cells, positions))
 
@@ -236,13 +236,16 @@ def funnel_sheets_forecast(spark: SparkSession, folder: str, as_of: dt.datetime
     """Monthly weighted forecast per company and BU from the raw sheets alone,
     whatever their headings. Sheets that lack fields are set aside in a table
     that names them."""
-    out = run_dir(spark, "funnel_sheets_forecast", out_dir)
-    cells = _cells(spark, folder)
+    lines = complete_sheet_lines(funnel_grids(spark, folder), run_dir(spark, "funnel_sheets_forecast", out_dir))
+    return _monthly(events_of_lines(spark, folder, lines, as_of, billing_type), "company", "bu")
+
+
+def complete_sheet_lines(cells: DataFrame, out: str) -> DataFrame:
+    """Lines of the sheets that have all fields; the others are set aside below ``out``."""
     positions = materialize(sf.field_positions(materialize(sf.located_headers(cells))))
     lacking = F.size("missing_columns") > 0
     write_table(positions.where(lacking).select(*sh.SHEET, "header_method", "missing_columns"), f"{out}/set_aside")
-    lines = as_export_lines(sf.located_lines(cells, positions.where(~lacking)))
-    return _monthly(_events_of_lines(spark, folder, lines, as_of, billing_type), "company", "bu")
+    return as_export_lines(sf.located_lines(cells, positions.where(~lacking)))
 
 
 def sheet_csv_grids(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,8 +19,9 @@ def backlog_billing_stream(spark: SparkSession, folder: str, out_dir: str | None
     result table; progress is checkpointed under the run folder.
     """
     out = run_dir(spark, "backlog_billing_stream", out_dir)
-    sapi = bl.sapi_clean(read_stream(spark, folder, "sapi_backlog").dropDuplicates(["file_id", "row_idx"]), dedup=False)
-    llc = bl.llc_clean(read_stream(spark, folder, "llc_backlog").dropDuplicates(["file_id", "row_idx"]), dedup=False)
+    # Cleaned first: rows that bill nothing, such as closed projects, never enter the state.
+    sapi = bl.sapi_clean(read_stream(spark, folder, "sapi_backlog"), dedup=False).dropDuplicates(["file_id", "row_idx"])
+    llc = bl.llc_clean(read_stream(spark, folder, "llc_backlog"), dedup=False).dropDuplicates(["file_id", "row_idx"])
     rows = sapi.where(F.col("project_name").isNotNull()).select(
         F.lit("SAPI").alias("company"), "month_start", F.col("billing_amount").alias("amount")
     ).unionByName(
