@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipecast.operators import history as hist
+from pipecast.operators import spellings as sp
 from pipecast.rules import DEFAULT_RULES, Rules
 from pipecast.sources import tables as src
 
@@ -27,6 +28,12 @@ def client_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return hist.client_profiles(history_snapshot(spark, folder))
 
 
+def client_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients that stand in the history under several spellings, each with its group."""
+    names = history_snapshot(spark, folder).groupBy("client_name").agg(F.count(F.lit(1)).alias("n"))
+    return sp.spelling_groups(names)
+
+
 def amount_band_label(rules: Rules = DEFAULT_RULES):
     """Label of the amount band a history amount falls in; null outside the bands."""
     a = F.col("amount")
