@@ -2,10 +2,11 @@
 
 A rule decides every page that it fits. Each host is a seed of trust by the share of
 its pages that rules allow, and of distrust by the share that they block. Trust flows
-along links, distrust flows back to the hosts that link to its seeds, both as a walk
-that restarts at its seeds. Either is judged against the same walk with a restart at
-every host, so it tells which share of a host's surroundings is allowed or blocked,
-however many hosts and pages there are. Pages without a rule follow their host.
+along links, distrust flows back to the hosts that link to its seeds, both as a
+PageRank that restarts at its seeds. Either is judged against the same PageRank with a
+restart at every host, so it tells which share of a host's surroundings is allowed or
+blocked, however many hosts and pages there are. Pages without a rule follow their host.
+How much distrust blocks a host is tried on pages whose rule is hidden from the ranks.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]+)"""
 DAMPING = 0.85
 ROUNDS = 10
 #: How far distrust must exceed trust for a host to be blocked, as shares of its
-#: surroundings. Above zero, as a single blocked host says little about a large domain.
-THRESHOLD = 0.1
+#: surroundings, where the hidden pages don't favour another step. Above zero, as a
+#: single blocked host says little about a large domain.
+THRESHOLD, STEP = 0.1, 0.05
+#: One page in so many is hidden.
+HIDDEN = 5
 
 LETTERS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -74,16 +78,18 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, dampi
     """``host``, ``trust`` and ``distrust`` (0 to 1) of every host.
 
     ``seeds`` has each host with pages and the shares of them that are ``trusted``
-    and ``blocked``. A host's trust is the mean of its own share and of the hosts
-    that link to it, its distrust that of its own share and of the hosts it links to;
-    nearer hosts count more.
+    and ``blocked``. A host hands its trust on to the hosts that it links to, and its
+    distrust to those that link to it, each divided by the weights of these links. What
+    reaches a host without further links ends there. Both results are shares of what
+    would arrive if all pages were trusted, or blocked.
     """
-    into = links.groupBy("target").agg(F.sum("weight").alias("total"))
-    out = links.groupBy("source").agg(F.sum("weight").alias("total"))
+    # Stored first: joins then have two plain shuffles, and a host with very many links can be split.
+    into = staged(links.groupBy("target").agg(F.sum("weight").alias("total")), "links-into-hosts")
+    out = staged(links.groupBy("source").agg(F.sum("weight").alias("total")), "links-out-of-hosts")
     none = F.lit(0.0)
     steps = staged(
-        links.join(into, "target").select(F.col("source").alias("host"), F.col("target").alias("to"), (F.col("weight") / F.col("total")).alias("t"), none.alias("d"))
-        .union(links.join(out, "source").select(F.col("target").alias("host"), F.col("source").alias("to"), none.alias("t"), (F.col("weight") / F.col("total")).alias("d"))),
+        links.join(out, "source").select(F.col("source").alias("host"), F.col("target").alias("to"), (F.col("weight") / F.col("total")).alias("t"), none.alias("d"))
+        .union(links.join(into, "target").select(F.col("target").alias("host"), F.col("source").alias("to"), none.alias("t"), (F.col("weight") / F.col("total")).alias("d"))),
         "host-steps",
     )
     # Each mass with the one it is judged against, and the steps that both take.
@@ -99,14 +105,37 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, dampi
     return ranks.select("host", share("trust"), share("distrust"))
 
 
-def filter_pages(pages: DataFrame, rules: dict[str, str] = RULES, threshold: float = THRESHOLD) -> DataFrame:
+def _seeds(judged: DataFrame, hidden: Column | None = None) -> DataFrame:
+    """Per host the shares of its pages that are allowed and blocked, hidden ones left out."""
+    seen = F.lit(True) if hidden is None else ~hidden
+    share = lambda verdict: F.count_if(seen & (F.col("known") == verdict)) / F.greatest(F.count_if(seen), F.lit(1))
+    seeds = judged.filter("host <> ''").groupBy("host").agg(share("allow").alias("trusted"), share("block").alias("blocked"))
+    return staged(seeds, "host-verdicts")
+
+
+def fitted_threshold(judged: DataFrame, links: DataFrame) -> float:
+    """The step at which hosts tell best whether hidden pages are allowed or blocked."""
+    hidden = F.pmod(F.xxhash64("page_id"), F.lit(HIDDEN)) == 0
+    ranks = spread_trust(links, _seeds(judged, hidden))
+    excess = F.round((F.col("distrust") - F.col("trust")) / STEP).alias("step")
+    tried = judged.filter(hidden & F.col("known").isNotNull()).select("host", "known").join(ranks, "host").groupBy(excess).agg(
+        F.count_if(F.col("known") == "block").alias("blocked"), F.count_if(F.col("known") == "allow").alias("allowed")
+    ).collect()
+    # At most 41 steps. Hosts above the threshold are blocked.
+    right = lambda least: sum(r.blocked if r.step * STEP > least else r.allowed for r in tried)
+    steps = [k * STEP for k in range(round(1 / STEP))]
+    return max(steps, key=lambda least: (right(least), -abs(least - THRESHOLD)))
+
+
+def filter_pages(pages: DataFrame, rules: dict[str, str] = RULES, threshold: float | None = None) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
     ``pages`` needs ``page_id``, ``url`` and ``html``. One row per input row,
     repeated rows included. URLs that are null or lack ``://`` have an empty host
     and path, fit no rule and are allowed, as is every host that neither trust nor
     distrust reaches. Where a rule blocks only some paths of a host, its other pages
-    count as allowed for the host's trust. An empty table gives an empty result.
+    count as allowed for the host's trust. ``threshold`` is fitted if it isn't given. An
+    empty table gives an empty result.
     """
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"), "html").withColumn("rule", fitting_rule(rules))
@@ -114,12 +143,13 @@ def filter_pages(pages: DataFrame, rules: dict[str, str] = RULES, threshold: flo
     judged = judged.withColumn("by_rule", by_rule)
     partly_blocked = [F.concat(F.lit("."), "host").endswith(f".{r.partition('/')[0]}") for r, v in rules.items() if v == "block"]
     spared = F.when(reduce(Column.__or__, partly_blocked, F.lit(False)), "allow")
-    share = lambda verdict: F.count_if(F.coalesce("by_rule", spared) == verdict) / F.count("*")
-    seeds = judged.filter("host <> ''").groupBy("host").agg(share("allow").alias("trusted"), share("block").alias("blocked"))
-    ranks = spread_trust(staged(host_links(judged), "host-links"), staged(seeds, "host-verdicts"))
+    judged = judged.withColumn("known", F.coalesce("by_rule", spared))
+    links = staged(host_links(judged), "host-links")
+    threshold = fitted_threshold(judged, links) if threshold is None else threshold
+    ranks = spread_trust(links, _seeds(judged))
     blocked = staged(ranks.filter(F.col("distrust") - F.col("trust") > threshold).select(F.col("host").alias("bad_host")), "blocked-hosts")
     method = F.when(F.col("bad_host").isNotNull(), "block").otherwise("allow")
-    return judged.drop("html").join(blocked, F.col("host") == F.col("bad_host"), "left").select(
+    return judged.drop("html", "known").join(blocked, F.col("host") == F.col("bad_host"), "left").select(
         "page_id", "host", "path", "rule", F.coalesce("by_rule", method).alias("verdict")
     )
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pipecast.llm.host_trust import filter_pages
+import random
+
+import numpy as np
+
+from pipecast.llm.host_trust import DAMPING, filter_pages, fitted_threshold, spread_trust
 
 SCHEMA = "page_id long, url string, html string, rule string, trust int"
 
@@ -45,5 +49,33 @@ def test_partly_blocked_hosts_spread_distrust(spark):
     assert got[2][3] == "block"
 
 
+def test_ranks_equal_those_of_a_dense_matrix(spark):
+    rng = random.Random(2)
+    names = [f"h{k}" for k in range(9)]
+    links = {(a, b): rng.randrange(1, 4) for a in range(8) for b in range(9) if a != b and rng.random() < 0.35}
+    seeds = np.array([[rng.random(), rng.random()] for _ in names])
+    weights = np.zeros((9, 9))
+    for (a, b), w in links.items():
+        weights[a, b] = w
+    forward = np.divide(weights, weights.sum(axis=1, keepdims=True), where=weights.sum(axis=1, keepdims=True) > 0, out=np.zeros((9, 9)))
+    back = np.divide(weights.T, weights.sum(axis=0)[:, None], where=weights.sum(axis=0)[:, None] > 0, out=np.zeros((9, 9)))
+    rank = lambda steps, start: start @ np.linalg.inv(np.eye(9) - DAMPING * steps) * (1 - DAMPING)
+    expected = [rank(forward, seeds[:, 0]) / rank(forward, np.ones(9)), rank(back, seeds[:, 1]) / rank(back, np.ones(9))]
+    table = spark.createDataFrame([(names[a], names[b], w) for (a, b), w in links.items()], "source string, target string, weight long")
+    start = spark.createDataFrame([(n, *map(float, s)) for n, s in zip(names, seeds)], "host string, trusted double, blocked double")
+    got = {r.host: (r.trust, r.distrust) for r in spread_trust(table, start, rounds=40).collect()}
+    assert np.allclose([got[n] for n in names], np.transpose(expected), atol=1e-2)
+
+
+def test_threshold_is_set_by_hidden_pages(spark):
+    """A hundred hosts of one page that each link to a blocked host. If they are fine, it takes more distrust to block."""
+    links = spark.createDataFrame([(f"h{k}", f"bad{k}", 1) for k in range(100)], "source string, target string, weight long")
+    fitted = {}
+    for verdict in ("block", "allow"):
+        pages = [(k, f"h{k}", verdict) for k in range(100)] + [(100 + k, f"bad{k % 100}", "block") for k in range(300)]
+        fitted[verdict] = fitted_threshold(spark.createDataFrame(pages, "page_id long, host string, known string"), links)
+    assert abs(fitted["block"] - 0.1) < 1e-9 and fitted["allow"] > 0.4
+
+
 def test_empty(spark):
     assert verdicts(spark, []) == []
