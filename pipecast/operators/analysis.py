@@ -139,14 +139,14 @@ def nonzero_min_max_scaling(table: DataFrame) -> DataFrame:
     """Within each month, scale amounts to 0-1 among the month's non-zero values.
 
     The month's bounds are an aggregate (one row per month, pre-aggregated
-    map-side) joined back on the month, so a month holding many projects is
-    never one window partition."""
+    map-side) sent to all tasks, so a month holding many projects is neither one
+    window partition nor one join key."""
     a = F.col("amount")
     nz = F.when(a.isNotNull() & (a != 0), a)
     bounds = table.groupBy("month_start").agg(F.min(nz).alias("_lo"), F.max(nz).alias("_hi"))
     lo, hi = F.col("_lo"), F.col("_hi")
     scaled = F.when(a.isNull() | (a == 0), F.lit(None).cast("double")).when(hi == lo, F.lit(0.5)).otherwise((a - lo) / (hi - lo))
-    return table.join(bounds, "month_start", "left").select(*PROJECT, "month_start", "amount", scaled.alias("scaled"))
+    return table.join(F.broadcast(bounds), "month_start", "left").select(*PROJECT, "month_start", "amount", scaled.alias("scaled"))
 
 
 def period_comparison(current_total: Column, previous_total: Column) -> list[Column]:
@@ -204,15 +204,10 @@ def filter_details(details: DataFrame, **equal) -> DataFrame:
 
 
 def filter_options(details: DataFrame) -> DataFrame:
-    """Sorted distinct values per filter dimension (months in calendar order)."""
-    def dim(name: str, order: Column) -> DataFrame:
-        vals = details.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.min(order).alias("_o"))
-        w = Window.orderBy("_o", "value")
-        return vals.select(F.lit(name).alias("dimension"), "value", F.row_number().over(w).cast("int").alias("ord"))
-
-    month_order = F.to_date(F.concat(F.lit("1 "), F.col("month_label")), "d MMMM yyyy")
-    parts = [dim(c, F.col(c)) for c in ("company", "bu", "stage")] + [dim("month_label", month_order)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Sorted distinct values per filter dimension (months in calendar order), in one pass."""
+    month = F.date_format(F.to_date(F.concat(F.lit("1 "), F.col("month_label")), "d MMMM yyyy"), "yyyy-MM")
+    place = {"company": F.col("company"), "bu": F.col("bu"), "stage": F.col("stage"), "month_label": month}
+    entries = F.array(*(F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value"), by.alias("place")) for c, by in place.items()))
+    values = details.select(F.inline(entries)).where(F.col("value").isNotNull()).distinct()
+    order = Window.partitionBy("dimension").orderBy("place", "value")
+    return values.select("dimension", "value", F.row_number().over(order).cast("int").alias("ord"))

@@ -13,30 +13,23 @@ REQUIRED_FUNNEL_COLUMNS = (
 )
 
 
-def _entries(df: DataFrame, columns, fields) -> DataFrame:
-    """Turn one wide aggregate row into one row per column (a generator, no join)."""
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), *[F.col(f"{c}__{f}").alias(f) for f in fields]) for c in columns
-    ]
-    return df.select(F.inline(F.array(*structs)))
-
-
 def required_column_profile(lines: DataFrame, columns=REQUIRED_FUNNEL_COLUMNS) -> DataFrame:
-    """Per column: nulls, null share, type and exact distinct count, from one aggregate."""
+    """Per column: nulls, null share, type and exact distinct count.
+
+    Equal cells of a column are put together first, with their number, so that a distinct
+    count is one over a column's different values."""
     types = dict(lines.dtypes)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for c in columns:
-        aggs += [
-            F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__n_null"),
-            F.countDistinct(c).alias(f"{c}__n_distinct"),
-            F.lit(types[c]).alias(f"{c}__data_type"),
-        ]
-    wide = lines.agg(*aggs)
-    for c in columns:
-        wide = wide.withColumn(f"{c}__null_pct", safe_ratio(f"{c}__n_null", "_n", 100.0))
-    prof = _entries(wide, columns, ("n_null", "null_pct", "data_type", "n_distinct"))
-    return prof.select(
-        "column_name", F.col("n_null").cast("long"), "null_pct", "data_type", F.col("n_distinct").cast("long")
+    cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns))
+    counts = lines.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_null"), F.count("value").alias("n_distinct")
+    )
+    # Every column has its row, also for no lines at all.
+    names = F.array(*(F.struct(F.lit(c).alias("column_name"), F.lit(types[c]).alias("data_type")) for c in columns))
+    every = lines.sparkSession.range(1).select(F.inline(names))
+    return every.join(found, "column_name", "left").fillna(0).select(
+        "column_name", F.col("n_null").cast("long").alias("n_null"), safe_ratio("n_null", "n_rows", 100.0).alias("null_pct"), "data_type",
+        F.col("n_distinct").cast("long").alias("n_distinct"),
     )
 
 

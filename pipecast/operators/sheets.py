@@ -91,18 +91,13 @@ def primary_headers(cells: DataFrame) -> DataFrame:
     Name' or 'Opportunity' (case-sensitive substrings, in any cells), with the
     cleaned header cells; header_row null when there is none.
 
-    One aggregate over all rows: the test runs only on the first rows, and
-    every sheet gets a row whether or not it has a header.
+    The cells of the first rows only are read; the list of sheets needs the keys alone.
     """
     joined = F.concat_ws(_SEP, "cells")
-    is_header = (
-        (F.col("row_idx") >= 0)
-        & (F.col("row_idx") < HEADER_SEARCH_ROWS)
-        & joined.contains("Probability")
-        & (joined.contains("Account Name") | joined.contains("Opportunity"))
-    )
-    first = F.min(F.when(is_header, F.struct("row_idx", "cells"))).alias("_h")
-    per_sheet = cells.groupBy(*SHEET).agg(first)
+    is_header = joined.contains("Probability") & (joined.contains("Account Name") | joined.contains("Opportunity"))
+    top = cells.where((F.col("row_idx") >= 0) & (F.col("row_idx") < HEADER_SEARCH_ROWS) & is_header)
+    first = top.groupBy(*SHEET).agg(F.min(F.struct("row_idx", "cells")).alias("_h"))
+    per_sheet = cells.select(*SHEET).distinct().join(first, list(SHEET), "left")
     return per_sheet.select(
         *SHEET,
         F.col("_h.row_idx").alias("header_row"),

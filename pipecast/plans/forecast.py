@@ -354,8 +354,7 @@ def filter_options(
     spark: SparkSession, folder: str, billing_type: str = CONTABLE,
     as_of: dt.datetime = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    # four dimensions are read from the same details: compute them once
-    return an.filter_options(materialize(event_details(spark, folder, billing_type, as_of, rules)))
+    return an.filter_options(event_details(spark, folder, billing_type, as_of, rules))
 
 
 def status_bands(spark: SparkSession, folder: str) -> DataFrame:
