@@ -218,8 +218,14 @@ def band_lead_time_sums(queries: DataFrame, snapshot: DataFrame, rules: Rules =
     )
 
 
+def client_figures(snapshot: DataFrame) -> DataFrame:
+    """Each client's usual terms and overall lead times, stored: both sides of the join
+    with lines are then plain shuffles, and a hot client can be split."""
+    return materialize(usual_terms(terms_figures(snapshot, ["client_name"]), ["client_name"]).drop("n_known"))
+
+
 def complete_lines(lines: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT_RULES,
-                   key=("file_id", "row_idx")) -> DataFrame:
+                   key=("file_id", "row_idx"), figures: DataFrame | None = None) -> DataFrame:
     """Fill missing payment terms and lead times from the client's history.
 
     Terms: the client's modal terms, else the default. Lead time: the mean
@@ -232,12 +238,10 @@ def complete_lines(lines: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT
     and is stored first: both sides of its join are then plain shuffles, so
     adaptive execution can split the lines of a hot client.
     """
-    per_client = usual_terms(terms_figures(snapshot, ["client_name"]), ["client_name"]).drop("n_known")
     key = list(key)
     queries = lines.where(F.col("lead_time").isNull() & (F.col("amount") > 0)).select(*key, "client_name", "amount")
     band = band_lead_time_sums(queries, snapshot, rules, key)
-    # stored first: both sides of the join are then plain shuffles, and a hot client can be split
-    joined = lines.join(band, key, "left").join(materialize(per_client), "client_name", "left")
+    joined = lines.join(band, key, "left").join(client_figures(snapshot) if figures is None else figures, "client_name", "left")
     return fill_gaps(joined, lines.columns, rules)
 
 

@@ -21,17 +21,20 @@ def funnel_rows_stream(spark: SparkSession, folder: str, as_of: dt.datetime = DE
     """Stream funnel lines, drop repeated deliveries, and append each
     micro-batch's valid opportunities to an output table.
 
-    The history snapshot is a static table computed once for the run. The
+    The history snapshot and its client figures are computed once for the run. The
     completion needs joins and windows, which run per micro-batch inside
     foreachBatch; a batch re-run after a failure overwrites its own folder.
     """
     out = run_dir(spark, "funnel_rows_stream", out_dir)
     snapshot = materialize(hist.history_snapshot(src.client_history(spark, folder)))
+    figures = hist.client_figures(snapshot)
     lines = read_stream(spark, folder, "pipeline_rows").dropDuplicates(["file_id", "row_idx"])
     valid_path = f"{out}/valid"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        done = hist.complete_lines(std.standardize_lines(batch, as_of, DEFAULT_RULES), snapshot, DEFAULT_RULES)
+        # The cleaned lines are read twice.
+        lines = materialize(std.standardize_lines(batch, as_of, DEFAULT_RULES))
+        done = hist.complete_lines(lines, snapshot, DEFAULT_RULES, figures=figures)
         val.valid_opportunities(done).write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}")
 
     writer = lines.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write)
