@@ -25,6 +25,8 @@ QUERY_STEP = 50
 #: Vectors and queries of one cell, on average.
 SLAB_ROWS = 4_096
 BLOCK_ROWS = 1_024
+#: Scores beyond it, of either sign, count as this score.
+HIGHEST = 1 << 61
 #: Intervals that one histogram divides the remaining range into.
 BINS = 1_024
 
@@ -58,8 +60,12 @@ def _scores(queries: pa.Table, slab: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     width = max(t["vector"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False).max() for t in (queries, slab))
     a, b = _matrix(queries["vector"], width), _matrix(slab["vector"], width)
     # Doubles hold whole numbers below 2^53 exactly, and their product is much faster.
-    exact = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * width < 2.0**53
-    scores = (a.astype(float) @ b.T.astype(float)).astype(np.int64) if exact else a @ b.T
+    about = a.astype(float) @ b.T.astype(float)
+    if np.abs(a.astype(float)).max(initial=0) * np.abs(b.astype(float)).max(initial=0) * width < 2.0**53:
+        scores = about.astype(np.int64)
+    else:
+        # Sums of 64-bit numbers that overflow on the way are right in the end if the result fits.
+        scores = np.where(np.abs(about) < HIGHEST, a @ b.T, np.where(about < 0, -HIGHEST, HIGHEST))
     return scores, queries["id"].to_numpy()[:, None] != slab["id"].to_numpy()
 
 
@@ -108,7 +114,7 @@ def highest_inner_products(
 
     Both tables have ``id`` and ``vector`` (whole numbers, as
     :func:`whole_vectors` gives them), ids unique in each. A query is not its own
-    candidate. Vectors of different lengths are compared as if the shorter one
+    candidate. Scores beyond 2^61 count as 2^61, likewise below zero. Vectors of different lengths are compared as if the shorter one
     ended in zeros. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; all candidates if there are fewer than k, nothing for an empty table.
     """
@@ -118,7 +124,7 @@ def highest_inner_products(
     n_queries, longest_query = queries.agg(F.count("*"), F.max(norm)).first()
     slabs, blocks = max(1, math.ceil(n / slab_rows)), max(1, math.ceil(n_queries / block_rows))
     # No inner product exceeds the product of the lengths.
-    bound = int((longest or 0) * (longest_query or 0)) + 2
+    bound = min(int((longest or 0) * (longest_query or 0)), HIGHEST) + 2
 
     def part(count: int):
         return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")

@@ -99,8 +99,20 @@ def _units(paragraph_words: int):
     return units
 
 
-def repeated_spans(text: str, repeated: list[dict], paragraph_words: int) -> list[tuple[int, int]]:
-    """Character ranges of the runs of repeated units that are as long as a paragraph.
+def lines_within(text: str, first: int, last: int, line_words: int) -> list[tuple[int, int]]:
+    """The lines of ``line_words`` or more words that lie between two places in the words."""
+    found, start = [], 0
+    for line in text.split("\n"):
+        end = start + len(line.split())
+        if first <= start and end <= last and end - start >= line_words:
+            found.append((start, end))
+        start = end
+    return found
+
+
+def repeated_spans(text: str, repeated: list[dict], paragraph_words: int, line_words: int | None) -> list[tuple[int, int]]:
+    """Character ranges of the runs of repeated units that are as long as a paragraph,
+    and in shorter ones of whole lines with ``line_words`` words or more.
 
     A unit counts only if the text has it in that place, as another row may have
     the same doc_id."""
@@ -113,21 +125,22 @@ def repeated_spans(text: str, repeated: list[dict], paragraph_words: int) -> lis
             runs[-1][1] = max(runs[-1][1], start + n)
         else:
             runs.append([start, start + n])
-    runs = [run for run in runs if run[1] - run[0] >= paragraph_words]
+    short = lambda first, last: lines_within(text, first, last, line_words) if line_words else []
+    runs = [part for first, last in runs for part in ([(first, last)] if last - first >= paragraph_words else short(first, last))]
     if not runs:
         return []
     edges = np.array([m.span() for m in WORD.finditer(text)])
     return [(int(edges[first, 0]), int(edges[last - 1, 1])) for first, last in runs]
 
 
-def _cut(paragraph_words: int, columns: list[str]):
+def _cut(paragraph_words: int, line_words: int | None, columns: list[str]):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *others, texts, repeated = batch.columns
             kept, removed = [], []
             for text, units in zip(texts, repeated):
                 text, units = text.as_py(), units.as_py()
-                spans = repeated_spans(text, units, paragraph_words) if text and units else []
+                spans = repeated_spans(text, units, paragraph_words, line_words) if text and units else []
                 if spans:
                     edges = [0, *(x for span in spans for x in span), len(text)]
                     text = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
@@ -139,7 +152,7 @@ def _cut(paragraph_words: int, columns: list[str]):
     return cut
 
 
-def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS, line_words: int | None = None) -> DataFrame:
     """The documents without passages that an earlier document has.
 
     ``documents`` needs ``doc_id`` (long), whose order ranks the documents, and
@@ -150,7 +163,10 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_
     rows that share a doc_id count as one document.
 
     Every shared run of ``passage_words`` words (18 or more) is removed, but for fewer than
-    ``PLACES`` words at an edge within a sentence. Runs shorter by ``PLACES`` stay.
+    ``PLACES`` words at an edge within a sentence. Runs shorter by ``PLACES`` stay. With
+    ``line_words``, whole lines of so many words go, too, wherever an earlier document has
+    them. By default they stay, as headings and phrases are shared by documents that are
+    otherwise different.
     """
     paragraph_words = passage_words - PLACES + 1
     if paragraph_words < 3:
@@ -172,7 +188,7 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_
     joined = documents.select(F.struct("*").alias("document")).join(repeated, F.col("document.doc_id") == F.col("of_doc"), "left")
     joined = joined.select(*(F.col("document")[c].alias(f"column_{k}") for k, c in enumerate(columns)), F.col("document.text"), "repeated_units")
     kinds = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in columns)
-    return joined.mapInArrow(_cut(paragraph_words, columns), f"{kinds}, text string, removed array<struct<start: bigint, end: bigint>>")
+    return joined.mapInArrow(_cut(paragraph_words, line_words, columns), f"{kinds}, text string, removed array<struct<start: bigint, end: bigint>>")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

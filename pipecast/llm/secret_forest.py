@@ -167,15 +167,16 @@ def redact_secrets(documents: DataFrame, path_column: str | None = "source") ->
     """The documents with each secret replaced, in all its occurrences; plain words
     only where they are assigned to the name of a secret.
 
-    All rows and columns stay. Rows without doc_id keep their text.
+    All rows and columns stay. Rows without doc_id are told apart by their text.
     """
+    key = lambda doc_id, text: F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(text))
     longest_first = F.sort_array(F.collect_set(F.struct((-F.length("value")).alias("n"), "value")))
     secrets = (
-        find_secrets(documents, None, path_column).filter("is_secret").groupBy(F.col("doc_id").alias("of_doc")).agg(longest_first.alias("found_secrets"))
+        find_secrets(documents.withColumn("doc_id", key("doc_id", "text")), None, path_column).filter("is_secret").groupBy(F.col("doc_id").alias("of_doc")).agg(longest_first.alias("found_secrets"))
     )
     clean = F.aggregate("found_secrets", F.col("document.text"), lambda text, s: without_secret(text, s["value"]))
     # Within a struct no column of the documents can clash with those of the secrets.
-    joined = documents.select(F.struct("*").alias("document")).join(secrets, F.col("document.doc_id") == F.col("of_doc"), "left")
+    joined = documents.select(F.struct("*").alias("document")).join(secrets, key("document.doc_id", "document.text") == F.col("of_doc"), "left")
     redacted = F.when(F.col("found_secrets").isNull(), F.col("document")).otherwise(F.col("document").withField("text", clean))
     return joined.select(redacted.alias("document")).select("document.*")
 

@@ -18,7 +18,8 @@ def slow(rows, k):
             whole[i] = min(whole.get(i, v), v)
     out = set()
     for q in (i for i in whole if i % 3 == 0):
-        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
+        limited = lambda score: max(-(2**61), min(2**61, score))
+        scores = sorted((-limited(sum(a * b for a, b in zip(whole[q], v))), i) for i, v in whole.items() if i != q)
         out |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:k], 1)}
     return out
 
@@ -41,6 +42,12 @@ def test_matches_plain_loop(spark):
         assert len(got) == len(set(got)) and set(got) == slow(rows, 5)
 
 
+def test_very_large_components(spark):
+    rows = [(i, [x, 1.0], None) for i, x in enumerate([2.0**40, -(2.0**40), 3e4, 0.5, 1e6, 2.0**30])]
+    got = found(spark, rows)
+    assert set(got) == slow(rows, 5) and (0, 5, 1, -(2**61)) in got
+
+
 def test_few_and_no_vectors(spark):
     assert found(spark, []) == []
     assert found(spark, [(3, [1.0], None)]) == []

@@ -13,9 +13,9 @@ def sentence(name: str, words: int) -> str:
     return " ".join(f"{name}{k}" for k in range(words)) + "."
 
 
-def run(spark, rows):
+def run(spark, rows, **options):
     table = spark.createDataFrame([(d, t, "d", "r", 1, 7, "u") for d, t in rows], SCHEMA)
-    return remove_repeated_passages(table).collect()
+    return remove_repeated_passages(table, **options).collect()
 
 
 def test_later_copies_are_cut(spark):
@@ -39,6 +39,16 @@ def test_later_copies_are_cut(spark):
     assert rows[1].digest == "d" and rows[1].keeper == 1 and rows[2].of_doc == 7 and rows[2].repeated_units == "u"
 
 
+def test_whole_lines(spark):
+    line, short = sentence("l", 9), sentence("s", 7)
+    texts = [f"Own words {k} here {line}\n{line}\n{short}\nMore of {k}" for k in range(30)]
+    assert {r.text for r in run(spark, enumerate(texts))} == set(texts)
+    got = {r.doc_id: r.text for r in run(spark, enumerate(texts), line_words=8)}
+    # The first document keeps its line; behind other words the same words stay.
+    assert got[0] == texts[0]
+    assert all(got[k] == f"Own words {k} here {line}\n{short}\nMore of {k}" for k in range(1, 30))
+
+
 def test_odd_rows(spark):
     long = sentence("x", 80)
     got = run(spark, [(1, long), (1, long), (None, long), (2, None), (3, ""), (4, long)])

@@ -44,7 +44,7 @@ def test_odd_rows(spark):
     table = spark.createDataFrame(data, SCHEMA)
     assert sorted((r.doc_id or 0, r.start) for r in find_secrets(table).collect()) == [(0, 0), (1, 2), (1, 2)]
     assert sorted((r.doc_id or 0, r.text or "") for r in redact_secrets(table).collect()) == [
-        (0, key), (1, "é [secret] [secret]"), (1, "é [secret] [secret]"), (2, ""), (3, "")]
+        (0, "[secret]"), (1, "é [secret] [secret]"), (1, "é [secret] [secret]"), (2, ""), (3, "")]
     assert find_secrets(table.limit(0)).collect() == [] and redact_secrets(table.limit(0)).collect() == []
 
 
