@@ -26,16 +26,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, that of the smallest doc_id.
 
-    Rows that repeat it count as its copies; rows without doc_id stay."""
-    firsts = simhash_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    known = docs.filter("doc_id is not null").dropDuplicates(["doc_id"])
+    Rows that repeat it count as its copies. Rows without doc_id stay, and so do rows that
+    share a doc_id but not a text, one of each text."""
+    digest = F.xxhash64("text").alias("digest")
+    unclear = docs.select("doc_id", digest).groupBy("doc_id").agg(F.min("digest").alias("a"), F.max("digest").alias("b"))
+    unclear = staged(unclear.filter("doc_id is not null and not (a <=> b)").select("doc_id"), "ids-of-several-texts")
+    clear = docs.join(unclear, "doc_id", "left_anti").select(docs.columns)
+    firsts = simhash_groups(clear).filter("doc_id = component_id").select("doc_id").distinct()
+    known = clear.filter("doc_id is not null").dropDuplicates(["doc_id"])
     kept = known.join(firsts, "doc_id", "left_semi").select(docs.columns)
-    return kept.union(docs.filter("doc_id is null"))
+    others = docs.join(unclear, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.union(others).union(docs.filter("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have. Those left without text go."""
-    cut = remove_repeated_passages(docs).select(docs.columns)
+    # The operator returns the removed ranges in a column of this name.
+    aside = f"removed_{len(docs.columns)}"
+    cut = remove_repeated_passages(docs.withColumnRenamed("removed", aside)).drop("removed").withColumnRenamed(aside, "removed").select(docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).filter(F.coalesce(F.col("text").rlike(r"\S"), F.lit(True)))
 
 
