@@ -23,6 +23,7 @@ from pipecast.operators.sheets import (
     primary_headers,
     sheet_lines,
 )
+from pipecast.session import materialize
 
 # Each field of a line, its name in reports and the headings that come first.
 FIELDS = (
@@ -114,6 +115,11 @@ def fallback_lines(cells: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def located_lines(cells: DataFrame, positions: DataFrame) -> DataFrame:
-    """Lines of all sheets with a header, each by the rules of its kind of header."""
+    """Lines of all sheets with a header, each by the rules of its kind of header.
+
+    They are stored, as later steps read them several times. Both kinds are divided by
+    sheet, but adaptive execution may deal them out differently: joined by sheet without
+    being stored first, such lines can fail for unequal numbers of partitions.
+    """
     primary = positions.where(F.col("header_method") == "primary").select(*SHEET, "header_row", "header_cells")
-    return sheet_lines(cells, primary, EXTRA_FIELDS).unionByName(fallback_lines(cells, positions))
+    return materialize(sheet_lines(cells, primary, EXTRA_FIELDS).unionByName(fallback_lines(cells, positions)))

@@ -52,3 +52,19 @@ def odd_dir():
     if not os.path.isdir(path):
         pytest.skip("no odd data set")
     return path
+
+
+@pytest.fixture
+def joins_of_large_tables(spark):
+    """Small tables are shuffled for joins as large ones are, and replanned once their size is known."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -31,8 +31,8 @@ def grid():
     ]
 
 
-def folder_of(spark, tmp_path):
-    spark.createDataFrame(grid(), GRID).write.parquet(f"{tmp_path}/funnel_cells.parquet")
+def folder_of(spark, tmp_path, rows=None):
+    spark.createDataFrame(rows or grid(), GRID).write.parquet(f"{tmp_path}/funnel_cells.parquet")
     history = ("client_name string, project_name string, close_date string, bu string, amount double, lead_time double, payment_terms string, "
                "probability double, paid_in_advance double, created_at timestamp_ntz, load_seq long, load_row long")
     spark.createDataFrame([], history).write.parquet(f"{tmp_path}/client_history.parquet")
@@ -68,6 +68,12 @@ def test_forecast_of_both_languages(spark, tmp_path):
     assert {r.file_id for r in spark.read.parquet(f"{out}/set_aside").collect()} == {3, 4}
 
 
+def test_forecast_of_sheets_joined_as_large_tables(spark, tmp_path, joins_of_large_tables):
+    many = [(file_id + 4 * k, *row) for k in range(10) for file_id, *row in grid()]
+    rows = funnel_sheets_forecast(spark, folder_of(spark, tmp_path, many), out_dir=f"{tmp_path}/out").collect()
+    assert sorted((r.bu, r.n_lines) for r in rows) == [("ICT", 20), ("REP", 20)]
+
+
 def test_backlog_headings_in_any_order(spark):
     grids = spark.createDataFrame([
         (1, "Billing", 0, ["Main BU2", "% Facturación", "Total de  PO", "Probable fecha ↑", "Main BU", "Registro de proyecto", "STATUS"]),
