@@ -28,8 +28,8 @@ def load_new_files(spark: SparkSession, folder: str, state_dir: str, as_of: dt.d
     Output is written per file (dynamic partition overwrite on file_id), so a
     run stopped after writing but before updating the ledger rewrites the
     same partitions on restart instead of adding them twice; the ledger is
-    appended last. ``max_files`` bounds the files taken per run (the rest wait
-    for the next run). Returns the number of files processed.
+    appended last. A run takes all new files, or the first ``max_files`` of them
+    (the rest wait for the next run). Returns the number of files processed.
     """
     ledger_path, out_path = f"{state_dir}/ledger", f"{state_dir}/valid"
     files = adm.upload_admission(src.upload_files(spark, folder)).where(
@@ -38,25 +38,28 @@ def load_new_files(spark: SparkSession, folder: str, state_dir: str, as_of: dt.d
     done = _ledger(spark, ledger_path)
     if done is not None:
         files = files.join(done.select("file_id"), "file_id", "left_anti")
-    todo = files.orderBy("file_id")
-    if max_files:
-        todo = todo.limit(max_files)
-    todo_ids = [r["file_id"] for r in todo.collect()]
-    if not todo_ids:
+    todo = materialize(files.orderBy("file_id").limit(max_files) if max_files else files)
+    n_files = todo.count()
+    if not n_files:
         return 0
-    lines = src.funnel_lines(spark, folder).where(F.col("file_id").isin(todo_ids))
+    lines = src.funnel_lines(spark, folder).join(todo, "file_id", "left_semi")
     if snapshot is None:
         snapshot = hist.history_snapshot(src.client_history(spark, folder))
-    valid = val.valid_opportunities(hist.complete_lines(std.standardize_lines(lines, as_of, DEFAULT_RULES), snapshot))
-    (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    standardized = materialize(std.standardize_lines(lines, as_of, DEFAULT_RULES))
+    valid = val.valid_opportunities(hist.complete_lines(standardized, snapshot))
+    # A file's lines are brought together: few tasks write to each partition.
+    (valid.hint("rebalance", "file_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_id").parquet(out_path))
-    spark.createDataFrame([(i,) for i in todo_ids], "file_id long").write.mode("append").parquet(ledger_path)
-    return len(todo_ids)
+    todo.write.mode("append").parquet(ledger_path)
+    return n_files
 
 
 def funnel_incremental_load(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                            files_per_run: int = 5, out_dir: str | None = None) -> DataFrame:
-    """Run the loader until no new file is left and return the accumulated output."""
+                            files_per_run: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Run the loader until no new file is left and return the accumulated output.
+
+    Runs have a fixed cost, so one takes all new files unless ``files_per_run`` bounds it.
+    """
     state_dir = run_dir(spark, "funnel_incremental_load", out_dir)
     # every run completes from the same history snapshot: compute it once
     snapshot = materialize(hist.history_snapshot(src.client_history(spark, folder)))
