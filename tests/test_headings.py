@@ -74,6 +74,12 @@ def test_forecast_of_sheets_joined_as_large_tables(spark, tmp_path, joins_of_lar
     assert sorted((r.bu, r.n_lines) for r in rows) == [("ICT", 20), ("REP", 20)]
 
 
+def test_report_of_sheets_joined_as_large_tables(spark, tmp_path, joins_of_large_tables):
+    many = [(file_id + 4 * k, *row) for k in range(10) for file_id, *row in grid()]
+    rows = sheet_ingest_report(spark, folder_of(spark, tmp_path, many)).collect()
+    assert len(rows) == 40 and {r.n_lines for r in rows if r.file_id % 4 in (1, 2)} == {2}
+
+
 def test_backlog_headings_in_any_order(spark):
     grids = spark.createDataFrame([
         (1, "Billing", 0, ["Main BU2", "% Facturación", "Total de  PO", "Probable fecha ↑", "Main BU", "Registro de proyecto", "STATUS"]),
