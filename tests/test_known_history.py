@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from pipecast.operators.known_history import complete_as_known
+from pipecast.operators.known_history import _days, complete_as_known
 from pipecast.plans import forecast
 from tests.test_replay import band
 
@@ -78,3 +78,10 @@ def test_late_uploads_know_the_whole_history(spark, small_dir, tmp_path):
     known = forecast.funnel_rows_completed_as_known(spark, str(tmp_path)).select(*columns).collect()
     assert len(known) > 0
     assert sorted(map(tuple, known), key=str) == sorted(map(tuple, forecast.funnel_rows_completed(spark, small_dir).select(*columns).collect()), key=str)
+
+
+def test_times_are_placed_by_day(spark):
+    """History times are placed among the uploads by day, so they needn't be sorted together."""
+    moments = spark.createDataFrame([(day(0),), (day(0) + dt.timedelta(hours=5),), (day(3),)], "time timestamp_ntz")
+    rows = {r.day: (len(r.times), r.before) for r in _days(moments, day(0).date(), day(3).date()).collect()}
+    assert rows == {day(k).date(): v for k, v in enumerate([(2, 0), (0, 2), (0, 2), (1, 2), (0, 3)])}
