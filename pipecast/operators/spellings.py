@@ -13,7 +13,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -72,13 +72,18 @@ def matching_forms(forms: DataFrame) -> DataFrame:
     """Pairs ``form`` > ``other`` of different plain forms that match, each once."""
     digits = F.regexp_replace("form", r"\D", "")
     long_enough = forms.where(F.length("form") >= SHORTEST)
+    # Forms whose digits no other form has match none; forms without digits are all kept.
+    with_digits = long_enough.where(digits != "")
+    found_again = with_digits.groupBy(digits.alias("digits")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    with_digits = with_digits.join(found_again, digits == F.col("digits"), "left_semi")
+    long_enough = materialize(long_enough.where(digits == "").unionByName(with_digits))
     cut = long_enough.where(F.length("form") <= LONGEST_CUT + EDITS)
     by_cut = cut.select("form", F.explode(F.transform(_cuts(F.col("form")), lambda c: F.xxhash64(c))).alias("key"))
     keyed = by_cut.unionByName(_keys_of_long_forms(long_enough.where(F.length("form") > LONGEST_CUT)))
     keyed = keyed.select("form", F.xxhash64("key", digits).alias("key"))
-    # Most keys belong to one form; only the others are joined.
-    shared = materialize(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
-    keyed = materialize(keyed.join(shared, "key"))
+    # Most keys belong to one form; only the others are joined. Keys are many, so they are shuffled once.
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    keyed = materialize(keyed.withColumn("n", sharing).where("n > 1").drop("n"))
     pairs = keyed.join(keyed.withColumnRenamed("form", "other"), "key").where(F.col("form") > F.col("other")).select("form", "other").distinct()
     same_digits = digits == F.regexp_replace("other", r"\D", "")
     return pairs.where(same_digits & (F.levenshtein("form", "other", EDITS) >= 0))
