@@ -25,9 +25,11 @@ def _drawn_totals(draws: int):
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         months: dict = {}
         for batch in batches:
-            for month, amount, probability, seed in zip(*(c.to_pylist() for c in batch.columns)):
-                won = np.random.Generator(np.random.SFC64(seed % (1 << 64))).random(draws) < probability
-                months.setdefault(month, np.zeros(draws))[won] += amount
+            for bills, probability, seed in zip(*(c.to_pylist() for c in batch.columns)):
+                won = (np.random.Generator(np.random.SFC64(seed % (1 << 64))).random(draws) < probability).astype(float)
+                for bill in bills:
+                    total = months.setdefault(bill["month_start"], np.zeros(draws))
+                    total += bill["amount"] * won
         for month, total in months.items():
             columns = [pa.array([month] * draws, pa.date32()), pa.array(np.arange(draws, dtype=np.int32)), pa.array(total)]
             yield pa.record_batch(columns, ["month_start", "draw", "total"])
@@ -41,11 +43,12 @@ def billing_ranges(events: DataFrame, draws: int = DRAWS) -> DataFrame:
     ``events`` are billing events. An opportunity's draws depend on its key alone,
     so a task that runs again draws the same, and all its events share one outcome.
     """
-    billed = materialize(
-        events.groupBy("file_id", "row_idx", "month_start").agg(F.sum("amount").alias("amount"), F.max("probability").alias("probability"))
-    )
-    expected = billed.groupBy("month_start").agg(F.sum(F.col("amount") * F.col("probability")).alias("expected"))
-    drawn = billed.select("month_start", "amount", "probability", F.xxhash64("file_id", "row_idx").alias("seed")).mapInArrow(
+    # One row per opportunity: its outcomes are drawn once for all its months.
+    billed = materialize(events.groupBy("file_id", "row_idx").agg(
+        F.collect_list(F.struct("month_start", "amount")).alias("bills"), F.max("probability").alias("probability")
+    ))
+    expected = billed.select("probability", F.inline("bills")).groupBy("month_start").agg(F.sum(F.col("amount") * F.col("probability")).alias("expected"))
+    drawn = billed.select("bills", "probability", F.xxhash64("file_id", "row_idx").alias("seed")).mapInArrow(
         _drawn_totals(draws), "month_start date, draw int, total double"
     )
     percentile = lambda q: F.expr(f"percentile_disc({q / 100}) within group (order by total)").alias(f"p{q}")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
-from pipecast.operators.ranges import billing_ranges
+from pipecast.operators.ranges import _drawn_totals, billing_ranges
 
 SCHEMA = "file_id long, row_idx long, month_start date, amount double, probability double"
 MAY, JUNE = dt.date(2026, 5, 1), dt.date(2026, 6, 1)
@@ -37,3 +38,11 @@ def test_ranges_hold_for_all_outcomes(spark):
 
 def test_no_events(spark):
     assert billing_ranges(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_one_outcome_for_all_months_of_an_opportunity():
+    """An opportunity comes as one row with all it bills, so it is drawn once."""
+    bills = [{"month_start": MAY, "amount": 10.0}, {"month_start": JUNE, "amount": 20.0}, {"month_start": JUNE, "amount": 5.0}]
+    batch = pa.RecordBatch.from_pylist([{"bills": bills, "probability": 0.5, "seed": 7}])
+    may, june = (b.column("total").to_numpy() for b in _drawn_totals(100)(iter([batch])))
+    assert 0 < may.sum() < 1000 and (june == 2.5 * may).all()
