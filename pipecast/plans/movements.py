@@ -56,8 +56,8 @@ def forecast_vintages(spark: SparkSession, folder: str, rules: tuple = DEFAULT_S
     close = roll_past_month("close_date", F.col("report_date").cast("timestamp_ntz"))
     scenario = scenario_array([rules])[0]
     events = ev.explode_events(
-        dated.withColumns({"close_date": close, "scenario": scenario}), params=scenario_params(F.col("scenario")), keep=("report_date",)
+        dated.withColumns({"close_date": close, "scenario": scenario}), params=scenario_params(F.col("scenario")), keep=("report_date",), first_in_month=True
     )
     return events.groupBy("report_date", "month_start").agg(
-        F.sum("amount_adjusted").alias("total_adjusted"), F.countDistinct("file_id", "row_idx").cast("long").alias("n_lines")
+        F.sum("amount_adjusted").alias("total_adjusted"), F.count(F.when(F.col("first_in_month"), 1)).alias("n_lines")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pipecast.operators.events import EventParams, explode_events
 from pipecast.operators import forecast_tables as ft
+from pipecast.plans import forecast
 from pipecast.rules import DEFAULT_RULES, FINANCIERA
 
 SCHEMA = (
@@ -77,3 +78,11 @@ def test_cost_of_sale_uses_first_event_and_latest_month(spark):
     assert rig["cost_of_sale"] == pytest.approx(3000.0)
     assert rig["cost_month"] == dt.date(2026, 4, 1)
     assert cost["Tern Bench"]["cost_month"] == dt.date(2026, 6, 1)
+
+
+def test_first_event_of_a_month_counts_each_opportunity_once(spark, small_dir):
+    events = explode_events(forecast.valid(spark, small_dir), first_in_month=True)
+    counts = events.groupBy("month_start").agg(
+        F.count(F.when(F.col("first_in_month"), 1)).alias("marked"), F.countDistinct("file_id", "row_idx").alias("different"), F.count(F.lit(1)).alias("events")
+    ).collect()
+    assert all(r.marked == r.different for r in counts) and any(r.events > r.different for r in counts)
