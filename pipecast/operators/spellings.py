@@ -76,7 +76,9 @@ def matching_forms(forms: DataFrame) -> DataFrame:
     with_digits = long_enough.where(digits != "")
     found_again = with_digits.groupBy(digits.alias("digits")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     with_digits = with_digits.join(found_again, digits == F.col("digits"), "left_semi")
-    long_enough = materialize(long_enough.where(digits == "").unionByName(with_digits))
+    # Forms are small but have hundreds of cuts each, so they are dealt to all tasks.
+    tasks = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    long_enough = materialize(long_enough.where(digits == "").unionByName(with_digits).repartition(tasks, "form"))
     cut = long_enough.where(F.length("form") <= LONGEST_CUT + EDITS)
     by_cut = cut.select("form", F.explode(F.transform(_cuts(F.col("form")), lambda c: F.xxhash64(c))).alias("key"))
     keyed = by_cut.unionByName(_keys_of_long_forms(long_enough.where(F.length("form") > LONGEST_CUT)))
