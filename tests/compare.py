@@ -61,3 +61,15 @@ def assert_same_rows(spark_rows: list[tuple], duck_rows: list[tuple], rel: float
                 assert math.isclose(u, v, rel_tol=rel, abs_tol=abs_), (x, y)
             else:
                 assert u == v, (x, y)
+
+
+def counting_rows(df):
+    """The same rows, and a counter of how many of them were computed so far: rows that
+    several steps compute anew count each time."""
+    computed = df.sparkSession.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    return df.sparkSession.createDataFrame(df.rdd.map(counted), df.schema), computed

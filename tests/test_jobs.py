@@ -6,9 +6,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pipecast.plans import backlog, forecast
+from pipecast.plans import backlog, forecast, jobs
 from pipecast.plans.jobs import forecast_run, history_upsert
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, counting_rows, rows_of
+from tests.small_company import write_folder
 from tests.test_replay import build_folder
 
 
@@ -26,6 +27,26 @@ def test_forecast_run_writes_every_table(spark, small_dir):
     assert table.count() > 0
 
 
+def test_forecast_run_computes_its_lines_once(spark, tmp_path, monkeypatch):
+    folder = write_folder(spark, str(tmp_path / "tables"))
+    lines, computed = counting_rows(spark.read.parquet(f"{folder}/pipeline_rows.parquet"))
+    monkeypatch.setattr(jobs, "_admitted_export_lines", lambda *_: lines)
+    assert forecast_run(spark, folder, out_dir=str(tmp_path / "out")).count() == 5
+    assert computed.value == 5
+
+
+def test_lines_delivered_twice_are_the_same_load(spark, tmp_path):
+    once, twice, out = (str(tmp_path / name) for name in ("once", "twice", "out"))
+    write_folder(spark, once)
+    for table in ("upload_files", "pipeline_rows", "client_history"):
+        rows = spark.read.parquet(f"{once}/{table}.parquet")
+        (rows.unionByName(rows) if table == "pipeline_rows" else rows).write.parquet(f"{twice}/{table}.parquet")
+    tables = [sorted(map(tuple, forecast_run(spark, folder, out_dir=out).collect())) for folder in (once, twice)]
+    assert tables[0] == tables[1] != []
+    loads = [(r.load, r.n_lines) for r in spark.read.parquet(f"{out}/load_lines").collect()]
+    assert loads == [(0, 5)]
+
+
 def test_backlog_run_writes_every_table(spark, small_dir):
     out = tempfile.mkdtemp(prefix="backlog-")
     billing = backlog.backlog_run(spark, small_dir, out_dir=out)
