Shuffle only lines with gaps when forecast_vintages completes lines

Symptom: forecast_vintages shuffled 332 MB at 0.1 GB; completing the lines from the client history moved every line twice, also those that miss nothing.
Evidence: 341,339 lines went through both joins though 70,935 lack terms or a lead time, and all 786,792 amount buckets were sent back to the band join though only 71,081 hold the edge of a band.
Fix: lines with terms and a lead time skip the joins, and buckets without an edge are dropped before the join. All queries that complete lines gain from it.
Effect: at 1 GB of input CPU 1488 -> 1134 s, shuffle 3.52 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 82 -> 29 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7077 -> 4872 s, shuffle 21.39 -> 18.29 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 5.04 GB, longest task 321 -> 65 s, peak JVM execution memory of a task 541 -> 470 MB; with hot keys, at 1 GB of input CPU 1457 -> 1037 s, shuffle 3.45 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 71 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -186,29 +186,27 @@ def band_lead_time_sums(queries: DataFrame, snapshot: DataFrame, rules: Rules =
     edges = edges.withColumn("b", _bucket("v"))
     hist = hist.withColumn("b", _bucket("v"))
 
-    # Totals of earlier buckets, per (client, bucket) that holds an edge.
-    bucket_totals = hist.groupBy("client_name", "b").agg(F.sum("lt").alias("s"), F.count(F.lit(1)).alias("c"))
-    edge_buckets = edges.select("client_name", "b").distinct().select(
-        "client_name", "b", F.lit(0).cast(_EXACT).alias("s"), F.lit(0).cast("long").alias("c")
+    points = hist.select(
+        *[F.lit(None).cast(key_types[k]).alias(k) for k in key], "client_name", "b", "v",
+        F.lit(0).alias("kind"), "lt", F.lit(1).alias("one"),
+    ).unionByName(
+        edges.select(*key, "client_name", "b", "v", "kind", F.lit(0).cast(_EXACT).alias("lt"), F.lit(0).alias("one"))
     )
-    per_bucket = bucket_totals.unionByName(edge_buckets).groupBy("client_name", "b").agg(
-        F.sum("s").alias("s"), F.sum("c").alias("c")
+
+    # Totals of earlier buckets. Only buckets that hold an edge go on to the join.
+    per_bucket = points.groupBy("client_name", "b").agg(
+        F.sum("lt").alias("s"), F.sum("one").alias("c"), F.max(F.abs("kind")).alias("has_edge")
     )
     before = Window.partitionBy("client_name").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     earlier = per_bucket.select(
         "client_name",
         "b",
+        "has_edge",
         F.coalesce(F.sum("s").over(before), F.lit(0)).cast(_EXACT).alias("s_before"),
         F.coalesce(F.sum("c").over(before), F.lit(0)).alias("c_before"),
-    )
+    ).where("has_edge = 1").drop("has_edge")
 
     # Running sums inside each (client, bucket).
-    points = hist.select(
-        *[F.lit(None).cast(key_types[k]).alias(k) for k in key], "client_name", "b", "v",
-        F.lit(0).alias("kind"), "lt", F.lit(1).alias("one"),
-    ).unionByName(
-        edges.select(*key, "client_name", "b", "v", "kind", F.lit(0).cast(_EXACT).alias("lt"), F.lit(0).alias("one"))
-    )
     upto = Window.partitionBy("client_name", "b").orderBy("v", "kind").rowsBetween(Window.unboundedPreceding, 0)
     inside = points.select(
         *key, "client_name", "b", "kind",
@@ -240,16 +238,17 @@ def complete_lines(lines: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT
     (all the client's rows when the amount is 0), else the amount-band estimate.
     Adds payment_terms_source and lead_time_source.
 
-    Joins: one left join of the lines with a per-client table, and one join with the band sums of the lines
-    that need them, on the line key. The per-client table has one row per client
-    and is stored first: both sides of its join are then plain shuffles, so
-    adaptive execution can split the lines of a hot client.
+    Joins: one left join of the lines that miss something with the band sums, on the line
+    key, and one with a per-client table. The other lines are not shuffled. The per-client
+    table has one row per client and is stored first: both sides of its join are then plain
+    shuffles, so adaptive execution can split the lines of a hot client.
     """
     key = list(key)
     queries = lines.where(F.col("lead_time").isNull() & (F.col("amount") > 0)).select(*key, "client_name", "amount")
     band = band_lead_time_sums(queries, snapshot, rules, key)
-    joined = lines.join(band, key, "left").join(client_figures(snapshot) if figures is None else figures, "client_name", "left")
-    return fill_gaps(joined, lines.columns, rules)
+    whole = has_terms() & F.col("lead_time").isNotNull()
+    matched = lines.where(~whole).join(band, key, "left").join(client_figures(snapshot) if figures is None else figures, "client_name", "left")
+    return fill_gaps(matched.unionByName(lines.where(whole), allowMissingColumns=True), lines.columns, rules)
 
 
 def terms_figures(snapshot: DataFrame, of: list[str]) -> DataFrame:

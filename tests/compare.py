@@ -73,3 +73,20 @@ def counting_rows(df):
         return row
 
     return df.sparkSession.createDataFrame(df.rdd.map(counted), df.schema), computed
+
+
+def shuffled_rows(df):
+    """How many rows the shuffles of a query move, from the metrics of its last plan."""
+    df.collect()
+
+    def below(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+        children = node.children()
+        return own + sum(below(children.apply(k)) for k in range(children.size()))
+
+    return below(df._jdf.queryExecution().executedPlan())
