@@ -92,17 +92,7 @@ def cost_of_sale_table(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     cost of sale, placed in the month of the project's latest event."""
     params = EventParams.of(rules)
     first = F.min(F.struct(*event_order(events), "gross_margin", "probability", "company")).alias("_first")
-    # latest event date; ties go to the earliest event in event order
-    latest = F.max(
-        F.struct(
-            F.col("event_date"),
-            -F.col("file_id"),
-            -F.col("row_idx"),
-            -F.col("stage_ord"),
-            F.col("month_start"),
-        )
-    ).alias("_latest")
-    agg = events.groupBy(*PROJECT).agg(F.sum("amount_adjusted").alias("total_adjusted"), first, latest)
+    agg = events.groupBy(*PROJECT).agg(F.sum("amount_adjusted").alias("total_adjusted"), first, F.max("month_start").alias("cost_month"))
     p1 = F.col("_first.probability")
     gm = F.coalesce(F.col("_first.gross_margin"), F.lit(0.0)) * p1 * factor(p1, params)
     return agg.select(
@@ -111,7 +101,7 @@ def cost_of_sale_table(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         "total_adjusted",
         gm.alias("gm_adjusted"),
         F.when(F.col("total_adjusted") > 0, F.col("total_adjusted") - gm).otherwise(F.lit(0.0)).alias("cost_of_sale"),
-        F.col("_latest.month_start").alias("cost_month"),
+        "cost_month",
     )
 
 

@@ -28,6 +28,16 @@ def tagged(df: DataFrame, measure: str, bu: str, company: str, month: str, value
     )
 
 
+def tagged_low_probability(low: DataFrame) -> DataFrame:
+    """Forecast and cost rows of the low-probability table, in one pass over it. It repeats
+    a project's cost on each month, and has one row for the month the cost falls in."""
+    forecast = F.struct(F.lit("forecast_low").alias("measure"), F.col("amount").alias("value"))
+    cost = F.struct(F.lit("cost_low").alias("measure"), F.col("cost_of_sale").alias("value"))
+    in_cost_month = F.col("month_start").eqNullSafe(F.col("cost_month"))
+    measures = F.when(in_cost_month, F.array(forecast, cost)).otherwise(F.array(forecast))
+    return low.select("bu", "company", "month_start", F.inline(measures)).select("measure", "bu", "company", "month_start", "value")
+
+
 def report_scopes(bu: Column) -> Column:
     """The scopes a row of this BU counts in (overlapping)."""
     return F.array_compact(

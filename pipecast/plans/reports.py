@@ -40,16 +40,12 @@ def _backlog_parts(spark: SparkSession, folder: str, billing_type: str):
 def _report_of(tables: tuple[DataFrame, DataFrame, DataFrame], backlog: tuple[DataFrame, DataFrame]) -> DataFrame:
     """7 BU scopes x 6 measures x 2 companies x every month, in long form."""
     (table, cost, low), (kpi, kpi_cost) = tables, backlog
-    low_cost = low.select("opportunity_name", "bu", "company", "cost_month", "cost_of_sale").dropDuplicates(
-        ["opportunity_name", "bu"]
-    )
     sources = reduce(DataFrame.unionByName, [
         rp.tagged(kpi, "kpi_billing", "bu", "company", "month_start", "amount"),
         rp.tagged(kpi_cost, "kpi_cost", "bu", "company", "cost_month", "cost"),
         rp.tagged(table, "forecast_main", "bu", "company", "month_start", "amount"),
-        rp.tagged(low, "forecast_low", "bu", "company", "month_start", "amount"),
         rp.tagged(cost, "cost_main", "bu", "company", "cost_month", "cost_of_sale"),
-        rp.tagged(low_cost, "cost_low", "bu", "company", "cost_month", "cost_of_sale"),
+        rp.tagged_low_probability(low),
     ])
     # Months and sums are both taken from the sources: add these up once, to a few rows per month.
     return rp.consolidated_report(materialize(sources.groupBy("measure", "bu", "company", "month_start").agg(F.sum("value").alias("value"))))
